@@ -129,7 +129,7 @@ def delinquency_pivot(tables: Tables) -> DataFrame:
     """Accounts and amount owed per property and status (Delinquent, Partial), zero-filled."""
     p = (latest_unpaid_rows(tables).groupBy("property_id", "property")
          .pivot("status", [K.DELINQUENT, K.PARTIAL])
-         .agg(F.count("*").alias("accounts"), F.sum("balance_owed").alias("owed")))
+         .agg(F.count("payment_id").alias("accounts"), F.sum("balance_owed").alias("owed")))
     out = []
     for status in (K.DELINQUENT, K.PARTIAL):
         s = status.lower()
