@@ -31,8 +31,9 @@ def occupancy_trend(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
 def charge_schedule(tables: Tables, first_month: str = K.DEFAULT_FIRST_MONTH,
                     last_month: str = K.DEFAULT_LAST_MONTH) -> DataFrame:
     """Expected rent: one due charge per lease and calendar month whose first day lies in
-    [lease_start, lease_end + 30 days]."""
-    leases = tables.tenants.select("tenant_id", "unit_id", "lease_start", "lease_end", "monthly_rent")
+    [lease_start, lease_end + 30 days].  A lease that ends before it starts expects no rent."""
+    leases = (tables.tenants.select("tenant_id", "unit_id", "lease_start", "lease_end", "monthly_rent")
+              .filter(F.col("lease_end") >= F.col("lease_start")))
     rows = explode_month_starts(leases, F.col("lease_start"), F.date_add("lease_end", 30), first_month, last_month)
     return rows.select("tenant_id", "unit_id", month_text("month_start").alias("period_month"),
                        F.col("monthly_rent").alias("amount_due"))

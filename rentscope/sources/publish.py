@@ -14,9 +14,15 @@ from rentscope.sources.tables import Tables, load_tables, read_table, table_path
 CORRUPT = "_corrupt_record"
 
 # CSV dialect of exports: header row, RFC 4180 quoting (quotes doubled),
-# ISO dates, null as an empty field and empty text as "".
+# ISO dates, surrounding spaces kept, null as an unquoted empty field and
+# empty text as a quoted one ("").
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "dateFormat": "yyyy-MM-dd",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": "", "emptyValue": '""'}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": ""}
+# Reading back: an unquoted empty field is null and a quoted one is empty
+# text.  The reader maps unquoted empty fields to its null marker, so the
+# marker is a character that does not occur in text (NUL).
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def _read_raw(spark: SparkSession, base: str, name: str, fmt: str, suffix: str) -> DataFrame:
@@ -24,8 +30,7 @@ def _read_raw(spark: SparkSession, base: str, name: str, fmt: str, suffix: str)
     schema = schemas.ALL_TABLES[name]
     if fmt == "csv":
         with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-        reader = (spark.read.schema(with_corrupt).options(**CSV_OPTIONS)
-                  .option("multiLine", "true").option("mode", "PERMISSIVE")
+        reader = (spark.read.schema(with_corrupt).options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE")
                   .option("columnNameOfCorruptRecord", CORRUPT))
         return reader.csv(table_path(base, name, suffix))
     return read_table(spark, base, name, suffix, fmt).withColumn(CORRUPT, F.lit(None).cast("string"))
@@ -92,5 +97,4 @@ def export_csv(tables: Tables, out_dir: str) -> DataFrame:
 
 def read_csv_export(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Read an exported CSV folder back with the table's schema."""
-    return (spark.read.schema(schemas.ALL_TABLES[name]).options(**CSV_OPTIONS)
-            .option("multiLine", "true").csv(f"{out_dir}/{name}"))
+    return spark.read.schema(schemas.ALL_TABLES[name]).options(**CSV_READ_OPTIONS).csv(f"{out_dir}/{name}")
