@@ -103,9 +103,9 @@ def unit_mix(tables: Tables) -> DataFrame:
 def kpi_heatmap(tables: Tables) -> DataFrame:
     """Five property KPIs oriented so higher is better, each min-max scaled to 0-100 across properties.
 
-    The minima and maxima are scalar subqueries over the scorecard; Spark
-    merges them into one aggregate, so no property row is brought together
-    with any other.
+    The minima and maxima come from one scalar subquery (a one-row aggregate
+    over the scorecard returning a struct), so no property row is brought
+    together with any other.
     """
     card = scorecard_rows(tables)
     raw = card.select(
@@ -116,10 +116,11 @@ def kpi_heatmap(tables: Tables) -> DataFrame:
         (F.lit(10.0) - F.col("loss_to_lease_pct")).alias("ltl_inv"),
         F.col("performance_score").alias("score"))
     kpis = ["occupancy", "collection", "vacancy_inv", "ltl_inv", "score"]
+    bounds = raw.select(F.struct(*[F.min(k).alias(f"lo_{k}") for k in kpis],
+                                 *[F.max(k).alias(f"hi_{k}") for k in kpis])).scalar()
     scaled = []
     for k in kpis:
-        lo = raw.select(F.min(k)).scalar()
-        hi = raw.select(F.max(k)).scalar()
+        lo, hi = bounds[f"lo_{k}"], bounds[f"hi_{k}"]
         span = F.when(hi > lo, hi - lo)
         scaled.append((safe_div(F.col(k) - lo, span) * F.lit(100.0)).alias(k))
     return raw.select("property_id", "name", *scaled)

@@ -81,7 +81,7 @@ def rent_roll_current(tables: Tables) -> DataFrame:
 
 def latest_unpaid_rows(tables: Tables) -> DataFrame:
     """Latest-month Delinquent and Partial charges with lease, unit, property and balance owed."""
-    charges = latest_month_charges(tables).filter(F.col("status").isin(K.DELINQUENT, K.PARTIAL))
+    charges = latest_month_charges(tables, F.col("status").isin(K.DELINQUENT, K.PARTIAL))
     return (charge_rows(charges, tables)
             .withColumn("balance_owed", rnd(F.col("amount_due") - F.col("amount_paid"), 0)))
 

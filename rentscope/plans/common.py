@@ -16,8 +16,10 @@ def latest_month(tables: Tables) -> Column:
     return tables.rent_roll.select(F.max("period_month")).scalar()
 
 
-def latest_month_charges(tables: Tables) -> DataFrame:
-    return tables.charges().filter(F.col("period_month") == latest_month(tables))
+def latest_month_charges(tables: Tables, condition: Column | None = None) -> DataFrame:
+    """Distinct charges of the latest month (and meeting ``condition``), filtered before deduplication."""
+    keep = F.col("period_month") == latest_month(tables)
+    return tables.charges(keep if condition is None else keep & condition)
 
 
 def unit_occupancy_rows(tables: Tables) -> DataFrame:

@@ -25,38 +25,46 @@ from rentscope.sources.tables import Tables
 def portfolio_stats(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
     """Table sizes, mean reported occupancy, mean market rent, active revenue, latest month
     collection rate, open tickets and SLA breaches."""
-    flags = ticket_flags(tables.maintenance, as_of)
+    active = F.col("status") == "Active"
+    units = tables.units.select(F.struct(F.count("*").alias("n"),
+                                         rnd(F.avg("market_rent"), 0).alias("mean_rent"))).scalar()
+    leases = tables.tenants.select(F.struct(
+        F.count("*").alias("n"), F.count_if(F.coalesce(active, F.lit(False))).alias("active"),
+        rnd(F.sum(F.when(active, F.col("monthly_rent"))), 0).alias("active_rent"))).scalar()
+    tickets = ticket_flags(tables.maintenance, as_of).select(F.struct(
+        F.count("*").alias("n"), F.sum("is_open").alias("open"), F.sum("sla_breach").alias("breaches"))).scalar()
     last = latest_month_charges(tables).agg(rnd(pct(F.sum("amount_paid"), F.sum("amount_due")), 1))
-    active = tables.active_leases()
     return tables.properties.agg(F.count("*").alias("n_props")).select(
         F.col("n_props").cast("long"),
-        tables.units.select(F.count("*")).scalar().cast("long").alias("n_units"),
-        tables.tenants.select(F.count("*")).scalar().cast("long").alias("n_tenants"),
-        active.select(F.count("*")).scalar().cast("long").alias("n_active_tenants"),
+        units["n"].cast("long").alias("n_units"),
+        leases["n"].cast("long").alias("n_tenants"),
+        leases["active"].cast("long").alias("n_active_tenants"),
         tables.charges().select(F.count("*")).scalar().cast("long").alias("n_payments"),
-        tables.maintenance.select(F.count("*")).scalar().cast("long").alias("n_tickets"),
+        tickets["n"].cast("long").alias("n_tickets"),
         tables.occupancy.select(rnd(F.avg("occupancy_rate"), 1)).scalar().alias("avg_occ"),
-        tables.units.select(rnd(F.avg("market_rent"), 0)).scalar().alias("avg_mkt_rent"),
-        active.select(rnd(F.sum("monthly_rent"), 0)).scalar().alias("monthly_rev"),
+        units["mean_rent"].alias("avg_mkt_rent"),
+        leases["active_rent"].alias("monthly_rev"),
         latest_month(tables).alias("last_month"),
         last.scalar().alias("coll_rate"),
-        flags.select(F.sum("is_open")).scalar().cast("long").alias("open_tickets"),
-        flags.select(F.sum("sla_breach")).scalar().cast("long").alias("sla_breaches"))
+        tickets["open"].cast("long").alias("open_tickets"),
+        tickets["breaches"].cast("long").alias("sla_breaches"))
 
 
 def report_totals(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
     """Headline scalars of the ad-hoc reports: exposure, leases at risk, annual gap, breaches, spend, quarters."""
     delinquent = delinquency_detail(tables).agg(F.count("*").alias("delinquent_accounts"),
                                                 F.sum("balance_owed").alias("delinquency_exposure"))
-    leases = lease_expiration_detail(tables, as_of)
-    quarters = quarterly_revenue_portfolio(tables)
+    leases = lease_expiration_detail(tables, as_of).select(
+        F.struct(F.count("*").alias("n"), F.sum("monthly_rent").alias("rent"))).scalar()
+    quarters = quarterly_revenue_portfolio(tables).select(
+        F.struct(F.count("*").alias("n"), F.sum("collected_rent").alias("collected"))).scalar()
     return delinquent.select(
         F.col("delinquent_accounts").cast("long"), "delinquency_exposure",
-        leases.select(F.count("*")).scalar().cast("long").alias("leases_90d"),
-        leases.select(F.sum("monthly_rent")).scalar().alias("revenue_at_risk"),
+        leases["n"].cast("long").alias("leases_90d"),
+        leases["rent"].alias("revenue_at_risk"),
         loss_to_lease_report(tables).select(F.sum("annual_revenue_gap")).scalar().alias("annual_gap"),
         sla_breaches(tables, as_of).select(F.coalesce(F.sum("sla_breach_count"), F.lit(0)))
         .scalar().cast("long").alias("sla_breaches"),
         maintenance_cost_detail(tables).select(F.sum("total_cost")).scalar().alias("maintenance_spend"),
-        quarters.select(F.count("*")).scalar().cast("long").alias("quarters"),
-        quarters.select(F.sum("collected_rent")).scalar().alias("collected_total"))
+        quarters["n"].cast("long").alias("quarters"),
+        quarters["collected"].alias("collected_total"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rentscope import constants as K
 from rentscope.plans import charts, collections, document, features, leasing, loss_to_lease, maintenance, portfolio
+from rentscope.session import shared_dir
 from rentscope.sources.tables import Tables
 
 Builder = Callable[[Tables, date], DataFrame]
@@ -46,6 +47,7 @@ def with_shared_charges(tables: Tables) -> Tables:
     read them many times; published tables are already deduplicated and pass through."""
     if tables.deduplicated:
         return tables
+    shared_dir(tables.rent_roll.sparkSession)
     charges = tables.charges().checkpoint(eager=True)
     return tables.with_frames(rent_roll=charges, deduplicated=True)
 

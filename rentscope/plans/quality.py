@@ -16,7 +16,7 @@ def quality_bounds(tables: Tables) -> DataFrame:
     occ = (tables.occupancy.filter((F.col("occupancy_rate") < 0) | (F.col("occupancy_rate") > 100))
            .select(F.lit("occupancy_range").alias("rule"), F.lit("occupancy_monthly").alias("table_name"),
                    F.col("occ_id").alias("row_key"), F.col("occupancy_rate").alias("value")))
-    over = (tables.charges().filter(F.col("amount_paid") > F.col("amount_due"))
+    over = (tables.charges(F.col("amount_paid") > F.col("amount_due"))
             .select(F.lit("paid_over_due").alias("rule"), F.lit("rent_roll").alias("table_name"),
                     F.col("payment_id").alias("row_key"),
                     (F.col("amount_paid") - F.col("amount_due")).alias("value")))

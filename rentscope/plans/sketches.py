@@ -22,7 +22,7 @@ def distinct_payers_monthly(tables: Tables) -> DataFrame:
 
 def days_to_pay_quantiles(tables: Tables) -> DataFrame:
     """Per property over paid charges: exact count, approximate median and 90th percentile of days to pay."""
-    paid = (tables.charges().filter(F.col("payment_date").isNotNull())
+    paid = (tables.charges(F.col("payment_date").isNotNull())
             .withColumn("days_to_pay", days_between("payment_date", month_start("period_month"))))
     s = paid.groupBy("property_id").agg(F.count("*").alias("paid_charges"),
                                         approx_quantiles("days_to_pay", [0.5, 0.9]).alias("q"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.sources import schemas
@@ -29,17 +29,20 @@ class Tables:
     # already dropped identical repeated rows.
     deduplicated: bool = False
 
-    def charges(self) -> DataFrame:
-        """Distinct rent charges.
+    def charges(self, condition: Column | None = None) -> DataFrame:
+        """Distinct rent charges, optionally only those meeting ``condition``.
 
         Rows with the same payment_id are identical copies (a repeated load),
         so dropping repeats by key equals dropping identical rows, and unlike
         a distinct over all columns it still lets the scan read only the
-        columns a query uses.
+        columns a query uses.  A row condition is applied before the
+        deduplicating shuffle (copies agree on every column), since Spark
+        cannot move a filter below it; only the matching rows are shuffled.
         """
+        rows = self.rent_roll if condition is None else self.rent_roll.filter(condition)
         if self.deduplicated:
-            return self.rent_roll
-        return self.rent_roll.dropDuplicates(["payment_id"])
+            return rows
+        return rows.dropDuplicates(["payment_id"])
 
     def active_leases(self) -> DataFrame:
         return self.tenants.filter(F.col("status") == "Active")
