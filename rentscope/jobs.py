@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope import constants as K
-from rentscope.plans import (charts, collections, document, features, leasing, loss_to_lease, maintenance,
+from rentscope.plans import (charts, collections, document, features, leasing, ledger, loss_to_lease, maintenance,
                              occupancy, phases, portfolio, quality, reconciliation, sketches)
 from rentscope.session import run_dir
 from rentscope.sources import publish, schemas
@@ -199,3 +199,9 @@ def ticket_state_merge(spark: SparkSession, path: str) -> DataFrame:
 
 def open_ticket_sla_current(spark: SparkSession, path: str) -> DataFrame:
     return tickets.breaching_open_tickets(_ticket_state(spark, path), K.DEFAULT_AS_OF)
+
+
+# Lease ledgers and ticket backlog.
+def tenant_ledger(spark, path): return ledger.tenant_ledger(_t(spark, path))
+def billing_gaps(spark, path): return ledger.billing_gaps(_t(spark, path))
+def ticket_backlog_monthly(spark, path): return maintenance.ticket_backlog_monthly(_t(spark, path))

@@ -81,3 +81,27 @@ def open_ticket_sla(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
     f = maintenance_features(tables, as_of, keep_open_date=True).filter(F.col("is_open") == 1)
     return f.select("ticket_id", "property_id", "name", "category", "priority", "open_date", "days_open",
                     "sla_days", "sla_breach")
+
+
+def ticket_backlog_monthly(tables: Tables, first_month: str = K.DEFAULT_FIRST_MONTH,
+                           last_month: str = K.DEFAULT_LAST_MONTH) -> DataFrame:
+    """Open tickets per property at each month end: opened on or before it and not closed by then.
+
+    Each ticket is expanded to the month ends it stays open across (bounded
+    by the month range) and counted per property and month; tickets closing
+    before they open cover no month end.
+    """
+    from rentscope.operators.intervals import explode_month_starts
+
+    tickets = tables.maintenance.select("ticket_id", "property_id", "open_date", "close_date")
+    last_open_day = F.coalesce(F.date_sub(F.trunc("close_date", "month"), 1),
+                               F.last_day(F.to_date(F.lit(f"{last_month}-01"))))
+    # A ticket is open at the end of month M when open_date <= last_day(M) < close_date,
+    # i.e. for months from open_date's month through the month before close_date's month.
+    spans = tickets.filter(F.col("close_date").isNull() | (F.col("close_date") > F.col("open_date")))
+    rows = explode_month_starts(spans, F.trunc("open_date", "month"), last_open_day, first_month, last_month)
+    month_end = F.last_day("month_start")
+    s = rows.groupBy("property_id", "month_start").agg(
+        F.count("*").alias("open_tickets"), F.avg(days_between(month_end, "open_date")).alias("mean_age"))
+    return s.select("property_id", F.date_format("month_start", "yyyy-MM").alias("period_month"),
+                    F.col("open_tickets").cast("long"), rnd(F.col("mean_age"), 1).alias("mean_age_days"))
