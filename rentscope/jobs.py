@@ -24,100 +24,291 @@ def _t(spark: SparkSession, path: str):
 
 
 # Portfolio and property KPIs.
-def portfolio_snapshot(spark, path): return portfolio.portfolio_snapshot(_t(spark, path))
-def property_kpis(spark, path): return portfolio.property_kpis(_t(spark, path))
-def exec_kpis(spark, path): return portfolio.exec_kpis(_t(spark, path))
-def exec_property_table(spark, path): return portfolio.exec_property_table(_t(spark, path))
-def document_property_table(spark, path): return portfolio.document_property_table(_t(spark, path))
-def occupancy_target(spark, path): return portfolio.occupancy_target(_t(spark, path))
+def portfolio_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return portfolio.portfolio_snapshot(_t(spark, path))
+
+
+def property_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return portfolio.property_kpis(_t(spark, path))
+
+
+def exec_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return portfolio.exec_kpis(_t(spark, path))
+
+
+def exec_property_table(spark: SparkSession, path: str) -> DataFrame:
+    return portfolio.exec_property_table(_t(spark, path))
+
+
+def document_property_table(spark: SparkSession, path: str) -> DataFrame:
+    return portfolio.document_property_table(_t(spark, path))
+
+
+def occupancy_target(spark: SparkSession, path: str) -> DataFrame:
+    return portfolio.occupancy_target(_t(spark, path))
+
 
 
 # Charges, collections and delinquency.
-def rent_roll_current(spark, path): return collections.rent_roll_current(_t(spark, path))
-def monthly_collections(spark, path): return collections.monthly_collections(_t(spark, path))
-def quarterly_revenue(spark, path): return collections.quarterly_revenue(_t(spark, path))
-def quarterly_revenue_by_property(spark, path): return collections.quarterly_revenue_by_property(_t(spark, path))
-def quarterly_revenue_portfolio(spark, path): return collections.quarterly_revenue_portfolio(_t(spark, path))
-def delinquency(spark, path): return collections.delinquency(_t(spark, path))
-def delinquency_detail(spark, path): return collections.delinquency_detail(_t(spark, path))
-def delinquency_sheet(spark, path): return collections.delinquency_sheet(_t(spark, path))
-def delinquency_sheet_summary(spark, path): return collections.delinquency_sheet_summary(_t(spark, path))
-def delinquency_top10(spark, path): return collections.delinquency_top10(_t(spark, path))
-def rent_roll_sheet(spark, path): return collections.rent_roll_sheet(_t(spark, path))
-def monthly_yield_sheet(spark, path): return collections.monthly_yield_sheet(_t(spark, path))
-def collection_target(spark, path): return collections.collection_target(_t(spark, path))
+def rent_roll_current(spark: SparkSession, path: str) -> DataFrame:
+    return collections.rent_roll_current(_t(spark, path))
+
+
+def monthly_collections(spark: SparkSession, path: str) -> DataFrame:
+    return collections.monthly_collections(_t(spark, path))
+
+
+def quarterly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return collections.quarterly_revenue(_t(spark, path))
+
+
+def quarterly_revenue_by_property(spark: SparkSession, path: str) -> DataFrame:
+    return collections.quarterly_revenue_by_property(_t(spark, path))
+
+
+def quarterly_revenue_portfolio(spark: SparkSession, path: str) -> DataFrame:
+    return collections.quarterly_revenue_portfolio(_t(spark, path))
+
+
+def delinquency(spark: SparkSession, path: str) -> DataFrame:
+    return collections.delinquency(_t(spark, path))
+
+
+def delinquency_detail(spark: SparkSession, path: str) -> DataFrame:
+    return collections.delinquency_detail(_t(spark, path))
+
+
+def delinquency_sheet(spark: SparkSession, path: str) -> DataFrame:
+    return collections.delinquency_sheet(_t(spark, path))
+
+
+def delinquency_sheet_summary(spark: SparkSession, path: str) -> DataFrame:
+    return collections.delinquency_sheet_summary(_t(spark, path))
+
+
+def delinquency_top10(spark: SparkSession, path: str) -> DataFrame:
+    return collections.delinquency_top10(_t(spark, path))
+
+
+def rent_roll_sheet(spark: SparkSession, path: str) -> DataFrame:
+    return collections.rent_roll_sheet(_t(spark, path))
+
+
+def monthly_yield_sheet(spark: SparkSession, path: str) -> DataFrame:
+    return collections.monthly_yield_sheet(_t(spark, path))
+
+
+def collection_target(spark: SparkSession, path: str) -> DataFrame:
+    return collections.collection_target(_t(spark, path))
+
 
 
 # Lease expiry.
-def lease_expiry_wide(spark, path): return leasing.lease_expiry_wide(_t(spark, path))
-def upcoming_renewals(spark, path): return leasing.upcoming_renewals(_t(spark, path))
-def lease_expiration_summary(spark, path): return leasing.lease_expiration_summary(_t(spark, path))
-def lease_expiration_detail(spark, path): return leasing.lease_expiration_detail(_t(spark, path))
-def lease_expiration_sheet(spark, path): return leasing.lease_expiration_sheet(_t(spark, path))
-def lease_buckets(spark, path): return leasing.lease_buckets(_t(spark, path))
-def lease_report_with_risk(spark, path): return leasing.lease_report_with_risk(_t(spark, path))
+def lease_expiry_wide(spark: SparkSession, path: str) -> DataFrame:
+    return leasing.lease_expiry_wide(_t(spark, path))
+
+
+def upcoming_renewals(spark: SparkSession, path: str) -> DataFrame:
+    return leasing.upcoming_renewals(_t(spark, path))
+
+
+def lease_expiration_summary(spark: SparkSession, path: str) -> DataFrame:
+    return leasing.lease_expiration_summary(_t(spark, path))
+
+
+def lease_expiration_detail(spark: SparkSession, path: str) -> DataFrame:
+    return leasing.lease_expiration_detail(_t(spark, path))
+
+
+def lease_expiration_sheet(spark: SparkSession, path: str) -> DataFrame:
+    return leasing.lease_expiration_sheet(_t(spark, path))
+
+
+def lease_buckets(spark: SparkSession, path: str) -> DataFrame:
+    return leasing.lease_buckets(_t(spark, path))
+
+
+def lease_report_with_risk(spark: SparkSession, path: str) -> DataFrame:
+    return leasing.lease_report_with_risk(_t(spark, path))
+
 
 
 # Loss-to-lease.
-def loss_to_lease_by_type(spark, path): return loss_to_lease.loss_to_lease(_t(spark, path))
-def loss_to_lease_report(spark, path): return loss_to_lease.loss_to_lease_report(_t(spark, path))
-def loss_to_lease_kpi(spark, path): return loss_to_lease.loss_to_lease_kpi(_t(spark, path))
+def loss_to_lease_by_type(spark: SparkSession, path: str) -> DataFrame:
+    return loss_to_lease.loss_to_lease(_t(spark, path))
+
+
+def loss_to_lease_report(spark: SparkSession, path: str) -> DataFrame:
+    return loss_to_lease.loss_to_lease_report(_t(spark, path))
+
+
+def loss_to_lease_kpi(spark: SparkSession, path: str) -> DataFrame:
+    return loss_to_lease.loss_to_lease_kpi(_t(spark, path))
+
 
 
 # Maintenance.
-def maintenance_cost(spark, path): return maintenance.maintenance_cost(_t(spark, path))
-def maintenance_cost_detail(spark, path): return maintenance.maintenance_cost_detail(_t(spark, path))
-def maintenance_sheet(spark, path): return maintenance.maintenance_sheet(_t(spark, path))
-def maintenance_by_category(spark, path): return maintenance.maintenance_by_category(_t(spark, path))
-def sla_breaches(spark, path): return maintenance.sla_breaches(_t(spark, path))
-def open_ticket_sla(spark, path): return maintenance.open_ticket_sla(_t(spark, path))
+def maintenance_cost(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.maintenance_cost(_t(spark, path))
+
+
+def maintenance_cost_detail(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.maintenance_cost_detail(_t(spark, path))
+
+
+def maintenance_sheet(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.maintenance_sheet(_t(spark, path))
+
+
+def maintenance_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.maintenance_by_category(_t(spark, path))
+
+
+def sla_breaches(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.sla_breaches(_t(spark, path))
+
+
+def open_ticket_sla(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.open_ticket_sla(_t(spark, path))
+
 
 
 # Occupancy and lease intervals.
-def occupancy_trend(spark, path): return occupancy.occupancy_trend(_t(spark, path))
-def charge_schedule(spark, path): return occupancy.charge_schedule(_t(spark, path))
-def occupancy_snapshot(spark, path): return occupancy.occupancy_snapshot(_t(spark, path))
-def occupancy_reported_vs_leases(spark, path): return occupancy.occupancy_reported_vs_leases(_t(spark, path))
+def occupancy_trend(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.occupancy_trend(_t(spark, path))
+
+
+def charge_schedule(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.charge_schedule(_t(spark, path))
+
+
+def occupancy_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.occupancy_snapshot(_t(spark, path))
+
+
+def occupancy_reported_vs_leases(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.occupancy_reported_vs_leases(_t(spark, path))
+
 
 
 # Feature tables.
-def tenant_features(spark, path): return features.tenant_features(_t(spark, path))
-def payment_behaviour(spark, path): return features.payment_behaviour(_t(spark, path))
-def unit_features(spark, path): return features.unit_features(_t(spark, path))
-def maintenance_features(spark, path): return features.maintenance_feature_table(_t(spark, path))
-def property_occupancy(spark, path): return features.property_occupancy(_t(spark, path))
-def property_revenue(spark, path): return features.property_revenue(_t(spark, path))
-def property_maintenance(spark, path): return features.property_maintenance(_t(spark, path))
-def property_scorecard(spark, path): return features.property_scorecard(_t(spark, path))
-def charge_features(spark, path): return features.charge_features(_t(spark, path))
-def feature_insights(spark, path): return phases.feature_insights(_t(spark, path))
+def tenant_features(spark: SparkSession, path: str) -> DataFrame:
+    return features.tenant_features(_t(spark, path))
+
+
+def payment_behaviour(spark: SparkSession, path: str) -> DataFrame:
+    return features.payment_behaviour(_t(spark, path))
+
+
+def unit_features(spark: SparkSession, path: str) -> DataFrame:
+    return features.unit_features(_t(spark, path))
+
+
+def maintenance_features(spark: SparkSession, path: str) -> DataFrame:
+    return features.maintenance_feature_table(_t(spark, path))
+
+
+def property_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    return features.property_occupancy(_t(spark, path))
+
+
+def property_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return features.property_revenue(_t(spark, path))
+
+
+def property_maintenance(spark: SparkSession, path: str) -> DataFrame:
+    return features.property_maintenance(_t(spark, path))
+
+
+def property_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return features.property_scorecard(_t(spark, path))
+
+
+def charge_features(spark: SparkSession, path: str) -> DataFrame:
+    return features.charge_features(_t(spark, path))
+
+
+def feature_insights(spark: SparkSession, path: str) -> DataFrame:
+    return phases.feature_insights(_t(spark, path))
+
 
 
 # Chart datasets.
-def occupancy_ranked(spark, path): return charts.occupancy_ranked(_t(spark, path))
-def ysr_trend(spark, path): return charts.ysr_trend(_t(spark, path))
-def loss_to_lease_pivot(spark, path): return charts.loss_to_lease_pivot(_t(spark, path))
-def risk_tier_share(spark, path): return charts.risk_tier_share(_t(spark, path))
-def cost_by_category(spark, path): return charts.cost_by_category(_t(spark, path))
-def sla_pivot(spark, path): return charts.sla_pivot(_t(spark, path))
-def rent_comparison(spark, path): return charts.rent_comparison(_t(spark, path))
-def unit_mix(spark, path): return charts.unit_mix(_t(spark, path))
-def kpi_heatmap(spark, path): return charts.kpi_heatmap(_t(spark, path))
-def delinquency_pivot(spark, path): return charts.delinquency_pivot(_t(spark, path))
+def occupancy_ranked(spark: SparkSession, path: str) -> DataFrame:
+    return charts.occupancy_ranked(_t(spark, path))
+
+
+def ysr_trend(spark: SparkSession, path: str) -> DataFrame:
+    return charts.ysr_trend(_t(spark, path))
+
+
+def loss_to_lease_pivot(spark: SparkSession, path: str) -> DataFrame:
+    return charts.loss_to_lease_pivot(_t(spark, path))
+
+
+def risk_tier_share(spark: SparkSession, path: str) -> DataFrame:
+    return charts.risk_tier_share(_t(spark, path))
+
+
+def cost_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return charts.cost_by_category(_t(spark, path))
+
+
+def sla_pivot(spark: SparkSession, path: str) -> DataFrame:
+    return charts.sla_pivot(_t(spark, path))
+
+
+def rent_comparison(spark: SparkSession, path: str) -> DataFrame:
+    return charts.rent_comparison(_t(spark, path))
+
+
+def unit_mix(spark: SparkSession, path: str) -> DataFrame:
+    return charts.unit_mix(_t(spark, path))
+
+
+def kpi_heatmap(spark: SparkSession, path: str) -> DataFrame:
+    return charts.kpi_heatmap(_t(spark, path))
+
+
+def delinquency_pivot(spark: SparkSession, path: str) -> DataFrame:
+    return charts.delinquency_pivot(_t(spark, path))
+
 
 
 # Document statistics, totals and quality.
-def portfolio_stats(spark, path): return document.portfolio_stats(_t(spark, path))
-def report_totals(spark, path): return document.report_totals(_t(spark, path))
-def quality_bounds(spark, path): return quality.quality_bounds(_t(spark, path))
-def quality_keys(spark, path): return quality.quality_keys(_t(spark, path))
+def portfolio_stats(spark: SparkSession, path: str) -> DataFrame:
+    return document.portfolio_stats(_t(spark, path))
+
+
+def report_totals(spark: SparkSession, path: str) -> DataFrame:
+    return document.report_totals(_t(spark, path))
+
+
+def quality_bounds(spark: SparkSession, path: str) -> DataFrame:
+    return quality.quality_bounds(_t(spark, path))
+
+
+def quality_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.quality_keys(_t(spark, path))
+
 
 
 # Sketches and reconciliation.
-def distinct_payers_monthly(spark, path): return sketches.distinct_payers_monthly(_t(spark, path))
-def days_to_pay_quantiles(spark, path): return sketches.days_to_pay_quantiles(_t(spark, path))
-def resolution_days_quantiles(spark, path): return sketches.resolution_days_quantiles(_t(spark, path))
-def postings_reconciliation(spark, path): return reconciliation.postings_reconciliation(_t(spark, path))
+def distinct_payers_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return sketches.distinct_payers_monthly(_t(spark, path))
+
+
+def days_to_pay_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return sketches.days_to_pay_quantiles(_t(spark, path))
+
+
+def resolution_days_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return sketches.resolution_days_quantiles(_t(spark, path))
+
+
+def postings_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return reconciliation.postings_reconciliation(_t(spark, path))
+
 
 
 # Jobs that write tables.
@@ -202,6 +393,14 @@ def open_ticket_sla_current(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Lease ledgers and ticket backlog.
-def tenant_ledger(spark, path): return ledger.tenant_ledger(_t(spark, path))
-def billing_gaps(spark, path): return ledger.billing_gaps(_t(spark, path))
-def ticket_backlog_monthly(spark, path): return maintenance.ticket_backlog_monthly(_t(spark, path))
+def tenant_ledger(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.tenant_ledger(_t(spark, path))
+
+
+def billing_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.billing_gaps(_t(spark, path))
+
+
+def ticket_backlog_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.ticket_backlog_monthly(_t(spark, path))
+

@@ -1,10 +1,10 @@
 """Batch phases that build and write whole groups of tables for one as-of date.
 
-Outputs are Parquet tables partitioned by ``as_of`` (charge-grain tables by
-``period_month``) and written with dynamic partition overwrite: a run
-replaces only its own partitions, and the old partition is swapped out only
-when the new one is committed, so a failed run leaves the previous tables
-readable.
+Outputs are Parquet tables partitioned by ``as_of`` (charge-grain tables
+further by ``period_month``) and written with dynamic partition overwrite: a
+run replaces only its own as-of partition, and the old partition is swapped
+out only when the new one is committed, so a failed run leaves the previous
+tables readable.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def with_shared_charges(tables: Tables) -> Tables:
 def _write_all(spark: SparkSession, tables: Tables, out_dir: str, as_of: date,
                builders: Mapping[str, tuple[Builder, bool]]) -> None:
     for name, (build, by_month) in builders.items():
-        write_table(build(tables, as_of), f"{out_dir}/{name}", None if by_month else as_of, by_month)
+        write_table(build(tables, as_of), f"{out_dir}/{name}", as_of, by_month)
 
 
 FEATURE_TABLES: dict[str, tuple[Builder, bool]] = {
@@ -162,8 +162,8 @@ def written_summary(spark: SparkSession, out_dir: str, as_of: date,
     from functools import reduce
 
     parts = []
-    for name, (_, by_month) in builders.items():
-        written = read_written(spark, f"{out_dir}/{name}", None if by_month else as_of)
+    for name in builders:
+        written = read_written(spark, f"{out_dir}/{name}", as_of)
         parts.append(written.agg(F.count("*").cast("long").alias("rows"))
                      .select(F.lit(name).alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, parts)
@@ -212,19 +212,21 @@ def full_refresh(spark: SparkSession, tables: Tables, out_dir: str, as_of: date
         if phase in done:
             continue
         step(spark, tables, f"{out_dir}/{phase}", as_of)
-        marker = spark.createDataFrame([(phase, as_of.isoformat(), run_id)], "phase string, as_of string, run string")
+        marker = spark.createDataFrame([(phase, as_of.isoformat(), run_id)], PHASE_LOG_SCHEMA)
         marker.write.mode("append").parquet(log)
-    return (spark.read.parquet(log).filter(F.col("as_of") == as_of.isoformat())
+    return (spark.read.schema(PHASE_LOG_SCHEMA).parquet(log).filter(F.col("as_of") == as_of.isoformat())
             .groupBy("phase", "as_of").agg(F.min("run").alias("run")))
 
 
+PHASE_LOG_SCHEMA = "phase string, as_of string, run string"
+
+
 def _completed_phases(spark: SparkSession, log: str, as_of: date) -> set[str]:
-    """Phases recorded as complete for ``as_of`` (a handful of marker rows)."""
-    try:
-        markers = spark.read.parquet(log)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return set()
-        raise
+    """Phases recorded as complete for ``as_of`` (a handful of marker rows).
+
+    The log folder is created empty on first use, so reading it never fails.
+    """
+    spark.createDataFrame([], PHASE_LOG_SCHEMA).write.mode("append").parquet(log)
+    markers = spark.read.schema(PHASE_LOG_SCHEMA).parquet(log)
     rows = markers.filter(F.col("as_of") == as_of.isoformat()).select("phase").distinct().collect()
     return {r.phase for r in rows}

@@ -21,6 +21,20 @@ SESSION_DEFAULTS = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tens of TB of
+# input).  Shuffles start wide and adaptive execution coalesces them towards
+# the advisory size; scans split files into partitions of about the same
+# size; a join side is broadcast only below the threshold, as measured by the
+# planner or, at run time, by adaptive execution.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
                   app_name: str = "rentscope", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""

@@ -9,20 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.sources import schemas
-from rentscope.sources.tables import Tables, load_tables, read_table, table_path
+from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables, load_tables, read_table, table_path
 
 CORRUPT = "_corrupt_record"
 
-# CSV dialect of exports: header row, RFC 4180 quoting (quotes doubled),
-# ISO dates, surrounding spaces kept, null as an unquoted empty field and
-# empty text as a quoted one ("").
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "dateFormat": "yyyy-MM-dd",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": ""}
-# Reading back: an unquoted empty field is null and a quoted one is empty
-# text.  The reader maps unquoted empty fields to its null marker, so the
-# marker is a character that does not occur in text (NUL).
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def _read_raw(spark: SparkSession, base: str, name: str, fmt: str, suffix: str) -> DataFrame:

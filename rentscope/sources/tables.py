@@ -74,6 +74,18 @@ _FIELD_OF_TABLE = {
 }
 
 
+# CSV dialect of stored CSV tables: header row, RFC 4180 quoting (quotes
+# doubled), ISO dates, surrounding spaces kept, null as an unquoted empty
+# field and empty text as a quoted one ("").
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "dateFormat": "yyyy-MM-dd",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": ""}
+# Reading: an unquoted empty field is null and a quoted one is empty text.
+# The reader maps unquoted empty fields to its null marker, so the marker is
+# a character that does not occur in text (NUL).
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
+
+
 def table_path(base: str, name: str, suffix: str = ".parquet") -> str:
     return f"{base.rstrip('/')}/{name}{suffix}"
 
@@ -83,7 +95,7 @@ def read_table(spark: SparkSession, base: str, name: str, suffix: str = ".parque
     """Read one stored table with its declared schema."""
     reader = spark.read.schema(schemas.ALL_TABLES[name])
     if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
+        reader = reader.options(**CSV_READ_OPTIONS)
     return reader.format(fmt).load(table_path(base, name, suffix))
 
 

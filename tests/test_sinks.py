@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rentscope.compare import diff_rows
 from rentscope.plans import features, phases
-from rentscope.sources import publish, schemas
+from rentscope.sources import publish
 from rentscope.sources.tables import load_tables
 
 from helpers import tables
@@ -73,7 +73,7 @@ def test_feature_build_writes_five_tables(spark, small):
     assert sorted(os.listdir(out)) == sorted(phases.FEATURE_TABLES)
     want = features.property_scorecard(t).select("property_id", "name", "performance_score", "performance_grade")
     assert not diff_rows([tuple(r) for r in card.collect()], [tuple(r) for r in want.collect()])
-    charges = spark.read.parquet(f"{out}/f_rent_roll")
+    charges = phases.read_written(spark, f"{out}/f_rent_roll", date(2025, 7, 1))
     assert charges.count() == t.charges().count()
 
 
