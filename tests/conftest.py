@@ -1,14 +1,9 @@
 import os
 
-import duckdb
 import pytest
 
 from rentscope import build_session
 
-TABLES = ["rental_properties", "rental_units", "tenants", "rent_roll", "maintenance", "occupancy_monthly",
-          "payment_postings", "ticket_updates"]
-
-
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -20,14 +15,6 @@ def spark():
     yield session
 
 
-def duck_over(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
 @pytest.fixture(scope="session")
 def small(data_root) -> str:
     return os.path.join(data_root, "sf0.001")

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import duckdb
+
 from rentscope.sources import schemas
 from rentscope.sources.tables import Tables
 
@@ -26,3 +28,16 @@ def tables(spark, properties=(), units=(), tenants=(), rent_roll=(), maintenance
 
 
 AS_OF = date(2025, 7, 1)
+
+
+STORED_TABLES = ["rental_properties", "rental_units", "tenants", "rent_roll", "maintenance", "occupancy_monthly",
+                 "payment_postings", "ticket_updates"]
+
+
+def duck_over(folder: str):
+    """A DuckDB connection with every stored table of ``folder`` as a view under its name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in STORED_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con

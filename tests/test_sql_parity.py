@@ -6,7 +6,7 @@ from rentscope import jobs
 from rentscope.compare import diff_rows
 from rentscope.plans import sql
 
-from conftest import duck_over
+from helpers import duck_over
 
 # SQL files named for what they compute, where the job's name differs.
 JOB_OF_SQL = {"charge_table_summary": "monthly_charge_append", "daily_receipts": "daily_receipts_stream",
