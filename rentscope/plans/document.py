@@ -1,7 +1,7 @@
 """Headline statistics: the KPI document and the totals of the ad-hoc reports.
 
 Each statistic is a global aggregate over its own table, added as a scalar
-subquery column to one aggregate row; no rows are collected to the driver.
+subquery column to one aggregate row; no rows are collected to the Spark driver.
 """
 
 from __future__ import annotations
