@@ -381,7 +381,7 @@ def _ticket_state(spark: SparkSession, path: str) -> DataFrame:
     out = _stream_dirs(spark, "tickets")
     feed = feeds.feed_stream(spark, path, schemas.TICKET_UPDATES, "ticket_updates.parquet")
     feeds.run_to_completion(tickets.ticket_state_query(feed, f"{out}/log", f"{out}/checkpoint"))
-    return tickets.read_ticket_state(spark, _t(spark, path).maintenance, f"{out}/log")
+    return tickets.write_ticket_state(spark, _t(spark, path).maintenance, f"{out}/log", f"{out}/maintenance")
 
 
 def ticket_state_merge(spark: SparkSession, path: str) -> DataFrame:

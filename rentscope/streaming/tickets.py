@@ -55,6 +55,17 @@ def read_ticket_state(spark: SparkSession, snapshot: DataFrame, log_dir: str) ->
     return apply_images(snapshot, latest)
 
 
+def write_ticket_state(spark: SparkSession, snapshot: DataFrame, log_dir: str, out_dir: str) -> DataFrame:
+    """Write the current state of every ticket as a table at ``out_dir`` and return it.
+
+    Rerunning after more feed batches rewrites the table from the snapshot
+    and the log, so the result depends only on the images seen, never on
+    how often or in which batches they were applied.
+    """
+    read_ticket_state(spark, snapshot, log_dir).write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(MAINTENANCE).parquet(out_dir)
+
+
 def breaching_open_tickets(tickets: DataFrame, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
     """Open tickets past their priority's service-level days."""
     days_open = days_between(as_of_lit(as_of), "open_date")
