@@ -39,22 +39,38 @@ _FRAMES = {"rental_properties": "properties", "rental_units": "units", "tenants"
            "rent_roll": "rent_roll", "maintenance": "maintenance", "occupancy_monthly": "occupancy"}
 
 
+def _references(distinct: dict[str, DataFrame]) -> DataFrame:
+    """Every non-null reference as (relationship, key_value, one row per distinct referring row)."""
+    parts = []
+    for child in dict.fromkeys(c for c, _, _, _ in RELATIONSHIPS):
+        cols = [col for c, col, _, _ in RELATIONSHIPS if c == child]
+        pairs = ", ".join(f"'{child}.{col}', CAST({col} AS BIGINT)" for col in cols)
+        parts.append(distinct[child].selectExpr(f"stack({len(cols)}, {pairs}) AS (relationship, key_value)"))
+    return reduce(DataFrame.unionByName, parts).filter(F.col("key_value").isNotNull())
+
+
+def _parent_keys(tables: Tables) -> DataFrame:
+    """Each relationship's valid keys, tagged with the relationship name."""
+    parts = [getattr(tables, _FRAMES[parent]).select(F.lit(f"{child}.{column}").alias("relationship"),
+                                                     F.col(key).cast("long").alias("key_value"))
+             for child, column, parent, key in RELATIONSHIPS]
+    return reduce(DataFrame.unionByName, parts).filter(F.col("key_value").isNotNull())
+
+
 def quality_keys(tables: Tables) -> DataFrame:
     """Orphan references, keys held by several distinct rows, and units with several active leases.
 
-    Identical repeated rows count once.  Each check groups by the checked key
-    (partial aggregation first), and orphans are found with an anti-join
-    against the parent's keys, so no check collects a group.
+    Identical repeated rows count once.  All references of all tables are
+    unpivoted into (relationship, key) pairs and counted in one aggregation,
+    then anti-joined once against every parent key tagged the same way; key
+    repeats and multiple active leases are grouped counts.  No check collects
+    a group.
     """
     distinct = {name: getattr(tables, field).distinct() for name, field in _FRAMES.items()}
-    parts = []
-    for child, column, parent, key in RELATIONSHIPS:
-        refs = (distinct[child].filter(F.col(column).isNotNull())
-                .groupBy(column).agg(F.count("*").alias("n")))
-        keys = getattr(tables, _FRAMES[parent]).select(F.col(key).alias(column)).filter(F.col(column).isNotNull())
-        parts.append(refs.join(keys, column, "left_anti").select(
-            F.lit("orphan").alias("check_name"), F.lit(f"{child}.{column}").alias("relationship"),
-            F.col(column).cast("long").alias("key_value"), F.col("n").cast("long")))
+    refs = _references(distinct).groupBy("relationship", "key_value").agg(F.count("*").alias("n"))
+    orphans = refs.join(_parent_keys(tables), ["relationship", "key_value"], "left_anti").select(
+        F.lit("orphan").alias("check_name"), "relationship", "key_value", F.col("n").cast("long"))
+    parts = [orphans]
     for name, frame in distinct.items():
         key = frame.columns[0]
         parts.append(frame.groupBy(key).agg(F.count("*").alias("n")).filter(F.col("n") > 1).select(
