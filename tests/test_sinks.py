@@ -96,3 +96,13 @@ def test_full_refresh_resumes_after_a_failed_phase(spark, small):
     steps = {"features": lambda *a: calls.append("features again"), "reports": phases.adhoc_reports}
     result = {r.phase for r in phases.full_refresh(spark, t, out, phases=steps).collect()}
     assert result == {"features", "reports"} and "features again" not in calls
+
+
+def test_load_tables_reads_an_exported_csv_folder(spark, odd):
+    out = tempfile.mkdtemp(prefix="run-")
+    t = load_tables(spark, odd)
+    publish.export_csv(t, out)
+    back = load_tables(spark, out, suffix="", fmt="csv", feeds=False)
+    for field in ("properties", "units", "tenants", "rent_roll", "maintenance", "occupancy"):
+        got = [tuple(r) for r in getattr(back, field).collect()]
+        assert not diff_rows(got, [tuple(r) for r in getattr(t, field).collect()]), field
