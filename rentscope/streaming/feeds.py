@@ -5,6 +5,10 @@ whose aggregate changed.  Each batch is written to its own ``batch_id=N``
 folder with overwrite, so a batch replayed after a failure rewrites the same
 folder and nothing is lost or doubled.  The current table is, per key, the
 row of the highest batch.
+
+Compaction keeps reads short without deleting anything: it writes the
+current rows as of batch N to ``<compacted>/upto=N``; readers then take the
+newest snapshot and only the batches after it.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -35,13 +40,60 @@ def upsert_log_writer(log_dir: str):
     return write
 
 
-def read_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Current rows of an upsert log: per key, the row of the latest batch."""
-    log = spark.read.parquet(log_dir)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("row"))
+def _latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("row"))
+    return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in columns])
+
+
+def read_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str], columns: Sequence[str],
+                    compacted_dir: str | None = None) -> DataFrame:
+    """Current rows of an upsert log: per key, the row of the latest batch.
+
+    With ``compacted_dir``, the newest snapshot stands for every batch up to
+    its own, and only later batches are read from the log.
+    """
+    log = spark.read.parquet(log_dir).select("batch_id", *keys, *columns)
+    if compacted_dir is None:
+        return _latest(log, keys, columns)
+    return _current(spark, log, compacted_dir, keys, columns)
+
+
+def compact_upsert_log(spark: SparkSession, log_dir: str, compacted_dir: str, keys: Sequence[str],
+                       columns: Sequence[str]) -> int:
+    """Write the current rows as of the latest committed batch as a snapshot; returns that batch id.
+
+    Batches written while compacting are left for the next compaction (only
+    batches up to the snapshot's id go into it), and rerunning writes the
+    same snapshot partition again.
+    """
+    upto = spark.read.parquet(log_dir).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    log = spark.read.parquet(log_dir).filter(F.col("batch_id") <= upto).select("batch_id", *keys, *columns)
+    current = _current(spark, log, compacted_dir, keys, columns)
+    (current.withColumn("upto", F.lit(upto).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(compacted_dir))
+    return int(upto)
+
+
+def _latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("row"))
     return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in columns])
 
 
+def _current(spark: SparkSession, log: DataFrame, compacted_dir: str, keys: Sequence[str],
+             columns: Sequence[str]) -> DataFrame:
+    """Newest snapshot plus the log batches after it, latest row per key."""
+    schema = T.StructType(log.drop("batch_id").schema.fields + [T.StructField("upto", T.LongType(), True)])
+    # The snapshot folder is created empty on first use, so reading it never fails.
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("upto").parquet(compacted_dir)
+    snapshots = spark.read.schema(schema).parquet(compacted_dir)
+    upto = snapshots.select(F.max("upto")).scalar()
+    newest = snapshots.filter(F.col("upto") == upto).select(F.col("upto").alias("batch_id"), *keys, *columns)
+    later = log.filter(F.col("batch_id") > F.coalesce(upto, F.lit(-1)))
+    return _latest(newest.unionByName(later), keys, columns)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an availableNow query and surface its failure, if any."""
     query.awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentscope.sources.schemas import POSTINGS
-from rentscope.streaming.feeds import read_upsert_log, upsert_log_writer
+from rentscope.streaming.feeds import compact_upsert_log, read_upsert_log, upsert_log_writer
 
 POSTING_TYPES = ("payment", "reversal")
 # Copies of a posting are identical, ingest time included, and the feed
@@ -78,8 +78,15 @@ def daily_receipts_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
-def read_daily_receipts(spark: SparkSession, log_dir: str) -> DataFrame:
-    return read_upsert_log(spark, log_dir, ["property_id", "receipt_date"], RECEIPT_COLUMNS)
+RECEIPT_KEYS = ["property_id", "receipt_date"]
+
+
+def read_daily_receipts(spark: SparkSession, log_dir: str, compacted_dir: str | None = None) -> DataFrame:
+    return read_upsert_log(spark, log_dir, RECEIPT_KEYS, RECEIPT_COLUMNS, compacted_dir)
+
+
+def compact_daily_receipts(spark: SparkSession, log_dir: str, compacted_dir: str) -> int:
+    return compact_upsert_log(spark, log_dir, compacted_dir, RECEIPT_KEYS, RECEIPT_COLUMNS)
 
 
 def daily_receipts_batch(postings: DataFrame) -> DataFrame:

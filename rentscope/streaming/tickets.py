@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentscope import constants as K
 from rentscope.functions.columns import as_of_lit, days_between, sla_days
 from rentscope.sources.schemas import MAINTENANCE
-from rentscope.streaming.feeds import read_upsert_log, upsert_log_writer
+from rentscope.streaming.feeds import compact_upsert_log, read_upsert_log, upsert_log_writer
 
 TICKET_COLUMNS = MAINTENANCE.fieldNames()
 _IMAGE = [c for c in TICKET_COLUMNS if c != "ticket_id"]
@@ -50,11 +50,19 @@ def ticket_state_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
-def read_ticket_state(spark: SparkSession, snapshot: DataFrame, log_dir: str) -> DataFrame:
-    latest = read_upsert_log(spark, log_dir, ["ticket_id"], ["update_time", "update_id", *_IMAGE])
+_LOG_COLUMNS = ["update_time", "update_id", *_IMAGE]
+
+
+def read_ticket_state(spark: SparkSession, snapshot: DataFrame, log_dir: str,
+                      compacted_dir: str | None = None) -> DataFrame:
+    latest = read_upsert_log(spark, log_dir, ["ticket_id"], _LOG_COLUMNS, compacted_dir)
     return apply_images(snapshot, latest)
 
 
+def compact_ticket_log(spark: SparkSession, log_dir: str, compacted_dir: str) -> int:
+    return compact_upsert_log(spark, log_dir, compacted_dir, ["ticket_id"], _LOG_COLUMNS)
+
+
 def write_ticket_state(spark: SparkSession, snapshot: DataFrame, log_dir: str, out_dir: str) -> DataFrame:
     """Write the current state of every ticket as a table at ``out_dir`` and return it.
 

@@ -78,10 +78,17 @@ def test_daily_receipts_stream_equals_batch_with_late_rows(spark, small):
         land(paths, feed_dir, upto)
         feed = feeds.feed_stream(spark, feed_dir, schemas.POSTINGS, max_files_per_trigger=1)
         feeds.run_to_completion(postings.daily_receipts_query(feed, f"{work}/log", f"{work}/ck"))
-    got = postings.read_daily_receipts(spark, f"{work}/log")
+        if upto == 3:
+            postings.compact_daily_receipts(spark, f"{work}/log", f"{work}/compacted")
     want = postings.daily_receipts_batch(source)
     cols = ["property_id", "receipt_date", "postings", "payments", "reversals", "net_receipts"]
+    got = postings.read_daily_receipts(spark, f"{work}/log")
     assert not diff_rows(rows(got, cols), rows(want, cols))
+    compacted = postings.read_daily_receipts(spark, f"{work}/log", f"{work}/compacted")
+    assert not diff_rows(rows(compacted, cols), rows(want, cols))
+    postings.compact_daily_receipts(spark, f"{work}/log", f"{work}/compacted")
+    again = postings.read_daily_receipts(spark, f"{work}/log", f"{work}/compacted")
+    assert not diff_rows(rows(again, cols), rows(want, cols))
 
 
 def test_ticket_merge_in_batches_equals_one_batch(spark, small):
@@ -94,7 +101,8 @@ def test_ticket_merge_in_batches_equals_one_batch(spark, small):
         land(paths, feed_dir, upto)
         feed = feeds.feed_stream(spark, feed_dir, schemas.TICKET_UPDATES, max_files_per_trigger=1)
         feeds.run_to_completion(tickets.ticket_state_query(feed, f"{work}/log", f"{work}/ck"))
-    got = tickets.read_ticket_state(spark, t.maintenance, f"{work}/log")
+        tickets.compact_ticket_log(spark, f"{work}/log", f"{work}/compacted")
+    got = tickets.read_ticket_state(spark, t.maintenance, f"{work}/log", f"{work}/compacted")
     want = tickets.merge_ticket_updates(t.maintenance, t.ticket_updates)
     cols = schemas.MAINTENANCE.fieldNames()
     assert not diff_rows(rows(got, cols), rows(want, cols))
