@@ -126,3 +126,9 @@ def band(c, mapping: Mapping[str, str]) -> Column:
 def month_text(day) -> Column:
     """'YYYY-MM' of a date."""
     return F.date_format(col(day), "yyyy-MM")
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(micros_per_day)).cast("int"))

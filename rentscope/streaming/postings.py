@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rentscope.functions.columns import utc_date
 from rentscope.sources.schemas import POSTINGS
 from rentscope.streaming.feeds import compact_upsert_log, read_upsert_log, upsert_log_writer
 
@@ -59,7 +60,8 @@ def daily_receipts_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
     """Start the daily receipts aggregation, kept current in an upsert log.
 
-    Days are one-day event-time windows (UTC), so with the 30-day watermark
+    Days are one-day event-time windows, aligned to the epoch and so to UTC
+    days whatever the session time zone; with the 30-day watermark
     Spark drops a day's state once no admissible posting can still reach it.
     Repeats are dropped with the same watermark; copies share their event time.
     """
@@ -70,7 +72,7 @@ def daily_receipts_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
         F.count("*").alias("postings"),
         F.coalesce(F.sum(F.when(F.col("posting_type") == "payment", amount)), F.lit(0.0)).alias("payments"),
         F.coalesce(F.sum(F.when(F.col("posting_type") == "reversal", amount)), F.lit(0.0)).alias("reversals"))
-    out = daily.select("property_id", F.to_date(F.col("day.start")).alias("receipt_date"), "postings",
+    out = daily.select("property_id", utc_date(F.col("day.start")).alias("receipt_date"), "postings",
                        "payments", "reversals", (F.col("payments") + F.col("reversals")).alias("net_receipts"))
     writer = (out.writeStream.outputMode("update").foreachBatch(upsert_log_writer(log_dir))
               .option("checkpointLocation", checkpoint_dir))
@@ -93,7 +95,7 @@ def daily_receipts_batch(postings: DataFrame) -> DataFrame:
     """The same daily receipts computed in one batch over deduplicated postings."""
     amount = F.col("amount")
     s = postings.dropDuplicates(["posting_id"]).groupBy(
-        "property_id", F.to_date("event_time").alias("receipt_date")).agg(
+        "property_id", utc_date("event_time").alias("receipt_date")).agg(
         F.count("*").alias("postings"),
         F.coalesce(F.sum(F.when(F.col("posting_type") == "payment", amount)), F.lit(0.0)).alias("payments"),
         F.coalesce(F.sum(F.when(F.col("posting_type") == "reversal", amount)), F.lit(0.0)).alias("reversals"))

@@ -59,3 +59,16 @@ def test_quarter_label_and_start(spark):
                                            ("Urgent", None), (None, None)])
 def test_sla_days_exact_match(spark, priority, days):
     assert one(spark, C.sla_days(F.lit(priority).cast("string"))) == days
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    from datetime import datetime, timezone
+
+    instant = datetime(2025, 3, 1, 23, 30, tzinfo=timezone.utc)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        df = spark.createDataFrame([(instant,)], "t timestamp")
+        assert df.select(C.utc_date("t").alias("d")).first().d == date(2025, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
