@@ -404,3 +404,11 @@ def billing_gaps(spark: SparkSession, path: str) -> DataFrame:
 def ticket_backlog_monthly(spark: SparkSession, path: str) -> DataFrame:
     return maintenance.ticket_backlog_monthly(_t(spark, path))
 
+
+
+def property_month_collections(spark: SparkSession, path: str) -> DataFrame:
+    return collections.property_month_collections(_t(spark, path))
+
+
+def vacancy_loss_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.vacancy_loss_monthly(_t(spark, path))

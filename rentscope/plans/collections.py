@@ -146,3 +146,15 @@ def collection_target(tables: Tables) -> DataFrame:
     rate = F.col("collection_rate_pct")
     return monthly_collections(tables).select(
         "period_month", "collection_rate_pct", flag(rate > F.lit(K.COLLECTION_TARGET)).alias("meets_target"))
+
+
+def property_month_collections(tables: Tables) -> DataFrame:
+    """Collections per property and charge month (the grain the monthly and quarterly reports share).
+
+    Charges are summed per (property_id, period_month) before the property
+    name is attached; charges whose property is missing keep a null name.
+    """
+    s = _collection_sums(tables.charges(), "property_id", "period_month")
+    s = with_property(s, tables, how="left")
+    return s.select("property_id", "property", "period_month", F.col("total_charges").cast("long"), *_rates(),
+                    F.col("delinquent_count").cast("long"), F.col("partial_count").cast("long"))

@@ -84,3 +84,31 @@ def occupancy_reported_vs_leases(tables: Tables, first_month: str = K.DEFAULT_FI
         "reported_rate", "derived_rate")
 
 
+
+
+def vacancy_loss_monthly(tables: Tables, first_month: str = K.DEFAULT_FIRST_MONTH,
+                         last_month: str = K.DEFAULT_LAST_MONTH) -> DataFrame:
+    """Per property with units and per month: units without a lease covering the month's first day,
+    and the market rent they forgo.
+
+    Covered units are the distinct (unit, month) pairs of the expanded leases
+    (overlapping leases count a unit once); the loss is the property's total
+    market rent minus that of its covered units, so no unit x month grid is
+    built.
+    """
+    units = tables.units.select("unit_id", "property_id", "market_rent")
+    per_property = units.groupBy("property_id").agg(
+        F.count("*").alias("total_units"), F.coalesce(F.sum("market_rent"), F.lit(0.0)).alias("market_total"))
+    leases = tables.tenants.select("unit_id", "lease_start", "lease_end")
+    covered = (explode_month_starts(leases, F.col("lease_start"), F.col("lease_end"), first_month, last_month)
+               .select("unit_id", "month_start").distinct()
+               .join(units, "unit_id")
+               .groupBy("property_id", "month_start")
+               .agg(F.count("*").alias("covered_units"),
+                    F.coalesce(F.sum("market_rent"), F.lit(0.0)).alias("covered_market")))
+    rows = month_calendar(per_property, first_month, last_month).join(covered, ["property_id", "month_start"], "left")
+    covered_units = F.coalesce(F.col("covered_units"), F.lit(0))
+    return rows.select(
+        "property_id", month_text("month_start").alias("period_month"), F.col("total_units").cast("long"),
+        (F.col("total_units") - covered_units).cast("long").alias("vacant_units"),
+        rnd(F.col("market_total") - F.coalesce(F.col("covered_market"), F.lit(0.0)), 0).alias("vacancy_loss"))
