@@ -25,6 +25,9 @@ SLA_DAYS = {"Emergency": 1, "High": 3, "Medium": 7, "Low": 14}
 # Lease expiry buckets by days to expiry: < 0, <= 30, <= 60, <= 90, beyond.
 EXPIRED, D0_30, D31_60, D61_90, D90_PLUS = "Expired", "0-30 Days", "31-60 Days", "61-90 Days", "90+ Days"
 
+# Receivables aging by days since the first day of the charge month: < 0, <= 30, <= 60, <= 90, beyond.
+AGING_NOT_DUE, AGING_0_30, AGING_31_60, AGING_61_90, AGING_90_PLUS = "Not Due", "0-30", "31-60", "61-90", "90+"
+
 # Lease term by duration in days: < 180, <= 365, beyond.
 TERM_SHORT, TERM_STANDARD, TERM_LONG = "Short-Term (<6mo)", "Standard (6-12mo)", "Long-Term (>12mo)"
 

@@ -412,3 +412,11 @@ def property_month_collections(spark: SparkSession, path: str) -> DataFrame:
 
 def vacancy_loss_monthly(spark: SparkSession, path: str) -> DataFrame:
     return occupancy.vacancy_loss_monthly(_t(spark, path))
+
+
+def receivables_aging(spark: SparkSession, path: str) -> DataFrame:
+    return collections.receivables_aging(_t(spark, path))
+
+
+def unit_turnover(spark: SparkSession, path: str) -> DataFrame:
+    return leasing.unit_turnover(_t(spark, path))

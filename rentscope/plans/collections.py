@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope import constants as K
-from rentscope.functions.columns import band, count_where, flag, month_start, pct, quarter_label, quarter_start, rnd
+from rentscope.functions.columns import (as_of_lit, band, count_where, days_between, flag, month_start, pct,
+                                         quarter_label, quarter_start, rnd)
 from rentscope.plans.common import charge_rows, latest_month_charges, with_property
 from rentscope.sources.tables import Tables
 
@@ -158,3 +161,23 @@ def property_month_collections(tables: Tables) -> DataFrame:
     s = with_property(s, tables, how="left")
     return s.select("property_id", "property", "period_month", F.col("total_charges").cast("long"), *_rates(),
                     F.col("delinquent_count").cast("long"), F.col("partial_count").cast("long"))
+
+
+def receivables_aging(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
+    """Unpaid balances by age of the charge month as of a date, per property and aging bucket.
+
+    A charge owes amount_due - amount_paid when that is positive; its age is
+    as_of minus the first day of its month.  Balances are summed per property
+    and bucket before the names are attached.
+    """
+    owed = F.col("amount_due") - F.col("amount_paid")
+    age = days_between(as_of_lit(as_of), month_start("period_month"))
+    bucket = (F.when(age < 0, F.lit(K.AGING_NOT_DUE)).when(age <= 30, F.lit(K.AGING_0_30))
+              .when(age <= 60, F.lit(K.AGING_31_60)).when(age <= 90, F.lit(K.AGING_61_90))
+              .otherwise(F.lit(K.AGING_90_PLUS)))
+    s = (tables.charges(owed > 0).withColumn("aging_bucket", bucket)
+         .groupBy("property_id", "aging_bucket")
+         .agg(F.count("*").alias("charges"), F.sum(owed).alias("owed")))
+    s = with_property(s, tables, how="left")
+    return s.select("property_id", "property", "aging_bucket", F.col("charges").cast("long"),
+                    rnd(F.col("owed"), 2).alias("balance_owed"))

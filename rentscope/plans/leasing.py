@@ -89,3 +89,27 @@ def lease_report_with_risk(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> Dat
     return detail.join(risk, "tenant_id", "left").select(
         "tenant_id", "property", "tenant", "unit_number", "lease_end", "days_to_expiry", "expiry_bucket",
         "monthly_rent", "delinquency_risk_score", "risk_tier")
+
+
+def unit_turnover(tables: Tables) -> DataFrame:
+    """Gaps between consecutive leases of each unit, summarised per property.
+
+    Leases of a unit are ordered by start (ties by tenant_id) and each is
+    paired with the next with ``lead`` over a window per unit, so a window
+    holds one unit's lease chain.  gap_days = next start - this end
+    (negative when the leases overlap).  Per property of the unit:
+    turnovers (pairs), mean_gap_days, max_gap_days and overlapping pairs.
+    """
+    from pyspark.sql import Window
+
+    chain = Window.partitionBy("unit_id").orderBy("lease_start", "tenant_id")
+    leases = tables.tenants.select("unit_id", "tenant_id", "lease_start", "lease_end")
+    pairs = (leases.withColumn("next_start", F.lead("lease_start").over(chain))
+             .filter(F.col("next_start").isNotNull())
+             .withColumn("gap_days", days_between("next_start", "lease_end")))
+    units = tables.units.select("unit_id", "property_id")
+    s = pairs.join(units, "unit_id").groupBy("property_id").agg(
+        F.count("*").alias("turnovers"), F.avg("gap_days").alias("mean_gap"), F.max("gap_days").alias("max_gap"),
+        count_where(F.col("gap_days") < 0).alias("overlapping"))
+    return s.select("property_id", F.col("turnovers").cast("long"), rnd(F.col("mean_gap"), 1).alias("mean_gap_days"),
+                    F.col("max_gap").cast("int").alias("max_gap_days"), F.col("overlapping").cast("long"))
