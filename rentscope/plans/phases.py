@@ -52,11 +52,24 @@ def with_shared_charges(tables: Tables) -> Tables:
     return tables.with_frames(rent_roll=charges, deduplicated=True)
 
 
+# Independent tables of a phase are written by this many concurrent Spark jobs.
+CONCURRENT_WRITES = 4
+
+
 def _write_all(spark: SparkSession, tables: Tables, out_dir: str, as_of: date,
                builders: Mapping[str, tuple[Builder, bool]]) -> None:
-    for name, (build, by_month) in builders.items():
+    """Write every table of a phase; the jobs are submitted from a few threads so that
+    small tables do not leave the cluster idle.  The first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, (build, by_month) = item
         write_table(build(tables, as_of), f"{out_dir}/{name}", as_of, by_month)
 
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        for future in [pool.submit(write, item) for item in builders.items()]:
+            future.result()
+
 
 FEATURE_TABLES: dict[str, tuple[Builder, bool]] = {
     "f_tenants": (lambda t, d: features.tenant_features(t, d), False),
