@@ -40,3 +40,10 @@ def test_latest_month_filter_reaches_the_scan(spark, small):
     df = jobs.rent_roll_current(spark, small)
     text = plan_of(df)
     assert "EqualTo(period_month,ScalarSubquery" in text
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_no_python_evaluation(spark, small, name):
+    plan = plan_of(getattr(jobs, name)(spark, small))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert node not in plan
