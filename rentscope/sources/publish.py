@@ -16,14 +16,33 @@ CORRUPT = "_corrupt_record"
 
 
 def _read_raw(spark: SparkSession, base: str, name: str, fmt: str, suffix: str) -> DataFrame:
-    """Read one table with its declared schema; CSV rows that do not fit keep their text in _corrupt_record."""
+    """Read one table as its declared schema, marking rows whose values do not fit it.
+
+    CSV rows that do not parse keep their text in _corrupt_record.  Parquet
+    columns are cast to their declared types with ``try_cast``; a row with a
+    present value that does not convert keeps its original values, as JSON
+    text, in _corrupt_record.  Declared columns missing from the file are null.
+    """
     schema = schemas.ALL_TABLES[name]
+    path = table_path(base, name, suffix)
     if fmt == "csv":
         with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
         reader = (spark.read.schema(with_corrupt).options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE")
                   .option("columnNameOfCorruptRecord", CORRUPT))
-        return reader.csv(table_path(base, name, suffix))
-    return read_table(spark, base, name, suffix, fmt).withColumn(CORRUPT, F.lit(None).cast("string"))
+        return reader.csv(path)
+    source = spark.read.format(fmt).load(path)
+    present = set(source.columns)
+    columns, misfits = [], []
+    for field in schema.fields:
+        if field.name in present:
+            converted = F.col(field.name).try_cast(field.dataType)
+            misfits.append(F.col(field.name).isNotNull() & converted.isNull())
+        else:
+            converted = F.lit(None).cast(field.dataType)
+        columns.append(converted.alias(field.name))
+    misfit = reduce(lambda a, b: a | b, misfits, F.lit(False))
+    original = F.to_json(F.struct(*[F.col(c) for c in source.columns]))
+    return source.select(*columns, F.when(misfit, original).alias(CORRUPT))
 
 
 def publish_base_tables(spark: SparkSession, source: str, out_dir: str, *, fmt: str = "parquet",

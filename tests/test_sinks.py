@@ -106,3 +106,24 @@ def test_load_tables_reads_an_exported_csv_folder(spark, odd):
     for field in ("properties", "units", "tenants", "rent_roll", "maintenance", "occupancy"):
         got = [tuple(r) for r in getattr(back, field).collect()]
         assert not diff_rows(got, [tuple(r) for r in getattr(t, field).collect()]), field
+
+
+def test_publish_rejects_values_that_do_not_fit_the_schema(spark):
+    src = tempfile.mkdtemp(prefix="run-")
+    out = tempfile.mkdtemp(prefix="run-")
+    t = tables(spark)
+    for name, field in [("rental_properties", "properties"), ("tenants", "tenants"), ("rent_roll", "rent_roll"),
+                        ("maintenance", "maintenance"), ("occupancy_monthly", "occupancy")]:
+        getattr(t, field).write.parquet(os.path.join(src, f"{name}.parquet"))
+    # Made-up unit rows stored with text columns where numbers are declared; one value is not a number.
+    units = spark.createDataFrame(
+        [(1, 1, "007", "Studio", "450", "1200.5", "1", "Active"), (2, 1, "008", "Studio", "n/a", "1300", "1", "Vacant")],
+        "unit_id long, property_id long, unit_number string, unit_type string, sqft string, market_rent string, "
+        "floor string, status string")
+    units.write.parquet(os.path.join(src, "rental_units.parquet"))
+    counts = {r.table_name: r for r in publish.publish_base_tables(spark, src, out).collect()}
+    assert (counts["rental_units"].rows_published, counts["rental_units"].rows_rejected) == (1, 1)
+    kept = spark.read.parquet(f"{out}/rental_units").first()
+    assert (kept.unit_number, kept.sqft, kept.market_rent) == ("007", 450, 1200.5)
+    rejected = spark.read.parquet(f"{out}/_quarantine/rental_units").first()
+    assert '"sqft":"n/a"' in rejected._corrupt_record
