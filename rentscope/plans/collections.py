@@ -104,6 +104,7 @@ def delinquency_detail(tables: Tables) -> DataFrame:
 
 
 def delinquency_sheet(tables: Tables) -> DataFrame:
+    """Delinquency sheet: the delinquency report with a status colour band (Delinquent red, Partial amber)."""
     return delinquency_detail(tables).withColumn("status_band", band("status", K.STATUS_BANDS))
 
 
@@ -138,6 +139,7 @@ def rent_roll_sheet(tables: Tables) -> DataFrame:
 
 
 def monthly_yield_sheet(tables: Tables) -> DataFrame:
+    """Monthly yield sheet: gross potential rent, collected, uncollected and collection rate per month."""
     return monthly_collections(tables).select(
         "period_month", F.col("gross_potential_rent").alias("gpr"),
         F.col("collected_rent").alias("collected"), "uncollected",

@@ -106,6 +106,7 @@ def maintenance_features(tables: Tables, as_of: date = K.DEFAULT_AS_OF, keep_ope
 
 
 def maintenance_feature_table(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
+    """One feature row per ticket: resolution days, open flag, days open, SLA days and breach, cost tier."""
     return maintenance_features(tables, as_of).drop("cost")
 
 

@@ -58,6 +58,7 @@ def lease_expiration_detail(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> Da
 
 
 def lease_expiration_sheet(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
+    """Lease expiration sheet: the expiration detail with a bucket colour band."""
     return lease_expiration_detail(tables, as_of).withColumn(
         "bucket_band", band("expiry_bucket", K.BUCKET_BANDS))
 

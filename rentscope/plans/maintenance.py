@@ -44,6 +44,7 @@ def maintenance_cost_detail(tables: Tables) -> DataFrame:
 
 
 def maintenance_sheet(tables: Tables) -> DataFrame:
+    """Maintenance sheet: tickets per property, category and priority with a priority colour band."""
     return maintenance_cost_detail(tables).select(
         "property_id", "property", "category", "priority", "total_tickets", "open_tickets",
         F.col("avg_resolution_days").alias("avg_res_days"), "total_cost",

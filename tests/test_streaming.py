@@ -36,8 +36,16 @@ def rows(df, cols):
 
 
 def test_postings_ingest_survives_restart(spark, small):
+    check_ingest_with_restarts(spark, small)
+
+
+def test_postings_ingest_survives_restart_on_odd_tables(spark, odd):
+    check_ingest_with_restarts(spark, odd)
+
+
+def check_ingest_with_restarts(spark, folder):
     work = tempfile.mkdtemp(prefix="run-")
-    source = load_tables(spark, small).postings
+    source = load_tables(spark, folder).postings
     paths = split_feed(spark, source, os.path.join(work, "pieces"), 6)
     feed_dir = os.path.join(work, "feed")
     os.makedirs(feed_dir)
