@@ -144,3 +144,21 @@ def test_lease_windows_and_reversed_leases(spark):
     assert snap == {"2025-01": 0, "2025-02": 1, "2025-03": 1, "2025-04": 0, "2025-05": 0}
     expiry = leasing.lease_expiration_detail(t, AS_OF).collect()
     assert [(r.tenant_id, r.expiry_bucket) for r in expiry] == [(2, "Expired")]
+
+
+def test_constant_kpi_column_scales_to_null(spark):
+    from rentscope.plans import charts
+
+    # Two made-up properties with identical units, leases and charges, so every KPI is equal.
+    props = [{**PROPS[0], "property_id": 1}, {**PROPS[0], "property_id": 2, "name": "Twin Court"}]
+    units = [{"unit_id": 10 + p, "property_id": p, "unit_number": "001", "unit_type": "Studio", "sqft": 500,
+              "market_rent": 1000.0, "floor": 1, "status": "Active"} for p in (1, 2)]
+    leases = [{"tenant_id": 100 + p, "unit_id": 10 + p, "full_name": "A", "lease_start": date(2025, 1, 1),
+               "lease_end": date(2026, 1, 1), "monthly_rent": 900.0, "status": "Active"} for p in (1, 2)]
+    charges = [{"payment_id": p, "tenant_id": 100 + p, "unit_id": 10 + p, "property_id": p, "period_month": "2025-06",
+                "amount_due": 900.0, "amount_paid": 900.0, "payment_date": date(2025, 6, 2), "status": "Paid"}
+               for p in (1, 2)]
+    t = tables(spark, properties=props, units=units, tenants=leases, rent_roll=charges)
+    rows = charts.kpi_heatmap(t).collect()
+    assert len(rows) == 2
+    assert all(r.occupancy is None and r.collection is None and r.score is None for r in rows)
