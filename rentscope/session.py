@@ -35,6 +35,18 @@ CLUSTER_SETTINGS = {
 }
 
 
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 256 * 1024 ** 2, minimum: int = 200) -> int:
+    """Initial shuffle partitions so that each holds about ``target_bytes`` of the
+    largest expected shuffle (for example the deduplicated charge table);
+    adaptive execution then merges partitions that turn out small."""
+    return max(minimum, -(-shuffle_bytes // target_bytes))
+
+
+def cluster_settings(shuffle_bytes: int) -> dict[str, str]:
+    """CLUSTER_SETTINGS with the shuffle width sized for ``shuffle_bytes``."""
+    return {**CLUSTER_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions_for(shuffle_bytes))}
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
                   app_name: str = "rentscope", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""

@@ -72,3 +72,11 @@ def test_utc_date_ignores_the_session_time_zone(spark):
         assert df.select(C.utc_date("t").alias("d")).first().d == date(2025, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_shuffle_width_grows_with_the_data():
+    from rentscope.session import cluster_settings, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10 * 1024 ** 2) == 200
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409600
+    assert cluster_settings(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "409600"
