@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# HLL sketch size: 2^16 buckets give a relative standard error near 0.4 %.
-# In its list and set modes (small cardinalities) the sketch keeps the hashed
-# values themselves, so small counts come out exact once rounded.
-HLL_LG_K = 16
-
-# Quantile summary accuracy: the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# HLL sketch size: 2^14 buckets (about 8 KB per sketch) give a relative
+# standard error near 0.8 %, so a 5 % error bound is about six standard
+# errors.  Every map task ships one partial sketch per group, so the bucket
+# count sets the shuffle volume and the work of each group's final merge.
+# In its list and set modes (small cardinalities) the sketch keeps the
+# hashed values themselves, so small counts come out exact once rounded.
+HLL_LG_K = 14
+
+# Quantile summary accuracy: the rank error is at most n / accuracy (0.05 %),
+# well inside a 1 % rank tolerance, with summaries a few thousand entries long.
+QUANTILE_ACCURACY = 2_000
 
 
 def approx_distinct(c) -> Column:
