@@ -118,9 +118,11 @@ def kpi_heatmap(tables: Tables) -> DataFrame:
     kpis = ["occupancy", "collection", "vacancy_inv", "ltl_inv", "score"]
     bounds = raw.select(F.struct(*[F.min(k).alias(f"lo_{k}") for k in kpis],
                                  *[F.max(k).alias(f"hi_{k}") for k in kpis])).scalar()
+    # Bound once as a column so the plan holds one subquery, not one per field.
+    raw = raw.withColumn("_bounds", bounds)
     scaled = []
     for k in kpis:
-        lo, hi = bounds[f"lo_{k}"], bounds[f"hi_{k}"]
+        lo, hi = F.col(f"_bounds.lo_{k}"), F.col(f"_bounds.hi_{k}")
         span = F.when(hi > lo, hi - lo)
         scaled.append((safe_div(F.col(k) - lo, span) * F.lit(100.0)).alias(k))
     return raw.select("property_id", "name", *scaled)

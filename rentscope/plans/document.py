@@ -34,20 +34,23 @@ def portfolio_stats(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
     tickets = ticket_flags(tables.maintenance, as_of).select(F.struct(
         F.count("*").alias("n"), F.sum("is_open").alias("open"), F.sum("sla_breach").alias("breaches"))).scalar()
     last = latest_month_charges(tables).agg(rnd(pct(F.sum("amount_paid"), F.sum("amount_due")), 1))
-    return tables.properties.agg(F.count("*").alias("n_props")).select(
+    # Each subquery is bound once as a column and its fields are read from there.
+    row = tables.properties.agg(F.count("*").alias("n_props")).withColumns(
+        {"_units": units, "_leases": leases, "_tickets": tickets})
+    return row.select(
         F.col("n_props").cast("long"),
-        units["n"].cast("long").alias("n_units"),
-        leases["n"].cast("long").alias("n_tenants"),
-        leases["active"].cast("long").alias("n_active_tenants"),
+        F.col("_units.n").cast("long").alias("n_units"),
+        F.col("_leases.n").cast("long").alias("n_tenants"),
+        F.col("_leases.active").cast("long").alias("n_active_tenants"),
         tables.charges().select(F.count("*")).scalar().cast("long").alias("n_payments"),
-        tickets["n"].cast("long").alias("n_tickets"),
+        F.col("_tickets.n").cast("long").alias("n_tickets"),
         tables.occupancy.select(rnd(F.avg("occupancy_rate"), 1)).scalar().alias("avg_occ"),
-        units["mean_rent"].alias("avg_mkt_rent"),
-        leases["active_rent"].alias("monthly_rev"),
+        F.col("_units.mean_rent").alias("avg_mkt_rent"),
+        F.col("_leases.active_rent").alias("monthly_rev"),
         latest_month(tables).alias("last_month"),
         last.scalar().alias("coll_rate"),
-        tickets["open"].cast("long").alias("open_tickets"),
-        tickets["breaches"].cast("long").alias("sla_breaches"))
+        F.col("_tickets.open").cast("long").alias("open_tickets"),
+        F.col("_tickets.breaches").cast("long").alias("sla_breaches"))
 
 
 def report_totals(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
@@ -58,13 +61,14 @@ def report_totals(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
         F.struct(F.count("*").alias("n"), F.sum("monthly_rent").alias("rent"))).scalar()
     quarters = quarterly_revenue_portfolio(tables).select(
         F.struct(F.count("*").alias("n"), F.sum("collected_rent").alias("collected"))).scalar()
-    return delinquent.select(
+    row = delinquent.withColumns({"_leases": leases, "_quarters": quarters})
+    return row.select(
         F.col("delinquent_accounts").cast("long"), "delinquency_exposure",
-        leases["n"].cast("long").alias("leases_90d"),
-        leases["rent"].alias("revenue_at_risk"),
+        F.col("_leases.n").cast("long").alias("leases_90d"),
+        F.col("_leases.rent").alias("revenue_at_risk"),
         loss_to_lease_report(tables).select(F.sum("annual_revenue_gap")).scalar().alias("annual_gap"),
         sla_breaches(tables, as_of).select(F.coalesce(F.sum("sla_breach_count"), F.lit(0)))
         .scalar().cast("long").alias("sla_breaches"),
         maintenance_cost_detail(tables).select(F.sum("total_cost")).scalar().alias("maintenance_spend"),
-        quarters["n"].cast("long").alias("quarters"),
-        quarters["collected"].alias("collected_total"))
+        F.col("_quarters.n").cast("long").alias("quarters"),
+        F.col("_quarters.collected").alias("collected_total"))
