@@ -36,7 +36,7 @@ def unit_occupancy_rows(tables: Tables) -> DataFrame:
               .agg(F.count("*").alias("n_leases"),
                    F.count("monthly_rent").alias("n_rents"),
                    F.sum("monthly_rent").alias("rent_sum")))
-    units = tables.units.select("unit_id", "property_id", "unit_type", "sqft", "market_rent")
+    units = tables.units.select("unit_id", "property_id", "sqft", "market_rent")
     return (units.join(leases, "unit_id", "left")
             .withColumn("n_leases", F.coalesce("n_leases", F.lit(0)))
             .withColumn("n_rents", F.coalesce("n_rents", F.lit(0)))

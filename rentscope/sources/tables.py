@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.constants import LEASE_ACTIVE
 from rentscope.sources import schemas
 
 
@@ -45,7 +46,8 @@ class Tables:
         return rows.dropDuplicates(["payment_id"])
 
     def active_leases(self) -> DataFrame:
-        return self.tenants.filter(F.col("status") == "Active")
+        """Leases whose status is exactly 'Active'."""
+        return self.tenants.filter(F.col("status") == LEASE_ACTIVE)
 
     def distinct_postings(self) -> DataFrame:
         """Cash postings with resent identical copies kept once."""
