@@ -8,11 +8,12 @@ import pytest
 
 from rentscope import jobs
 
+# Jobs that write tables or run streams before returning; every other job is a lazy query.
+WRITING = {"base_table_load", "base_export_csv", "feature_build", "adhoc_reports", "workbook_reports",
+           "chart_datasets", "kpi_document", "full_refresh", "monthly_charge_append", "postings_stream_ingest",
+           "daily_receipts_stream", "ticket_state_merge", "open_ticket_sla_current"}
 READ_ONLY = [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-             if fn.__module__ == jobs.__name__ and not name.startswith("_")
-             and inspect.getsource(fn).lstrip().startswith("def ") and "return" in inspect.getsource(fn)
-             and "run_dir" not in inspect.getsource(fn) and "_stream_dirs" not in inspect.getsource(fn)
-             and "_ticket_state" not in inspect.getsource(fn)]
+             if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITING]
 
 
 def plan_of(df, mode="formatted"):

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rentscope.compare import diff_rows
@@ -13,8 +14,8 @@ from rentscope.streaming import feeds, postings, tickets
 
 def split_feed(spark, source_df, folder, pieces):
     """Write a feed as ``pieces`` files in ingest order, one sub-folder per piece, as it would land."""
-    ordered = source_df.withColumn("_piece", F.ntile(pieces).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("ingest_time", source_df.columns[0])))
+    # A test-sized feed: one ordering window over all rows is fine here.
+    ordered = source_df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy("ingest_time", source_df.columns[0])))
     paths = []
     for i in range(1, pieces + 1):
         path = os.path.join(folder, f"piece-{i:03d}")
