@@ -10,7 +10,15 @@ from rentscope.sources.tables import load_tables
 
 
 def test_distinct_payers_within_bounds(spark, medium):
-    t = load_tables(spark, medium)
+    check_distinct_payers(spark, medium)
+
+
+def test_distinct_payers_within_bounds_on_odd_tables(spark, odd):
+    check_distinct_payers(spark, odd)
+
+
+def check_distinct_payers(spark, folder):
+    t = load_tables(spark, folder)
     exact = {r.period_month: r.n for r in t.rent_roll.filter(F.col("amount_paid") > 0)
              .groupBy("period_month").agg(F.count_distinct("tenant_id").alias("n")).collect()}
     got = {r.period_month: r.payers_estimate for r in sketches.distinct_payers_monthly(t).collect()}
@@ -34,7 +42,15 @@ def _check_ranks(groups, key, value_col, counts, result):
 
 
 def test_days_to_pay_quantiles(spark, medium):
-    t = load_tables(spark, medium)
+    check_days_to_pay(spark, medium)
+
+
+def test_days_to_pay_quantiles_on_odd_tables(spark, odd):
+    check_days_to_pay(spark, odd)
+
+
+def check_days_to_pay(spark, folder):
+    t = load_tables(spark, folder)
     paid = (t.charges().filter(F.col("payment_date").isNotNull())
             .select("property_id", days_between("payment_date", month_start("period_month")).alias("d")).collect())
     groups = {}
