@@ -18,25 +18,34 @@ from pyspark.sql import functions as F
 from rentscope import constants as K
 from rentscope.plans import charts, collections, document, features, leasing, loss_to_lease, maintenance, portfolio
 from rentscope.session import shared_dir
-from rentscope.sources.tables import Tables
+from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables
 
 Builder = Callable[[Tables, date], DataFrame]
 
 
-def write_table(df: DataFrame, path: str, as_of: date | None = None, by_month: bool = False) -> None:
-    """Replace this run's partitions of the table at ``path``."""
+def write_table(df: DataFrame, path: str, as_of: date | None = None, by_month: bool = False,
+                fmt: str = "parquet") -> None:
+    """Replace this run's partitions of the table at ``path`` (Parquet, or header CSV with ``fmt='csv'``)."""
     partitions = []
     if as_of is not None:
         df = df.withColumn("as_of", F.lit(as_of.isoformat()))
         partitions.append("as_of")
     if by_month:
         partitions.append("period_month")
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
-
-
-def read_written(spark: SparkSession, path: str, as_of: date | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+    if fmt == "csv":
+        writer = writer.options(**CSV_OPTIONS)
+    writer.format(fmt).save(path)
+
+
+def read_written(spark: SparkSession, path: str, as_of: date | None = None, fmt: str = "parquet",
+                 schema=None) -> DataFrame:
+    """A written table (this as-of date's partition when ``as_of`` is given).  CSV tables need
+    ``schema``: the columns without the partition columns, which are read from the folders."""
+    reader = spark.read
+    if fmt == "csv":
+        reader = reader.schema(schema).options(**CSV_READ_OPTIONS)
+    df = reader.format(fmt).load(path)
     if as_of is not None:
         df = df.filter(F.col("as_of") == as_of.isoformat()).drop("as_of")
     return df
@@ -57,14 +66,14 @@ CONCURRENT_WRITES = 4
 
 
 def _write_all(spark: SparkSession, tables: Tables, out_dir: str, as_of: date,
-               builders: Mapping[str, tuple[Builder, bool]]) -> None:
+               builders: Mapping[str, tuple[Builder, bool]], fmt: str = "parquet") -> None:
     """Write every table of a phase; the jobs are submitted from a few threads so that
     small tables do not leave the cluster idle.  The first failure is raised."""
     from concurrent.futures import ThreadPoolExecutor
 
     def write(item):
         name, (build, by_month) = item
-        write_table(build(tables, as_of), f"{out_dir}/{name}", as_of, by_month)
+        write_table(build(tables, as_of), f"{out_dir}/{name}", as_of, by_month, fmt)
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         for future in [pool.submit(write, item) for item in builders.items()]:
@@ -141,10 +150,11 @@ def feature_build(spark: SparkSession, tables: Tables, out_dir: str, as_of: date
     return card.select("property_id", "name", "performance_score", "performance_grade")
 
 
-def adhoc_reports(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
-    """Build and write the eight report tables; returns the headline totals."""
+def adhoc_reports(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF,
+                  fmt: str = "parquet") -> DataFrame:
+    """Build and write the eight report tables (Parquet, or header CSV); returns the headline totals."""
     tables = with_shared_charges(tables)
-    _write_all(spark, tables, out_dir, as_of, REPORT_TABLES)
+    _write_all(spark, tables, out_dir, as_of, REPORT_TABLES, fmt)
     return document.report_totals(tables, as_of)
 
 

@@ -127,3 +127,21 @@ def test_publish_rejects_values_that_do_not_fit_the_schema(spark):
     assert (kept.unit_number, kept.sqft, kept.market_rent) == ("007", 450, 1200.5)
     rejected = spark.read.parquet(f"{out}/_quarantine/rental_units").first()
     assert '"sqft":"n/a"' in rejected._corrupt_record
+
+
+def test_reports_as_header_csv(spark, small):
+    from pyspark.sql import types as T
+
+    from rentscope.plans import collections
+
+    out = tempfile.mkdtemp(prefix="run-")
+    t = load_tables(spark, small)
+    phases.adhoc_reports(spark, t, out, fmt="csv")
+    want = collections.delinquency_detail(t)
+    columns = T.StructType([f for f in want.schema.fields if f.name != "period_month"])
+    back = phases.read_written(spark, f"{out}/a1_delinquency", date(2025, 7, 1), fmt="csv", schema=columns)
+    cols = want.columns
+    assert not diff_rows([tuple(r) for r in back.select(*cols).collect()], [tuple(r) for r in want.collect()])
+    header = next(open(os.path.join(root, f)).readline() for root, _, files in os.walk(f"{out}/a1_delinquency")
+                  for f in files if f.endswith(".csv"))
+    assert header.startswith("payment_id,property,city,tenant")
