@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rentscope import constants as K
 from rentscope.plans import charts, collections, document, features, leasing, loss_to_lease, maintenance, portfolio
-from rentscope.session import shared_dir
+from rentscope.session import run_dir
+from rentscope.sources.schemas import RENT_ROLL
 from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables
 
 Builder = Callable[[Tables, date], DataFrame]
@@ -52,12 +53,20 @@ def read_written(spark: SparkSession, path: str, as_of: date | None = None, fmt:
 
 
 def with_shared_charges(tables: Tables) -> Tables:
-    """Deduplicate the charges once and checkpoint them to the shared folder, for phases that
-    read them many times; published tables are already deduplicated and pass through."""
+    """Deduplicate the charges once, for phases that read them many times.
+
+    The distinct charges are written as a Parquet table partitioned by
+    period_month in a fresh folder under the shared checkpoint folder: that
+    cuts the lineage, survives lost executors, and later reads keep column
+    pruning and can skip to the months they filter on.  Published tables are
+    already deduplicated and pass through.
+    """
     if tables.deduplicated:
         return tables
-    shared_dir(tables.rent_roll.sparkSession)
-    charges = tables.charges().checkpoint(eager=True)
+    spark = tables.rent_roll.sparkSession
+    path = run_dir(spark, "distinct-charges")
+    tables.charges().write.partitionBy("period_month").parquet(path)
+    charges = spark.read.schema(RENT_ROLL).parquet(path).select(*RENT_ROLL.fieldNames())
     return tables.with_frames(rent_roll=charges, deduplicated=True)
 
 
