@@ -45,6 +45,10 @@ def _read_raw(spark: SparkSession, base: str, name: str, fmt: str, suffix: str)
     return source.select(*columns, F.when(misfit, original).alias(CORRUPT))
 
 
+# Published tables split by charge month, so month filters skip whole folders.
+PARTITIONED_BY_MONTH = {"rent_roll"}
+
+
 def publish_base_tables(spark: SparkSession, source: str, out_dir: str, *, fmt: str = "parquet",
                         suffix: str = ".parquet") -> DataFrame:
     """Validate the six base tables and publish them as typed Parquet tables under ``out_dir``.
@@ -62,7 +66,10 @@ def publish_base_tables(spark: SparkSession, source: str, out_dir: str, *, fmt:
         bad = F.col(key).isNull() | F.col(CORRUPT).isNotNull()
         raw.filter(bad).write.mode("overwrite").parquet(f"{out_dir}/_quarantine/{name}")
         published = raw.filter(~bad).drop(CORRUPT).distinct()
-        published.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        writer = published.write.mode("overwrite")
+        if name in PARTITIONED_BY_MONTH:
+            writer = writer.partitionBy("period_month")
+        writer.parquet(f"{out_dir}/{name}")
         counts.append((name, raw, key))
     rows = []
     for name, raw, key in counts:

@@ -95,10 +95,12 @@ def table_path(base: str, name: str, suffix: str = ".parquet") -> str:
 def read_table(spark: SparkSession, base: str, name: str, suffix: str = ".parquet",
                fmt: str = "parquet") -> DataFrame:
     """Read one stored table with its declared schema."""
-    reader = spark.read.schema(schemas.ALL_TABLES[name])
+    schema = schemas.ALL_TABLES[name]
+    reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.options(**CSV_READ_OPTIONS)
-    return reader.format(fmt).load(table_path(base, name, suffix))
+    # Partition columns of a folder table come last; keep the declared order.
+    return reader.format(fmt).load(table_path(base, name, suffix)).select(*schema.fieldNames())
 
 
 def load_tables(spark: SparkSession, base: str, *, suffix: str = ".parquet", fmt: str = "parquet",
