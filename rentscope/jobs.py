@@ -505,3 +505,8 @@ def receivables_aging(spark: SparkSession, path: str) -> DataFrame:
 def unit_turnover(spark: SparkSession, path: str) -> DataFrame:
     """Gaps between consecutive leases of each unit, summarised per property."""
     return leasing.unit_turnover(_t(spark, path))
+
+
+def receipts_by_method(spark: SparkSession, path: str) -> DataFrame:
+    """Cash received per property, UTC month of payment and payment method (null method its own group)."""
+    return reconciliation.receipts_by_method(_t(spark, path))
