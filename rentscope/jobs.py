@@ -510,3 +510,8 @@ def unit_turnover(spark: SparkSession, path: str) -> DataFrame:
 def receipts_by_method(spark: SparkSession, path: str) -> DataFrame:
     """Cash received per property, UTC month of payment and payment method (null method its own group)."""
     return reconciliation.receipts_by_method(_t(spark, path))
+
+
+def unapplied_cash(spark: SparkSession, path: str) -> DataFrame:
+    """Cash posted beyond what its charge still owed (or for no known charge), per property, UTC day and reason."""
+    return reconciliation.unapplied_cash(_t(spark, path))

@@ -3,9 +3,9 @@
 All names, ids and amounts below are made up for the tests.
 """
 
-from datetime import date
+from datetime import date, datetime, timezone
 
-from rentscope.plans import collections, features, leasing, maintenance, occupancy, portfolio, quality
+from rentscope.plans import collections, features, leasing, maintenance, occupancy, portfolio, quality, reconciliation
 
 from helpers import AS_OF, tables
 
@@ -162,3 +162,46 @@ def test_constant_kpi_column_scales_to_null(spark):
     rows = charts.kpi_heatmap(t).collect()
     assert len(rows) == 2
     assert all(r.occupancy is None and r.collection is None and r.score is None for r in rows)
+
+
+def _at(day, hour=12):
+    return datetime(2025, 3, day, hour, tzinfo=timezone.utc)
+
+
+def test_unapplied_cash(spark):
+    charges = [{"payment_id": 1, "tenant_id": 100, "property_id": 1, "period_month": "2025-03",
+                "amount_due": 100.0, "amount_paid": 100.0, "status": "Paid"},
+               {"payment_id": 2, "tenant_id": 101, "property_id": 1, "period_month": "2025-03",
+                "amount_due": 0.0, "amount_paid": 5.0, "status": "Paid"},
+               {"payment_id": 3, "tenant_id": 102, "property_id": 2, "period_month": "2025-03",
+                "amount_due": None, "amount_paid": 5.0, "status": "Paid"},
+               {"payment_id": 4, "tenant_id": 103, "property_id": 1, "period_month": "2025-03",
+                "amount_due": 20.0, "amount_paid": 25.0, "status": "Paid"}]
+    charges = charges + charges[:1]
+
+    def posting(pid, payment, amount, when, kind="payment", prop=1):
+        return {"posting_id": pid, "payment_id": payment, "tenant_id": 100, "property_id": prop,
+                "posting_type": kind, "amount": amount, "method": "ACH", "event_time": when}
+
+    postings = [posting(10, 1, 60.0, _at(1)),
+                posting(10, 1, 60.0, _at(1)),                # resent copy, counted once
+                posting(12, 1, 60.0, _at(2)),                # 10 still open: 50 excess
+                posting(11, 1, 30.0, _at(2)),                # same time, lower id first: fully applied
+                posting(13, 1, 25.0, _at(3)),                # nothing open: settled
+                posting(14, 1, -100.0, _at(4), "reversal"),  # reopens 25; never itself unapplied
+                posting(15, 1, 50.0, _at(5)),                # 25 applied, 25 excess
+                posting(20, 2, 5.0, _at(1)),                 # nothing due: settled
+                posting(30, 3, 5.0, _at(1), prop=2),         # no amount due known: not flagged
+                posting(40, 9, 7.5, _at(1, 23), prop=2),     # no such charge
+                posting(41, None, 2.5, _at(1), prop=2),      # no charge id at all
+                posting(51, 4, 10.0, _at(1)),                # after the unknown-time posting: 5 excess
+                posting(50, 4, 15.0, None)]                  # unknown time sorts first, fully applied
+    t = tables(spark, rent_roll=charges, postings=postings)
+    got = {(r.property_id, r.receipt_date, r.reason): (r.postings, r.unapplied_amount)
+           for r in reconciliation.unapplied_cash(t).collect()}
+    assert got == {(1, date(2025, 3, 2), "excess"): (1, 50.0),
+                   (1, date(2025, 3, 3), "settled"): (1, 25.0),
+                   (1, date(2025, 3, 5), "excess"): (1, 25.0),
+                   (1, date(2025, 3, 1), "settled"): (1, 5.0),
+                   (1, date(2025, 3, 1), "excess"): (1, 5.0),
+                   (2, date(2025, 3, 1), "unknown_charge"): (2, 10.0)}
