@@ -8,7 +8,8 @@ row of the highest batch.
 
 Compaction keeps reads short without deleting anything: it writes the
 current rows as of batch N to ``<compacted>/upto=N``; readers then take the
-newest snapshot and only the batches after it.
+newest snapshot and only the batches after it.  A query can compact its own
+log every few batches (``compact_every``), right after writing the batch.
 """
 
 from __future__ import annotations
@@ -33,10 +34,18 @@ def feed_stream(spark: SparkSession, folder: str, schema: StructType, file_glob:
     return reader.parquet(folder)
 
 
-def upsert_log_writer(log_dir: str):
-    """foreachBatch function writing each micro-batch's changed rows to its own batch folder."""
+def upsert_log_writer(log_dir: str, compacted_dir: str | None = None, keys: Sequence[str] = (),
+                      columns: Sequence[str] = (), compact_every: int = 0):
+    """foreachBatch function writing each micro-batch's changed rows to its own batch folder.
+
+    With ``compacted_dir`` and ``compact_every`` = k, every k-th batch also
+    writes a snapshot of the current rows up to itself.  A batch replayed
+    after a failure writes the same folder and the same snapshot again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/batch_id={batch_id}")
+        if compacted_dir is not None and compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            compact_upsert_log(batch.sparkSession, log_dir, compacted_dir, keys, columns, upto=batch_id)
     return write
 
 
@@ -59,18 +68,20 @@ def read_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str], colu
 
 
 def compact_upsert_log(spark: SparkSession, log_dir: str, compacted_dir: str, keys: Sequence[str],
-                       columns: Sequence[str]) -> int:
-    """Write the current rows as of the latest committed batch as a snapshot; returns that batch id.
+                       columns: Sequence[str], upto: int | None = None) -> int:
+    """Write the current rows as of batch ``upto`` (default: the latest written) as a snapshot.
 
-    Batches written while compacting are left for the next compaction (only
-    batches up to the snapshot's id go into it), and rerunning writes the
-    same snapshot partition again.
+    Returns the snapshot's batch id.  The snapshot is built from the newest
+    earlier snapshot and the batches after it up to ``upto``; later batches
+    are left for the next compaction, and rerunning writes the same
+    snapshot partition again.
     """
-    upto = spark.read.parquet(log_dir).agg(F.max("batch_id")).first()[0]
     if upto is None:
-        return -1
+        upto = spark.read.parquet(log_dir).agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return -1
     log = spark.read.parquet(log_dir).filter(F.col("batch_id") <= upto).select("batch_id", *keys, *columns)
-    current = _current(spark, log, compacted_dir, keys, columns)
+    current = _current(spark, log, compacted_dir, keys, columns, before=upto)
     (current.withColumn("upto", F.lit(upto).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(compacted_dir))
     return int(upto)
@@ -82,12 +93,15 @@ def _latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 
 
 def _current(spark: SparkSession, log: DataFrame, compacted_dir: str, keys: Sequence[str],
-             columns: Sequence[str]) -> DataFrame:
-    """Newest snapshot plus the log batches after it, latest row per key."""
+             columns: Sequence[str], before: int | None = None) -> DataFrame:
+    """Newest snapshot (older than batch ``before``, if given) plus the log batches after it,
+    latest row per key."""
     schema = T.StructType(log.drop("batch_id").schema.fields + [T.StructField("upto", T.LongType(), True)])
     # The snapshot folder is created empty on first use, so reading it never fails.
     spark.createDataFrame([], schema).write.mode("append").partitionBy("upto").parquet(compacted_dir)
     snapshots = spark.read.schema(schema).parquet(compacted_dir)
+    if before is not None:
+        snapshots = snapshots.filter(F.col("upto") < before)
     upto = snapshots.select(F.max("upto")).scalar()
     newest = snapshots.filter(F.col("upto") == upto).select(F.col("upto").alias("batch_id"), *keys, *columns)
     later = log.filter(F.col("batch_id") > F.coalesce(upto, F.lit(-1)))

@@ -51,19 +51,20 @@ def ingest_postings(feed: DataFrame, target_dir: str, quarantine_dir: str, check
 
 def read_postings(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.schema(POSTINGS).parquet(target_dir)
-
-
 RECEIPT_COLUMNS = ["postings", "payments", "reversals", "net_receipts"]
 
 
 def daily_receipts_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, compacted_dir: str | None = None,
+                         compact_every: int = 0) -> StreamingQuery:
     """Start the daily receipts aggregation, kept current in an upsert log.
 
     Days are one-day event-time windows, aligned to the epoch and so to UTC
     days whatever the session time zone; with the 30-day watermark
     Spark drops a day's state once no admissible posting can still reach it.
     Repeats are dropped with the same watermark; copies share their event time.
+    With ``compacted_dir``, every ``compact_every``-th batch also writes a
+    snapshot for readers to start from.
     """
     rows = (feed.filter(well_formed(feed)).withWatermark("event_time", LATE_DELAY)
             .dropDuplicates(["posting_id", "event_time"]))
@@ -74,7 +75,8 @@ def daily_receipts_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
         F.coalesce(F.sum(F.when(F.col("posting_type") == "reversal", amount)), F.lit(0.0)).alias("reversals"))
     out = daily.select("property_id", utc_date(F.col("day.start")).alias("receipt_date"), "postings",
                        "payments", "reversals", (F.col("payments") + F.col("reversals")).alias("net_receipts"))
-    writer = (out.writeStream.outputMode("update").foreachBatch(upsert_log_writer(log_dir))
+    sink = upsert_log_writer(log_dir, compacted_dir, RECEIPT_KEYS, RECEIPT_COLUMNS, compact_every)
+    writer = (out.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -87,8 +89,8 @@ def read_daily_receipts(spark: SparkSession, log_dir: str, compacted_dir: str |
     return read_upsert_log(spark, log_dir, RECEIPT_KEYS, RECEIPT_COLUMNS, compacted_dir)
 
 
-def compact_daily_receipts(spark: SparkSession, log_dir: str, compacted_dir: str) -> int:
-    return compact_upsert_log(spark, log_dir, compacted_dir, RECEIPT_KEYS, RECEIPT_COLUMNS)
+def compact_daily_receipts(spark: SparkSession, log_dir: str, compacted_dir: str, upto: int | None = None) -> int:
+    return compact_upsert_log(spark, log_dir, compacted_dir, RECEIPT_KEYS, RECEIPT_COLUMNS, upto)
 
 
 def daily_receipts_batch(postings: DataFrame) -> DataFrame:

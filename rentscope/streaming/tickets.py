@@ -41,11 +41,14 @@ def merge_ticket_updates(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def ticket_state_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, compacted_dir: str | None = None,
+                       compact_every: int = 0) -> StreamingQuery:
     """Start the streaming merge: the per-ticket latest image lives in the state store and every
-    changed ticket is written to an upsert log; the checkpoint records progress through the feed."""
+    changed ticket is written to an upsert log; the checkpoint records progress through the feed.
+    With ``compacted_dir``, every ``compact_every``-th batch also writes a log snapshot."""
+    sink = upsert_log_writer(log_dir, compacted_dir, ["ticket_id"], _LOG_COLUMNS, compact_every)
     writer = (_latest_image(feed).writeStream.outputMode("update")
-              .foreachBatch(upsert_log_writer(log_dir)).option("checkpointLocation", checkpoint_dir))
+              .foreachBatch(sink).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -59,8 +62,8 @@ def read_ticket_state(spark: SparkSession, snapshot: DataFrame, log_dir: str,
     return apply_images(snapshot, latest)
 
 
-def compact_ticket_log(spark: SparkSession, log_dir: str, compacted_dir: str) -> int:
-    return compact_upsert_log(spark, log_dir, compacted_dir, ["ticket_id"], _LOG_COLUMNS)
+def compact_ticket_log(spark: SparkSession, log_dir: str, compacted_dir: str, upto: int | None = None) -> int:
+    return compact_upsert_log(spark, log_dir, compacted_dir, ["ticket_id"], _LOG_COLUMNS, upto)
 
 
 def write_ticket_state(spark: SparkSession, snapshot: DataFrame, log_dir: str, out_dir: str) -> DataFrame:

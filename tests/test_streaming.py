@@ -100,6 +100,60 @@ def test_daily_receipts_stream_equals_batch_with_late_rows(spark, small):
     assert not diff_rows(rows(again, cols), rows(want, cols))
 
 
+def snapshot_batches(spark, folder):
+    return sorted(r.upto for r in spark.read.parquet(folder).select("upto").distinct().collect())
+
+
+def test_streams_compact_their_logs_every_few_batches(spark, small):
+    work = tempfile.mkdtemp(prefix="run-")
+    t = load_tables(spark, small)
+    paths = split_feed(spark, t.postings, os.path.join(work, "pieces"), 5)
+    feed_dir = os.path.join(work, "feed")
+    os.makedirs(feed_dir)
+    for upto in (3, 5):
+        land(paths, feed_dir, upto)
+        feed = feeds.feed_stream(spark, feed_dir, schemas.POSTINGS, max_files_per_trigger=1)
+        feeds.run_to_completion(postings.daily_receipts_query(
+            feed, f"{work}/log", f"{work}/ck", compacted_dir=f"{work}/compacted", compact_every=2))
+    batches = sorted(int(n.split("=")[1]) for n in os.listdir(f"{work}/log") if n.startswith("batch_id="))
+    assert snapshot_batches(spark, f"{work}/compacted") == [b for b in batches if (b + 1) % 2 == 0]
+    cols = ["property_id", "receipt_date", "postings", "payments", "reversals", "net_receipts"]
+    got = postings.read_daily_receipts(spark, f"{work}/log", f"{work}/compacted")
+    assert not diff_rows(rows(got, cols), rows(postings.daily_receipts_batch(t.postings), cols))
+
+    paths = split_feed(spark, t.ticket_updates, os.path.join(work, "ticket-pieces"), 4)
+    feed_dir = os.path.join(work, "ticket-feed")
+    os.makedirs(feed_dir)
+    land(paths, feed_dir, 4)
+    feed = feeds.feed_stream(spark, feed_dir, schemas.TICKET_UPDATES, max_files_per_trigger=1)
+    feeds.run_to_completion(tickets.ticket_state_query(
+        feed, f"{work}/tlog", f"{work}/tck", compacted_dir=f"{work}/tcompacted", compact_every=3))
+    assert snapshot_batches(spark, f"{work}/tcompacted") == [2]
+    got = tickets.read_ticket_state(spark, t.maintenance, f"{work}/tlog", f"{work}/tcompacted")
+    cols = schemas.MAINTENANCE.fieldNames()
+    assert not diff_rows(rows(got, cols), rows(tickets.merge_ticket_updates(t.maintenance, t.ticket_updates), cols))
+
+
+def test_compacting_a_batch_again_gives_the_same_snapshot(spark, small):
+    work = tempfile.mkdtemp(prefix="run-")
+    t = load_tables(spark, small)
+    paths = split_feed(spark, t.ticket_updates, os.path.join(work, "pieces"), 3)
+    feed_dir = os.path.join(work, "feed")
+    os.makedirs(feed_dir)
+    land(paths, feed_dir, 3)
+    feed = feeds.feed_stream(spark, feed_dir, schemas.TICKET_UPDATES, max_files_per_trigger=1)
+    feeds.run_to_completion(tickets.ticket_state_query(feed, f"{work}/log", f"{work}/ck"))
+    args = (f"{work}/log", f"{work}/compacted")
+    tickets.compact_ticket_log(spark, *args, upto=1)
+    first = spark.read.parquet(f"{work}/compacted").filter("upto = 1").drop("upto")
+    first_rows = sorted(map(tuple, first.collect()))
+    # A replayed batch compacts the same id again, now with its own snapshot already present.
+    tickets.compact_ticket_log(spark, *args, upto=1)
+    again = spark.read.parquet(f"{work}/compacted").filter("upto = 1").drop("upto")
+    assert sorted(map(tuple, again.collect())) == first_rows
+    assert tickets.compact_ticket_log(spark, *args) == 2
+
+
 def test_ticket_merge_in_batches_equals_one_batch(spark, small):
     work = tempfile.mkdtemp(prefix="run-")
     t = load_tables(spark, small)
