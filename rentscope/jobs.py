@@ -439,7 +439,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> str:
 def postings_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
     """Stream the posting feed into a deduplicated postings table (quarantine for malformed rows)."""
     out = _stream_dirs(spark, "postings")
-    feed = feeds.feed_stream(spark, path, schemas.POSTINGS, "payment_postings.parquet")
+    feed = feeds.table_feed_stream(spark, path, "payment_postings", schemas.POSTINGS)
     for query in postings.ingest_postings(feed, f"{out}/postings", f"{out}/quarantine", f"{out}/checkpoints"):
         feeds.run_to_completion(query)
     return postings.read_postings(spark, f"{out}/postings")
@@ -448,14 +448,14 @@ def postings_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
 def daily_receipts_stream(spark: SparkSession, path: str) -> DataFrame:
     """Stream the posting feed into daily receipts per property, accepting postings up to 30 days late."""
     out = _stream_dirs(spark, "receipts")
-    feed = feeds.feed_stream(spark, path, schemas.POSTINGS, "payment_postings.parquet")
+    feed = feeds.table_feed_stream(spark, path, "payment_postings", schemas.POSTINGS)
     feeds.run_to_completion(postings.daily_receipts_query(feed, f"{out}/log", f"{out}/checkpoint"))
     return postings.read_daily_receipts(spark, f"{out}/log")
 
 
 def _ticket_state(spark: SparkSession, path: str) -> DataFrame:
     out = _stream_dirs(spark, "tickets")
-    feed = feeds.feed_stream(spark, path, schemas.TICKET_UPDATES, "ticket_updates.parquet")
+    feed = feeds.table_feed_stream(spark, path, "ticket_updates", schemas.TICKET_UPDATES)
     feeds.run_to_completion(tickets.ticket_state_query(feed, f"{out}/log", f"{out}/checkpoint"))
     return tickets.write_ticket_state(spark, _t(spark, path).maintenance, f"{out}/log", f"{out}/maintenance")
 

@@ -25,13 +25,18 @@ SESSION_DEFAULTS = {
 # input).  Shuffles start wide and adaptive execution coalesces them towards
 # the advisory size; scans split files into partitions of about the same
 # size; a join side is broadcast only below the threshold, as measured by the
-# planner or, at run time, by adaptive execution.
+# planner or, at run time, by adaptive execution.  Stream state (repeat
+# detection, open days, latest ticket images) lives in RocksDB, off the JVM
+# heap and spilling to local disk, so a large first batch over a whole feed
+# does not have to fit in executor memory.
 CLUSTER_SETTINGS = {
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

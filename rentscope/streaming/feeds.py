@@ -34,6 +34,36 @@ def feed_stream(spark: SparkSession, folder: str, schema: StructType, file_glob:
     return reader.parquet(folder)
 
 
+def table_feed_stream(spark: SparkSession, base: str, table: str, schema: StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored feed ``<base>/<table>.parquet`` as a stream.
+
+    A feed stored as a folder of files is followed as files land in it; a
+    feed stored as a single file is picked out of ``base`` by its name.
+    """
+    path = f"{base.rstrip('/')}/{table}.parquet"
+    if _is_folder(spark, path):
+        return feed_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return feed_stream(spark, base, schema, f"{table}.parquet", max_files_per_trigger)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def _log_schema(schema: StructType) -> StructType:
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+
+
+def create_upsert_log(spark: SparkSession, log_dir: str, schema: StructType) -> None:
+    """Create the log folder up front, so a log that received no batch yet reads as empty."""
+    spark.createDataFrame([], _log_schema(schema)).write.mode("append").partitionBy("batch_id").parquet(log_dir)
+
+
 def upsert_log_writer(log_dir: str, compacted_dir: str | None = None, keys: Sequence[str] = (),
                       columns: Sequence[str] = (), compact_every: int = 0):
     """foreachBatch function writing each micro-batch's changed rows to its own batch folder.
@@ -55,13 +85,15 @@ def _latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 
 
 def read_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str], columns: Sequence[str],
-                    compacted_dir: str | None = None) -> DataFrame:
+                    compacted_dir: str | None = None, schema: StructType | None = None) -> DataFrame:
     """Current rows of an upsert log: per key, the row of the latest batch.
 
     With ``compacted_dir``, the newest snapshot stands for every batch up to
-    its own, and only later batches are read from the log.
+    its own, and only later batches are read from the log.  With ``schema``
+    (the rows' columns), a log without batches reads as empty.
     """
-    log = spark.read.parquet(log_dir).select("batch_id", *keys, *columns)
+    reader = spark.read if schema is None else spark.read.schema(_log_schema(schema))
+    log = reader.parquet(log_dir).select("batch_id", *keys, *columns)
     if compacted_dir is None:
         return _latest(log, keys, columns)
     return _current(spark, log, compacted_dir, keys, columns)

@@ -6,11 +6,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentscope.functions.columns import utc_date
 from rentscope.sources.schemas import POSTINGS
-from rentscope.streaming.feeds import compact_upsert_log, read_upsert_log, upsert_log_writer
+from rentscope.streaming.feeds import compact_upsert_log, create_upsert_log, read_upsert_log, upsert_log_writer
 
 POSTING_TYPES = ("payment", "reversal")
 # Copies of a posting are identical, ingest time included, and the feed
@@ -51,7 +52,14 @@ def ingest_postings(feed: DataFrame, target_dir: str, quarantine_dir: str, check
 
 def read_postings(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.schema(POSTINGS).parquet(target_dir)
+
+
+RECEIPT_KEYS = ["property_id", "receipt_date"]
 RECEIPT_COLUMNS = ["postings", "payments", "reversals", "net_receipts"]
+RECEIPT_SCHEMA = T.StructType([T.StructField("property_id", T.LongType()), T.StructField("receipt_date", T.DateType()),
+                               T.StructField("postings", T.LongType()), T.StructField("payments", T.DoubleType()),
+                               T.StructField("reversals", T.DoubleType()),
+                               T.StructField("net_receipts", T.DoubleType())])
 
 
 def daily_receipts_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
@@ -75,6 +83,7 @@ def daily_receipts_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
         F.coalesce(F.sum(F.when(F.col("posting_type") == "reversal", amount)), F.lit(0.0)).alias("reversals"))
     out = daily.select("property_id", utc_date(F.col("day.start")).alias("receipt_date"), "postings",
                        "payments", "reversals", (F.col("payments") + F.col("reversals")).alias("net_receipts"))
+    create_upsert_log(feed.sparkSession, log_dir, RECEIPT_SCHEMA)
     sink = upsert_log_writer(log_dir, compacted_dir, RECEIPT_KEYS, RECEIPT_COLUMNS, compact_every)
     writer = (out.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))
@@ -82,11 +91,9 @@ def daily_receipts_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
-RECEIPT_KEYS = ["property_id", "receipt_date"]
-
 
 def read_daily_receipts(spark: SparkSession, log_dir: str, compacted_dir: str | None = None) -> DataFrame:
-    return read_upsert_log(spark, log_dir, RECEIPT_KEYS, RECEIPT_COLUMNS, compacted_dir)
+    return read_upsert_log(spark, log_dir, RECEIPT_KEYS, RECEIPT_COLUMNS, compacted_dir, RECEIPT_SCHEMA)
 
 
 def compact_daily_receipts(spark: SparkSession, log_dir: str, compacted_dir: str, upto: int | None = None) -> int:

@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentscope import constants as K
 from rentscope.functions.columns import as_of_lit, days_between, sla_days
-from rentscope.sources.schemas import MAINTENANCE
-from rentscope.streaming.feeds import compact_upsert_log, read_upsert_log, upsert_log_writer
+from rentscope.sources.schemas import MAINTENANCE, TICKET_UPDATES
+from rentscope.streaming.feeds import compact_upsert_log, create_upsert_log, read_upsert_log, upsert_log_writer
 
 TICKET_COLUMNS = MAINTENANCE.fieldNames()
 _IMAGE = [c for c in TICKET_COLUMNS if c != "ticket_id"]
@@ -46,6 +47,7 @@ def ticket_state_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
     """Start the streaming merge: the per-ticket latest image lives in the state store and every
     changed ticket is written to an upsert log; the checkpoint records progress through the feed.
     With ``compacted_dir``, every ``compact_every``-th batch also writes a log snapshot."""
+    create_upsert_log(feed.sparkSession, log_dir, _LOG_SCHEMA)
     sink = upsert_log_writer(log_dir, compacted_dir, ["ticket_id"], _LOG_COLUMNS, compact_every)
     writer = (_latest_image(feed).writeStream.outputMode("update")
               .foreachBatch(sink).option("checkpointLocation", checkpoint_dir))
@@ -54,11 +56,12 @@ def ticket_state_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
 
 
 _LOG_COLUMNS = ["update_time", "update_id", *_IMAGE]
+_LOG_SCHEMA = T.StructType([TICKET_UPDATES[c] for c in ["ticket_id", *_LOG_COLUMNS]])
 
 
 def read_ticket_state(spark: SparkSession, snapshot: DataFrame, log_dir: str,
                       compacted_dir: str | None = None) -> DataFrame:
-    latest = read_upsert_log(spark, log_dir, ["ticket_id"], _LOG_COLUMNS, compacted_dir)
+    latest = read_upsert_log(spark, log_dir, ["ticket_id"], _LOG_COLUMNS, compacted_dir, _LOG_SCHEMA)
     return apply_images(snapshot, latest)
 
 

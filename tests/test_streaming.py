@@ -188,3 +188,29 @@ def test_latest_image_wins_regardless_of_arrival(spark):
     state = {r.ticket_id: r for r in tickets.merge_ticket_updates(snap, updates).collect()}
     assert state[1].cost == 90.0 and state[1].status == "Closed"
     assert state[2].priority == "Urgent" and state[2].close_date is None
+
+
+def test_stream_jobs_follow_feeds_stored_as_folders(spark, small):
+    from rentscope import jobs
+    work = tempfile.mkdtemp(prefix="run-")
+    t = load_tables(spark, small)
+    for name in schemas.ALL_TABLES:
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{work}/{name}.parquet")
+    cols = ["property_id", "receipt_date", "postings", "payments", "reversals", "net_receipts"]
+    got = jobs.daily_receipts_stream(spark, work)
+    assert not diff_rows(rows(got, cols), rows(postings.daily_receipts_batch(t.postings), cols))
+    cols = schemas.MAINTENANCE.fieldNames()
+    got = jobs.ticket_state_merge(spark, work)
+    assert not diff_rows(rows(got, cols), rows(tickets.merge_ticket_updates(t.maintenance, t.ticket_updates), cols))
+
+
+def test_upsert_logs_without_batches_read_as_empty(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{work}/feed")
+    feed = feeds.feed_stream(spark, f"{work}/feed", schemas.POSTINGS)
+    feeds.run_to_completion(postings.daily_receipts_query(feed, f"{work}/log", f"{work}/ck"))
+    assert postings.read_daily_receipts(spark, f"{work}/log").count() == 0
+    feed = feeds.feed_stream(spark, f"{work}/feed", schemas.TICKET_UPDATES)
+    feeds.run_to_completion(tickets.ticket_state_query(feed, f"{work}/tlog", f"{work}/tck"))
+    no_tickets = spark.createDataFrame([], schemas.MAINTENANCE)
+    assert tickets.read_ticket_state(spark, no_tickets, f"{work}/tlog").count() == 0
