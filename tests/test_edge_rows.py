@@ -205,3 +205,20 @@ def test_unapplied_cash(spark):
                    (1, date(2025, 3, 1), "settled"): (1, 5.0),
                    (1, date(2025, 3, 1), "excess"): (1, 5.0),
                    (2, date(2025, 3, 1), "unknown_charge"): (2, 10.0)}
+
+
+def test_unapplied_cash_for_many_postings_on_one_unknown_charge(spark):
+    charges = [{"payment_id": 1, "tenant_id": 100, "property_id": 1, "period_month": "2025-03",
+                "amount_due": 10.0, "amount_paid": 10.0, "status": "Paid"}]
+    postings = [{"posting_id": i, "payment_id": 9, "tenant_id": 100, "property_id": 1, "posting_type": "payment",
+                 "amount": 1.0, "method": None, "event_time": _at(1 + i % 3)} for i in range(300)]
+    postings += postings[:5]
+    postings.append({"posting_id": 1000, "payment_id": 1, "tenant_id": 100, "property_id": 1,
+                     "posting_type": "payment", "amount": 12.5, "method": None, "event_time": _at(2)})
+    t = tables(spark, rent_roll=charges, postings=postings)
+    got = {(r.receipt_date, r.reason): (r.postings, r.unapplied_amount)
+           for r in reconciliation.unapplied_cash(t).collect()}
+    assert got == {(date(2025, 3, 1), "unknown_charge"): (100, 100.0),
+                   (date(2025, 3, 2), "unknown_charge"): (100, 100.0),
+                   (date(2025, 3, 3), "unknown_charge"): (100, 100.0),
+                   (date(2025, 3, 2), "excess"): (1, 2.5)}
