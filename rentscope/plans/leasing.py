@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope import constants as K
@@ -100,11 +100,12 @@ def unit_turnover(tables: Tables) -> DataFrame:
     holds one unit's lease chain.  gap_days = next start - this end
     (negative when the leases overlap).  Per property of the unit:
     turnovers (pairs), mean_gap_days, max_gap_days and overlapping pairs.
+    Leases without a unit belong to no chain and are left out before the
+    window, so they never gather in one window partition.
     """
-    from pyspark.sql import Window
-
     chain = Window.partitionBy("unit_id").orderBy("lease_start", "tenant_id")
-    leases = tables.tenants.select("unit_id", "tenant_id", "lease_start", "lease_end")
+    leases = tables.tenants.filter(F.col("unit_id").isNotNull()).select(
+        "unit_id", "tenant_id", "lease_start", "lease_end")
     pairs = (leases.withColumn("next_start", F.lead("lease_start").over(chain))
              .filter(F.col("next_start").isNotNull())
              .withColumn("gap_days", days_between("next_start", "lease_end")))
