@@ -507,6 +507,11 @@ def unit_turnover(spark: SparkSession, path: str) -> DataFrame:
     return leasing.unit_turnover(_t(spark, path))
 
 
+def lease_rent_change(spark: SparkSession, path: str) -> DataFrame:
+    """Rent change from each lease to the next lease of the same unit, per property and unit type."""
+    return leasing.lease_rent_change(_t(spark, path))
+
+
 def receipts_by_method(spark: SparkSession, path: str) -> DataFrame:
     """Cash received per property, UTC month of payment and payment method (null method its own group)."""
     return reconciliation.receipts_by_method(_t(spark, path))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope import constants as K
-from rentscope.functions.columns import as_of_lit, band, count_where, days_between, expiry_bucket, rnd
+from rentscope.functions.columns import as_of_lit, band, count_where, days_between, expiry_bucket, pct, rnd
 from rentscope.plans.common import active_lease_rows
 from rentscope.sources.tables import Tables
 
@@ -115,3 +115,33 @@ def unit_turnover(tables: Tables) -> DataFrame:
         count_where(F.col("gap_days") < 0).alias("overlapping"))
     return s.select("property_id", F.col("turnovers").cast("long"), rnd(F.col("mean_gap"), 1).alias("mean_gap_days"),
                     F.col("max_gap").cast("int").alias("max_gap_days"), F.col("overlapping").cast("long"))
+
+
+def lease_rent_change(tables: Tables) -> DataFrame:
+    """Rent change from each lease to the next lease of the same unit, per property and unit type.
+
+    A unit's leases are ordered by start (ties by tenant_id, then rent) in one
+    window per unit; exact repeats of a lease sit next to each other there
+    and count once, and ``lead`` pairs each lease with the next.  Pairs where
+    either rent is unknown are left out.  change = next rent - rent,
+    change_pct = change / rent * 100 (no percentage when the rent is 0).
+    Per property and unit type of the unit: pairs, mean_change,
+    mean_change_pct, increases and decreases.
+    """
+    chain = Window.partitionBy("unit_id").orderBy("lease_start", "tenant_id", "monthly_rent")
+    lease = F.struct("tenant_id", "lease_start", "monthly_rent")
+    leases = (tables.tenants.filter(F.col("unit_id").isNotNull())
+              .select("unit_id", "tenant_id", "lease_start", "monthly_rent")
+              .withColumn("repeat", F.lag(lease).over(chain).eqNullSafe(lease))
+              .filter(~F.col("repeat")))
+    pairs = (leases.withColumn("next_rent", F.lead("monthly_rent").over(chain))
+             .filter(F.col("monthly_rent").isNotNull() & F.col("next_rent").isNotNull())
+             .select("unit_id", (F.col("next_rent") - F.col("monthly_rent")).alias("change"),
+                     pct(F.col("next_rent") - F.col("monthly_rent"), "monthly_rent").alias("change_pct")))
+    units = tables.units.select("unit_id", "property_id", "unit_type")
+    s = pairs.join(units, "unit_id").groupBy("property_id", "unit_type").agg(
+        F.count("*").alias("pairs"), F.avg("change").alias("mean_change"), F.avg("change_pct").alias("mean_pct"),
+        count_where(F.col("change") > 0).alias("increases"), count_where(F.col("change") < 0).alias("decreases"))
+    return s.select("property_id", "unit_type", F.col("pairs").cast("long"),
+                    rnd(F.col("mean_change"), 2).alias("mean_change"), rnd(F.col("mean_pct"), 2).alias("mean_change_pct"),
+                    F.col("increases").cast("long"), F.col("decreases").cast("long"))

@@ -222,3 +222,20 @@ def test_unapplied_cash_for_many_postings_on_one_unknown_charge(spark):
                    (date(2025, 3, 2), "unknown_charge"): (100, 100.0),
                    (date(2025, 3, 3), "unknown_charge"): (100, 100.0),
                    (date(2025, 3, 2), "excess"): (1, 2.5)}
+
+
+def test_lease_rent_change(spark):
+    units = [{"unit_id": 10, "property_id": 1, "unit_number": "001", "unit_type": "Studio", "market_rent": 1200.0},
+             {"unit_id": 11, "property_id": 1, "unit_number": "002", "unit_type": "1BR/1BA", "market_rent": 1500.0}]
+
+    def lease(tid, unit, start_year, rent):
+        return {"tenant_id": tid, "unit_id": unit, "full_name": "A. Person", "lease_start": date(start_year, 1, 1),
+                "lease_end": date(start_year, 12, 31), "monthly_rent": rent, "status": "Moved Out"}
+
+    leases = [lease(100, 10, 2020, 1000.0), lease(101, 10, 2021, 1100.0), lease(101, 10, 2021, 1100.0),
+              lease(102, 10, 2022, 990.0), lease(103, 10, 2023, None), lease(104, 10, 2024, 1200.0),
+              lease(110, 11, 2021, 0.0), lease(111, 11, 2022, 500.0),
+              lease(120, None, 2020, 700.0), lease(121, None, 2021, 900.0)]
+    t = tables(spark, properties=PROPS, units=units, tenants=leases)
+    got = {(r.property_id, r.unit_type): tuple(r)[2:] for r in leasing.lease_rent_change(t).collect()}
+    assert got == {(1, "Studio"): (2, -5.0, 0.0, 1, 1), (1, "1BR/1BA"): (1, 500.0, None, 1, 0)}
