@@ -12,7 +12,7 @@ from rentscope.sources import schemas
 from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables, load_tables, read_table, table_path
 
 CORRUPT = "_corrupt_record"
-
+REJECTED = "_rejected"
 
 
 def _read_raw(spark: SparkSession, base: str, name: str, fmt: str, suffix: str) -> DataFrame:
@@ -49,23 +49,41 @@ def _read_raw(spark: SparkSession, base: str, name: str, fmt: str, suffix: str)
 PARTITIONED_BY_MONTH = {"rent_roll"}
 
 
+def _parse_once(spark: SparkSession, marked: DataFrame, name: str, intake: str) -> DataFrame:
+    """Write parsed, marked rows once as typed Parquet split by ``_rejected``, and read them back.
+
+    Parsing text is the costly step of a CSV source; the quarantine, the
+    published table and the input count then read the intake table, and the
+    split lets each read only its own half.
+    """
+    marked.write.mode("overwrite").partitionBy(REJECTED).parquet(intake)
+    schema = T.StructType(schemas.ALL_TABLES[name].fields + [T.StructField(CORRUPT, T.StringType(), True),
+                                                             T.StructField(REJECTED, T.BooleanType(), True)])
+    return spark.read.schema(schema).parquet(intake)
+
+
 def publish_base_tables(spark: SparkSession, source: str, out_dir: str, *, fmt: str = "parquet",
                         suffix: str = ".parquet") -> DataFrame:
     """Validate the six base tables and publish them as typed Parquet tables under ``out_dir``.
 
-    Rows with a null key or (for CSV) values that do not fit the schema go to
+    Rows with a null key or values that do not fit the schema go to
     ``out_dir/_quarantine/<table>``; identical repeated rows are published once.
-    Every output is written with overwrite, so a rerun after a stop gives the
-    same tables.  Returns one row per table with rows_in, rows_published,
-    rows_rejected and key_repeats, counted from the written tables.
+    A CSV source is parsed once, into ``out_dir/_intake/<table>``, and both
+    outputs are taken from there.  Every output is written with overwrite, so
+    a rerun after a stop gives the same tables.  Returns one row per table
+    with rows_in, rows_published, rows_rejected and key_repeats, counted from
+    the written tables.
     """
     counts = []
     for name in schemas.BASE_TABLES:
         key = schemas.key_column(name)
         raw = _read_raw(spark, source, name, fmt, suffix)
-        bad = F.col(key).isNull() | F.col(CORRUPT).isNotNull()
-        raw.filter(bad).write.mode("overwrite").parquet(f"{out_dir}/_quarantine/{name}")
-        published = raw.filter(~bad).drop(CORRUPT).distinct()
+        raw = raw.withColumn(REJECTED, F.col(key).isNull() | F.col(CORRUPT).isNotNull())
+        if fmt == "csv":
+            raw = _parse_once(spark, raw, name, f"{out_dir}/_intake/{name}")
+        bad = F.col(REJECTED)
+        raw.filter(bad).drop(REJECTED).write.mode("overwrite").parquet(f"{out_dir}/_quarantine/{name}")
+        published = raw.filter(~bad).drop(CORRUPT, REJECTED).distinct()
         writer = published.write.mode("overwrite")
         if name in PARTITIONED_BY_MONTH:
             writer = writer.partitionBy("period_month")

@@ -145,3 +145,32 @@ def test_reports_as_header_csv(spark, small):
     header = next(open(os.path.join(root, f)).readline() for root, _, files in os.walk(f"{out}/a1_delinquency")
                   for f in files if f.endswith(".csv"))
     assert header.startswith("payment_id,property,city,tenant")
+
+
+def test_publish_from_csv_parses_once_and_splits_rows(spark, odd):
+    src = tempfile.mkdtemp(prefix="run-")
+    out = tempfile.mkdtemp(prefix="run-")
+    t = load_tables(spark, odd)
+    publish.export_csv(t, src)
+    # A made-up unit row whose sqft is not a number, landing as one more file of the export.
+    with open(os.path.join(src, "rental_units", "late-rows.csv"), "w") as f:
+        f.write("unit_id,property_id,unit_number,unit_type,sqft,market_rent,floor,status\n")
+        f.write("999999,1,001,Studio,n/a,1000.0,1,Vacant\n")
+    counts = {r.table_name: r for r in publish.publish_base_tables(spark, src, out, fmt="csv", suffix="").collect()}
+    for name, field in [("rental_properties", "properties"), ("tenants", "tenants"), ("rent_roll", "rent_roll"),
+                        ("maintenance", "maintenance"), ("occupancy_monthly", "occupancy"),
+                        ("rental_units", "units")]:
+        frame = getattr(t, field)
+        key = frame.columns[0]
+        extra = 1 if name == "rental_units" else 0
+        valid = frame.filter(F.col(key).isNotNull())
+        r = counts[name]
+        assert r.rows_in == frame.count() + extra, name
+        assert r.rows_rejected == frame.count() - valid.count() + extra, name
+        assert r.rows_published == valid.distinct().count(), name
+        written = spark.read.parquet(f"{out}/{name}").select(*frame.columns)
+        assert not diff_rows([tuple(x) for x in written.collect()], [tuple(x) for x in valid.distinct().collect()])
+    rejected = spark.read.parquet(f"{out}/_quarantine/rental_units").filter(F.col("_corrupt_record").isNotNull())
+    assert [x.unit_id for x in rejected.collect()] == [999999]
+    again = {r.table_name: r for r in publish.publish_base_tables(spark, src, out, fmt="csv", suffix="").collect()}
+    assert again == counts
