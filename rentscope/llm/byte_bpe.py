@@ -37,7 +37,7 @@ FRESH, WORD, DIGITS, SYMBOLS, AFTER_SPACE, AFTER_BLANK, QUOTED, QUOTED_RV, QUOTE
 STATES = 9
 
 BLOCK = 256
-CACHED_SLICES = 400_000
+CACHED_SLICES = 250_000
 CACHED_LENGTH = 64
 
 
@@ -250,8 +250,9 @@ class ByteBpe:
                 sizes.extend(counted)
             counts = np.bincount(owners, sizes, len(texts)).astype(np.int64)
             flat = np.concatenate(ids)
-            ends = np.cumsum(codec.lengths[flat], dtype=np.int64)
-            ends -= np.repeat(np.concatenate([[0], ends])[np.cumsum(counts) - counts], counts)
+            # In 32 bits, sums over all texts may wrap; within a text their differences still hold.
+            ends = np.cumsum(codec.lengths[flat], dtype=np.int32)
+            ends -= np.repeat(np.concatenate([[0], ends]).astype(np.int32)[np.cumsum(counts) - counts], counts)
             return pa.StructArray.from_arrays([_lists(flat, counts), _lists(ends, counts)], ["ids", "ends"])
 
         return encode(text)
