@@ -19,7 +19,8 @@ import os
 import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from rentscope.llm.corpus import groups_by_size, read_table, text_pieces
 from rentscope.session import run_dir
@@ -44,7 +45,8 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")
 HEADER = struct.Struct("<II")
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+PUNCTUATION = ",.;:!?*&%$#|"
 
 
 def _place(uri: str) -> tuple[fs.FileSystem, str]:
@@ -119,30 +121,62 @@ class WordTokenizer:
     MARK = "\x01"  # encoded as one token, which parts the words of a batch
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.lowered = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.mark, = self._encode(self.MARK)
+        self.lowered.normalizer = normalizers.Sequence([])  # for words of ASCII letters, which need none
+        self.mark, = self._encode(self.MARK).tolist()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.ids, self.ends = {}, [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if self.MARK not in w]
-        found = np.array(self._encode("".join(f"{w} {self.MARK} " for w in plain)), np.int32)
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _encode(self, text: str, lowered: bool = False) -> np.ndarray:
+        return np.array((self.lowered if lowered else self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _keep(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+
+    def _look_up(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words in a row, and how many each has."""
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64)
+        counts = self.ends[numbers + 1] - self.ends[numbers]
+        upto = np.cumsum(counts)
+        return self.ids[np.repeat(self.ends[numbers] - upto + counts, counts) + np.arange(counts.sum())], counts
+
+    def _learn(self, words: set[str]) -> None:
+        """Words that end in punctuation are put together from their two parts, of which far fewer differ."""
+        parts = {}
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if stem == word or stem[-1:].lower()[-1:].isalnum():
+                halves = (stem.lower() if stem.isascii() else stem), word[len(stem):]
+                if halves[0] != word:
+                    parts[word] = halves
+        plain = words.difference(parts).union(*parts.values()).difference(self.known)
+        for ascii_only in (True, False):
+            letters = sorted(w for w in plain if w.isalpha() and w.isascii() == ascii_only)
+            found = self._encode(" ".join(letters), ascii_only)
+            ends = np.flatnonzero(self.ends_word[found]) + 1
+            if len(ends) == len(letters):  # not so if normalizing splits a letter
+                self._keep(letters, found, np.diff(ends, prepend=0))
+                plain = plain.difference(letters)
+        marked = [w for w in plain if self.MARK in w]
+        plain = sorted(plain.difference(marked))
+        found = self._encode("".join(f"{w} {self.MARK} " for w in plain))
         marks = np.flatnonzero(found == self.mark)
-        counts = np.diff(marks, prepend=-1) - 1
-        ids = [np.delete(found, marks)]
-        for word in (w for w in words if self.MARK in w):
-            plain.append(word)
-            ids.append(np.array(self._encode(word), np.int32))
-            counts = np.append(counts, len(ids[-1]))
-        self.known.update(zip(plain, range(len(self.known), len(self.known) + len(plain))))
-        self.ids = [np.concatenate([*self.ids, *ids])]
-        self.ends = [np.concatenate([*self.ends, self.ends[-1][-1] + np.cumsum(counts)])]
+        self._keep(plain, np.delete(found, marks), np.diff(marks, prepend=-1) - 1)
+        for word in marked:
+            ids = self._encode(word)
+            self._keep([word], ids, np.array([len(ids)]))
+        if parts:
+            ids, counts = self._look_up(chain.from_iterable(parts.values()))
+            self._keep(list(parts), ids, counts.reshape(-1, 2).sum(1))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -152,14 +186,10 @@ class WordTokenizer:
         words = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
         new = set().union(*words).difference(self.known)
         if new:
-            self._learn(sorted(new))
-        numbers = np.fromiter((n for part in words for n in map(self.known.__getitem__, part)), np.int64,
-                              sum(map(len, words)))
-        ids, ends = self.ids[0], self.ends[0]
-        counts = ends[numbers + 1] - ends[numbers]
+            self._learn(new)
+        ids, counts = self._look_up(chain.from_iterable(words))
         upto = np.concatenate([[0], np.cumsum(counts)])
-        flat = ids[np.repeat(ends[numbers] - upto[:-1], counts) + np.arange(upto[-1])]
-        return flat, np.diff(upto[np.cumsum([len(part) for part in words])], prepend=0)
+        return ids, np.diff(upto[np.cumsum([len(part) for part in words])], prepend=0)
 
 
 @functools.lru_cache(maxsize=1)
