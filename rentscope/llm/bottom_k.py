@@ -48,7 +48,7 @@ def sketch(text: Column, width: int = SHINGLE_WORDS, size: int = SKETCH_SIZE) ->
 
 def merged(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
     """The sketch of both texts together."""
-    return F.slice(F.array_sort(F.array_union(a, b)), 1, size)
+    return F.slice(F.sort_array(F.array_union(a, b)), 1, size)
 
 
 def merge_sketches(rows: DataFrame, keys: list[str], column: str = "sketch", size: int = SKETCH_SIZE) -> DataFrame:
@@ -56,7 +56,7 @@ def merge_sketches(rows: DataFrame, keys: list[str], column: str = "sketch", siz
     order = Window.partitionBy(*keys).orderBy("hash")
     return (rows.select(*keys, F.explode(column).alias("hash"))
             .withColumn("rank", F.dense_rank().over(order)).filter(F.col("rank") <= size)
-            .groupBy(*keys).agg(F.array_sort(F.collect_set("hash")).alias(column)))
+            .groupBy(*keys).agg(F.sort_array(F.collect_set("hash")).alias(column)))
 
 
 def distinct_shingles(a: Column, size: int = SKETCH_SIZE) -> Column:
