@@ -421,17 +421,20 @@ def full_refresh(spark: SparkSession, path: str) -> DataFrame:
     return phases.full_refresh(spark, publish.load_published(spark, f"{out}/published"), out)
 
 
-def monthly_charge_append(spark: SparkSession, path: str) -> DataFrame:
-    """Load every month into a fresh charge table, then re-append the latest month (a replace)."""
+def monthly_charge_append(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
+    """Load every month into a fresh charge table, then append a month again (a replace): the latest, if none is given."""
     tables = _t(spark, path)
     target = run_dir(spark, "charges")
     phases.append_month(tables, target, None)
-    latest = tables.rent_roll.agg({"period_month": "max"}).first()[0]
-    phases.append_month(tables, target, latest)
+    phases.append_month(tables, target, month or tables.rent_roll.agg({"period_month": "max"}).first()[0])
     return phases.charge_table_summary(spark, target)
 
 
 # Streams over the feeds.
+# A backlog is taken in batches of so many files.
+FILES_PER_BATCH = 64
+
+
 def _stream_dirs(spark: SparkSession, name: str) -> str:
     return run_dir(spark, name)
 
@@ -439,7 +442,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> str:
 def postings_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
     """Stream the posting feed into a deduplicated postings table (quarantine for malformed rows)."""
     out = _stream_dirs(spark, "postings")
-    feed = feeds.table_feed_stream(spark, path, "payment_postings", schemas.POSTINGS)
+    feed = feeds.table_feed_stream(spark, path, "payment_postings", schemas.POSTINGS, FILES_PER_BATCH)
     for query in postings.ingest_postings(feed, f"{out}/postings", f"{out}/quarantine", f"{out}/checkpoints"):
         feeds.run_to_completion(query)
     return postings.read_postings(spark, f"{out}/postings")

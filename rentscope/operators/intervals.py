@@ -12,6 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.constants import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
+
+
+def month_range(df: DataFrame, month: str | Column, first: str | None, last: str | None) -> tuple[str, str]:
+    """The given first and last month, or else those that occur in ``df``, or the default ones if none do."""
+    if first is None or last is None:
+        found = df.agg(F.min(month), F.max(month)).first()
+        first, last = first or found[0] or DEFAULT_FIRST_MONTH, last or found[1] or DEFAULT_LAST_MONTH
+    return first, last
+
 
 def month_start_of(text_month: str) -> Column:
     return F.to_date(F.lit(f"{text_month}-01"))

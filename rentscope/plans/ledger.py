@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope import constants as K
 from rentscope.functions.columns import rnd
+from rentscope.operators.intervals import month_range
 from rentscope.plans.occupancy import charge_schedule
 from rentscope.sources.tables import Tables
 
@@ -27,14 +27,15 @@ def tenant_ledger(tables: Tables) -> DataFrame:
         rnd(balance, 2).alias("balance"), rnd(F.sum(balance).over(running), 2).alias("running_balance"))
 
 
-def billing_gaps(tables: Tables, first_month: str = K.DEFAULT_FIRST_MONTH,
-                 last_month: str = K.DEFAULT_LAST_MONTH) -> DataFrame:
+def billing_gaps(tables: Tables, first_month: str | None = None, last_month: str | None = None) -> DataFrame:
     """Lease-months the lease intervals expect but no charge bills ('missing'), and billed
     lease-months outside every expected window ('unscheduled').
 
     Both sides are reduced to one row per (tenant_id, period_month) before a
-    full outer equi-join on that pair.
+    full outer equi-join on that pair.  Without given months, all billed months
+    from the first to the last are looked at.
     """
+    first_month, last_month = month_range(tables.rent_roll, "period_month", first_month, last_month)
     expected = charge_schedule(tables, first_month, last_month).select(
         "tenant_id", "period_month", F.col("amount_due").alias("expected_due"))
     in_range = F.col("period_month").between(first_month, last_month)

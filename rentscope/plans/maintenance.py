@@ -84,16 +84,18 @@ def open_ticket_sla(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
                     "sla_days", "sla_breach")
 
 
-def ticket_backlog_monthly(tables: Tables, first_month: str = K.DEFAULT_FIRST_MONTH,
-                           last_month: str = K.DEFAULT_LAST_MONTH) -> DataFrame:
+def ticket_backlog_monthly(tables: Tables, first_month: str | None = None, last_month: str | None = None) -> DataFrame:
     """Open tickets per property at each month end: opened on or before it and not closed by then.
 
     Each ticket is expanded to the month ends it stays open across (bounded
     by the month range) and counted per property and month; tickets closing
-    before they open cover no month end.
+    before they open cover no month end.  Without given months, those from the
+    first opened ticket to the last one opened or closed are covered.
     """
-    from rentscope.operators.intervals import explode_month_starts
+    from rentscope.operators.intervals import explode_month_starts, month_range
 
+    active = tables.maintenance.select(F.explode(F.array("open_date", "close_date")).alias("day"))
+    first_month, last_month = month_range(active, F.date_format("day", "yyyy-MM"), first_month, last_month)
     tickets = tables.maintenance.select("ticket_id", "property_id", "open_date", "close_date")
     last_open_day = F.coalesce(F.date_sub(F.trunc("close_date", "month"), 1),
                                F.last_day(F.to_date(F.lit(f"{last_month}-01"))))

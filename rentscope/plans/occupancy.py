@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentscope import constants as K
 from rentscope.functions.columns import as_of_lit, month_text, pct, rnd
-from rentscope.operators.intervals import explode_month_starts, month_calendar
+from rentscope.operators.intervals import explode_month_starts, month_calendar, month_range
 from rentscope.sources.tables import Tables
 
 
@@ -86,16 +86,17 @@ def occupancy_reported_vs_leases(tables: Tables, first_month: str = K.DEFAULT_FI
 
 
 
-def vacancy_loss_monthly(tables: Tables, first_month: str = K.DEFAULT_FIRST_MONTH,
-                         last_month: str = K.DEFAULT_LAST_MONTH) -> DataFrame:
+def vacancy_loss_monthly(tables: Tables, first_month: str | None = None, last_month: str | None = None) -> DataFrame:
     """Per property with units and per month: units without a lease covering the month's first day,
     and the market rent they forgo.
 
     Covered units are the distinct (unit, month) pairs of the expanded leases
     (overlapping leases count a unit once); the loss is the property's total
     market rent minus that of its covered units, so no unit x month grid is
-    built.
+    built.  Without given months, the months from the first to the last billed
+    one are covered.
     """
+    first_month, last_month = month_range(tables.rent_roll, "period_month", first_month, last_month)
     units = tables.units.select("unit_id", "property_id", "market_rent")
     per_property = units.groupBy("property_id").agg(
         F.count("*").alias("total_units"), F.coalesce(F.sum("market_rent"), F.lit(0.0)).alias("market_total"))

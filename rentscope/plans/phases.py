@@ -1,15 +1,15 @@
 """Batch phases that build and write whole groups of tables for one as-of date.
 
-Outputs are Parquet tables partitioned by ``as_of`` (charge-grain tables
-further by ``period_month``) and written with dynamic partition overwrite: a
-run replaces only its own as-of partition, and the old partition is swapped
-out only when the new one is committed, so a failed run leaves the previous
-tables readable.
+Each run writes its tables to folders of its own, ``<table>/as_of=<date>/run=<time>``
+(charge-grain tables further by ``period_month``), and then records itself in
+``<table>/_runs``.  Readers take the newest recorded run, so a rerun replaces all
+rows of the one before, also with none, and a failed run leaves the earlier
+table readable.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,32 +24,37 @@ from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables
 Builder = Callable[[Tables, date], DataFrame]
 
 
-def write_table(df: DataFrame, path: str, as_of: date | None = None, by_month: bool = False,
-                fmt: str = "parquet") -> None:
-    """Replace this run's partitions of the table at ``path`` (Parquet, or header CSV with ``fmt='csv'``)."""
-    partitions = []
-    if as_of is not None:
-        df = df.withColumn("as_of", F.lit(as_of.isoformat()))
-        partitions.append("as_of")
-    if by_month:
-        partitions.append("period_month")
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+def write_table(df: DataFrame, path: str, as_of: date, by_month: bool = False, fmt: str = "parquet") -> None:
+    """Write this run's version of the table at ``path`` (Parquet, or header CSV with ``fmt='csv'``)."""
+    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    writer = df.write.partitionBy(*["period_month"] * by_month)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
-    writer.format(fmt).save(path)
+    writer.format(fmt).save(_run_folder(path, as_of, run))
+    done = df.sparkSession.createDataFrame([(as_of.isoformat(), run)], RUNS_SCHEMA)
+    done.coalesce(1).write.mode("append").parquet(f"{path}/_runs")
 
 
-def read_written(spark: SparkSession, path: str, as_of: date | None = None, fmt: str = "parquet",
-                 schema=None) -> DataFrame:
-    """A written table (this as-of date's partition when ``as_of`` is given).  CSV tables need
-    ``schema``: the columns without the partition columns, which are read from the folders."""
-    reader = spark.read
+RUNS_SCHEMA = "as_of string, run string"
+
+
+def _run_folder(path: str, as_of: date, run: str) -> str:
+    return f"{path}/as_of={as_of.isoformat()}/run={run}"
+
+
+def read_written(spark: SparkSession, path: str, as_of: date, fmt: str = "parquet", schema=None) -> DataFrame:
+    """The newest version of a written table for an as-of date.
+
+    CSV tables need ``schema``, and so do tables split by month, which have no files when they have no rows.
+    """
+    run = (spark.read.schema(RUNS_SCHEMA).parquet(f"{path}/_runs").filter(F.col("as_of") == as_of.isoformat())
+           .agg(F.max("run")).first()[0])
+    if run is None:
+        raise ValueError(f"{path} has no finished run for {as_of}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.schema(schema).options(**CSV_READ_OPTIONS)
-    df = reader.format(fmt).load(path)
-    if as_of is not None:
-        df = df.filter(F.col("as_of") == as_of.isoformat()).drop("as_of")
-    return df
+        reader = reader.options(**CSV_READ_OPTIONS)
+    return reader.format(fmt).load(_run_folder(path, as_of, run))
 
 
 def with_shared_charges(tables: Tables) -> Tables:
@@ -171,14 +176,14 @@ def workbook_reports(spark: SparkSession, tables: Tables, out_dir: str, as_of: d
     """Write the report sheets with their colour-band columns; returns one row per sheet."""
     tables = with_shared_charges(tables)
     _write_all(spark, tables, out_dir, as_of, WORKBOOK_SHEETS)
-    return written_summary(spark, out_dir, as_of, WORKBOOK_SHEETS)
+    return written_summary(tables, out_dir, as_of, WORKBOOK_SHEETS)
 
 
 def chart_datasets(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
     """Write the ten chart datasets; returns one row per dataset."""
     tables = with_shared_charges(tables)
     _write_all(spark, tables, out_dir, as_of, CHART_DATASETS)
-    return written_summary(spark, out_dir, as_of, CHART_DATASETS)
+    return written_summary(tables, out_dir, as_of, CHART_DATASETS)
 
 
 def kpi_document(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
@@ -188,19 +193,23 @@ def kpi_document(spark: SparkSession, tables: Tables, out_dir: str, as_of: date
     return document.portfolio_stats(tables, as_of)
 
 
-def written_summary(spark: SparkSession, out_dir: str, as_of: date,
+def written_summary(tables: Tables, out_dir: str, as_of: date,
                     builders: Mapping[str, tuple[Builder, bool]]) -> DataFrame:
     """table_name and rows of each written table (this as-of date's partition)."""
     from functools import reduce
 
     parts = []
-    for name in builders:
-        written = read_written(spark, f"{out_dir}/{name}", as_of)
+    for name, (build, _) in builders.items():
+        written = read_written(tables.rent_roll.sparkSession, f"{out_dir}/{name}", as_of, schema=build(tables, as_of).schema)
         parts.append(written.agg(F.count("*").cast("long").alias("rows"))
                      .select(F.lit(name).alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
+# At most so many files hold a month of the charge table.
+FILES_PER_MONTH = 16
+
+
 def append_month(tables: Tables, target_dir: str, month: str | None) -> None:
     """Replace one period_month partition of the charge table (all months when ``month`` is None).
 
@@ -208,10 +217,9 @@ def append_month(tables: Tables, target_dir: str, month: str | None) -> None:
     written rows, so other months stay as they are and a rerun writes the
     same partition again.
     """
-    rows = tables.charges()
-    if month is not None:
-        rows = rows.filter(F.col("period_month") == month)
-    write_table(rows, target_dir, by_month=True)
+    rows = tables.charges(None if month is None else F.col("period_month") == month)
+    (rows.repartition("period_month", F.col("payment_id") % FILES_PER_MONTH).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("period_month").parquet(target_dir))
 
 
 def charge_table_summary(spark: SparkSession, target_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH months AS (SELECT CAST(m AS DATE) AS ms FROM generate_series(DATE '2022-01-01', DATE '2025-06-01', INTERVAL 1 MONTH) g(m)),
+WITH months AS (SELECT CAST(m AS DATE) AS ms FROM generate_series((SELECT date_trunc('month', MIN(LEAST(open_date, close_date))) FROM maintenance), (SELECT date_trunc('month', MAX(GREATEST(open_date, close_date))) FROM maintenance), INTERVAL 1 MONTH) g(m)),
 ends AS (SELECT ms, CAST(last_day(ms) AS DATE) AS me FROM months),
 o AS (
   SELECT m.property_id, e.ms, CAST(e.me - m.open_date AS INTEGER) AS age

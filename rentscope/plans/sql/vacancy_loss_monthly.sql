@@ -1,6 +1,6 @@
 WITH expanded AS (
   SELECT u.unit_id, u.property_id, u.market_rent,
-         CAST(unnest(generate_series(DATE '2022-01-01', DATE '2025-06-01', INTERVAL 1 MONTH)) AS DATE) AS ms
+         CAST(unnest(generate_series((SELECT CAST(MIN(period_month) || '-01' AS DATE) FROM rent_roll), (SELECT CAST(MAX(period_month) || '-01' AS DATE) FROM rent_roll), INTERVAL 1 MONTH)) AS DATE) AS ms
   FROM rental_units u),
 units_months AS (
   SELECT e.*, EXISTS (SELECT 1 FROM tenants t WHERE t.unit_id = e.unit_id AND t.lease_start <= e.ms AND e.ms <= t.lease_end) AS covered

@@ -52,13 +52,25 @@ def cluster_settings(shuffle_bytes: int) -> dict[str, str]:
     return {**CLUSTER_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions_for(shuffle_bytes))}
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
+def settings_for(master: str, shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Settings of a local session (8 shuffle partitions unless given) or of one on a cluster."""
+    conf = dict(SESSION_DEFAULTS)
+    conf.update({"spark.sql.shuffle.partitions": "8"} if is_local(master) else CLUSTER_SETTINGS)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return conf
+
+
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master.startswith("local") and not master.startswith("local-cluster")
+
+
+def build_session(master: str = "local[8]", shuffle_partitions: int | None = None,
                   app_name: str = "rentscope", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
+    conf = {**settings_for(master, shuffle_partitions), **(extra or {})}
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -79,6 +91,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
+    if not is_local(spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="rentscope-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir()

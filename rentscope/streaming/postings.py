@@ -7,17 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentscope.functions.columns import utc_date
 from rentscope.sources.schemas import POSTINGS
 from rentscope.streaming.feeds import compact_upsert_log, create_upsert_log, read_upsert_log, upsert_log_writer
 
 POSTING_TYPES = ("payment", "reversal")
-# Copies of a posting are identical, ingest time included, and the feed
-# arrives in ingest order, so repeats are recognised within this delay of
-# ingest time and the deduplication state stays bounded.
-RESEND_DELAY = "1 hour"
 # Postings may land this long after their event time and still count in their day.
 LATE_DELAY = "30 days"
 
@@ -32,26 +28,43 @@ def ingest_postings(feed: DataFrame, target_dir: str, quarantine_dir: str, check
                     available_now: bool = True) -> list[StreamingQuery]:
     """Start the ingestion: well-formed, deduplicated postings to ``target_dir``; others to quarantine.
 
-    Both outputs are file sinks, which commit each micro-batch exactly once
-    through their metadata log; with the checkpoint, a stopped and restarted
-    run neither loses nor doubles postings.
+    Copies of a posting are identical, ingest time included.  So each batch is
+    compared with the stored postings of its own ingest days only, and no
+    posting is too late, in whatever order files land.  A batch replayed after
+    a failure writes its own folder again, without looking at what it had
+    written: nothing is lost or doubled.
     """
-    ok = well_formed(feed)
-    good = (feed.filter(ok).withWatermark("ingest_time", RESEND_DELAY)
-            .dropDuplicatesWithinWatermark(["posting_id"]))
-    bad = feed.filter(~F.coalesce(ok, F.lit(False)))
+    ok = F.coalesce(well_formed(feed), F.lit(False))
+    spark = feed.sparkSession
+    spark.createDataFrame([], STORED_POSTINGS).write.mode("append").partitionBy("batch_id", "ingest_date").parquet(target_dir)
 
-    def start(frame: DataFrame, path: str, name: str) -> StreamingQuery:
-        writer = (frame.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start(path)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["posting_id"]).withColumn("ingest_date", utc_date("ingest_time"))
+        days = [row[0] for row in rows.select("ingest_date").distinct().collect()]  # one value a day
+        stored = (_stored_postings(batch.sparkSession, target_dir)
+                  .filter((F.col("batch_id") != batch_id) & F.col("ingest_date").isin(days)))
+        (rows.join(stored.select("posting_id"), "posting_id", "left_anti").repartition("ingest_date", F.col("posting_id") % 8)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ingest_date")
+         .parquet(f"{target_dir.rstrip('/')}/batch_id={batch_id}"))
 
-    return [start(good, target_dir, "postings"), start(bad, quarantine_dir, "quarantine")]
+    def start(writer: DataStreamWriter, name: str) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    return [start(feed.filter(ok).writeStream.foreachBatch(store), "postings"),
+            start(feed.filter(~ok).writeStream.format("parquet").option("path", quarantine_dir), "quarantine")]
+
+
+STORED_POSTINGS = T.StructType([*POSTINGS.fields, T.StructField("batch_id", T.LongType()),
+                                T.StructField("ingest_date", T.DateType())])
+
+
+def _stored_postings(spark: SparkSession, target_dir: str) -> DataFrame:
+    return spark.read.schema(STORED_POSTINGS).parquet(target_dir)
 
 
 def read_postings(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.schema(POSTINGS).parquet(target_dir)
+    return _stored_postings(spark, target_dir).select(*POSTINGS.fieldNames())
 
 
 RECEIPT_KEYS = ["property_id", "receipt_date"]

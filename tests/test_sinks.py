@@ -174,3 +174,35 @@ def test_publish_from_csv_parses_once_and_splits_rows(spark, odd):
     assert [x.unit_id for x in rejected.collect()] == [999999]
     again = {r.table_name: r for r in publish.publish_base_tables(spark, src, out, fmt="csv", suffix="").collect()}
     assert again == counts
+
+
+def test_reruns_replace_all_rows_also_with_none(spark, small):
+    """The same date again, after all charges were paid and all tickets closed."""
+    from pyspark.sql import functions as F
+    out, day, tables = tempfile.mkdtemp(prefix="run-"), date(2025, 7, 1), load_tables(spark, small)
+    phases.adhoc_reports(spark, tables, out, day)
+    assert phases.read_written(spark, f"{out}/a1_delinquency", day).count() > 0
+    paid = tables.rent_roll.withColumns({"status": F.lit("Paid"), "amount_paid": F.col("amount_due")})
+    settled = tables.with_frames(rent_roll=paid, maintenance=tables.maintenance.limit(0))
+    phases.adhoc_reports(spark, settled, out, day)
+    assert phases.read_written(spark, f"{out}/a1_delinquency", day, schema="tenant_id long").count() == 0
+    assert phases.read_written(spark, f"{out}/a4_sla_breaches", day, schema="property_id long").count() == 0
+    assert phases.workbook_reports(spark, settled, out, day).filter("rows = 0").count() > 0
+
+
+def test_settings_by_kind_of_master():
+    from rentscope.session import CLUSTER_SETTINGS, settings_for
+    assert settings_for("local[4]")["spark.sql.shuffle.partitions"] == "8"
+    assert CLUSTER_SETTINGS.items() <= settings_for("yarn").items()
+    assert settings_for("yarn", 500)["spark.sql.shuffle.partitions"] == "500"
+
+
+def test_months_come_from_the_data(spark, small):
+    """A charge for no lease in a month after all others is reported."""
+    from pyspark.sql import functions as F
+    from rentscope.plans import ledger
+    tables = load_tables(spark, small)
+    late = tables.rent_roll.limit(1).withColumns({"period_month": F.lit("2025-09"), "tenant_id": F.lit(-1).cast("long"),
+                                                  "payment_id": F.lit(-1).cast("long")})
+    gaps = ledger.billing_gaps(tables.with_frames(rent_roll=tables.rent_roll.union(late)))
+    assert gaps.filter("period_month = '2025-09' AND gap_type = 'unscheduled'").count() == 1

@@ -214,3 +214,17 @@ def test_upsert_logs_without_batches_read_as_empty(spark):
     feeds.run_to_completion(tickets.ticket_state_query(feed, f"{work}/tlog", f"{work}/tck"))
     no_tickets = spark.createDataFrame([], schemas.MAINTENANCE)
     assert tickets.read_ticket_state(spark, no_tickets, f"{work}/tlog").count() == 0
+
+
+def test_postings_out_of_ingest_order_are_all_kept(spark):
+    """Made-up postings: a file lands hours after later ones, with a copy of a stored posting, across a restart."""
+    from datetime import datetime
+    work = tempfile.mkdtemp(prefix="run-")
+    row = lambda i, hour: (i, 10 + i, 100, 5, "payment", 25.0, None, datetime(2025, 1, 1), datetime(2025, 1, 2, hour))
+    os.makedirs(f"{work}/feed")
+    for landed in ([row(1, 12), row(2, 13)], [row(3, 7), row(4, 8), row(1, 12)], [row(5, 20), row(3, 7)]):
+        spark.createDataFrame(landed, schemas.POSTINGS).coalesce(1).write.mode("append").parquet(f"{work}/feed")
+        feed = feeds.feed_stream(spark, f"{work}/feed", schemas.POSTINGS, max_files_per_trigger=1)
+        for q in postings.ingest_postings(feed, f"{work}/postings", f"{work}/quarantine", f"{work}/ck"):
+            feeds.run_to_completion(q)
+    assert sorted(r.posting_id for r in postings.read_postings(spark, f"{work}/postings").collect()) == [1, 2, 3, 4, 5]
