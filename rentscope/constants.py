@@ -51,6 +51,9 @@ SCORE_OCCUPANCY_WEIGHT, SCORE_COLLECTION_WEIGHT, SCORE_VACANCY_WEIGHT = 0.40, 0.
 # Flags: concession above 5 % loss-to-lease, attention above 8 years, late above 5 days.
 CONCESSION_PCT, ATTENTION_AGE_YEARS, LATE_DAYS = 5, 8, 5
 
+# Rent is due without being late up to this day of its month.
+GRACE_DAY = 5
+
 # Targets.
 OCCUPANCY_TARGET = 93.0
 COLLECTION_TARGET = 96.0

@@ -1,431 +1,188 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the tables.
 
-Read-only queries load the tables lazily and return the result DataFrame.
-Jobs that write tables or run streams write under a fresh folder inside the
-session's shared checkpoint folder, run to completion, and return a
-DataFrame over what they wrote.
+Read-only jobs load the tables lazily and return the result DataFrame.  Jobs
+that write tables or run streams run to completion and return a DataFrame over
+what they wrote; they write to ``out_dir`` where one is given, and otherwise under
+a fresh folder inside the session's shared checkpoint folder.  Further parameters,
+such as ``as_of``, go to the plan behind the job.
 """
 
 from __future__ import annotations
 
+import functools
+from datetime import date
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope import constants as K
-from rentscope.plans import (charts, collections, document, features, leasing, ledger, loss_to_lease, maintenance,
-                             occupancy, phases, portfolio, quality, reconciliation, sketches)
+from rentscope.plans import (bi_model, charts, collections, delivery, document, features, leasing, ledger, loss_to_lease,
+                             maintenance, market_rent, occupancy, phases, portfolio, quality, reconciliation, sketches)
 from rentscope.session import run_dir
 from rentscope.sources import publish, schemas
 from rentscope.sources.tables import load_tables
 from rentscope.streaming import feeds, postings, tickets
 
 
-def _t(spark: SparkSession, path: str):
-    return load_tables(spark, path)
-
-
-# Portfolio and property KPIs.
-def portfolio_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """One row of portfolio KPIs over all units that belong to a listed property."""
-    return portfolio.portfolio_snapshot(_t(spark, path))
-
-
-def property_kpis(spark: SparkSession, path: str) -> DataFrame:
-    """KPIs per property: declared units, occupied leases, occupancy, mean rents, loss-to-lease, revenue."""
-    return portfolio.property_kpis(_t(spark, path))
-
-
-def exec_kpis(spark: SparkSession, path: str) -> DataFrame:
-    """Executive summary sheet: seven portfolio KPIs."""
-    return portfolio.exec_kpis(_t(spark, path))
-
-
-def exec_property_table(spark: SparkSession, path: str) -> DataFrame:
-    """Executive sheet property table with an occupancy band: red below 80, green from 90."""
-    return portfolio.exec_property_table(_t(spark, path))
-
+def _report(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A read-only job over the plan function that computes it."""
+    @functools.wraps(plan)
+    def job(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+        return plan(load_tables(spark, folder), **parameters)
+    job.__module__ = __name__
+    return job
 
-def document_property_table(spark: SparkSession, path: str) -> DataFrame:
-    """Property table of the KPI document."""
-    return portfolio.document_property_table(_t(spark, path))
 
-
-def occupancy_target(spark: SparkSession, path: str) -> DataFrame:
-    """Per-property occupancy against the 93 percent target."""
-    return portfolio.occupancy_target(_t(spark, path))
+def _phase(write: Callable[..., DataFrame], name: str) -> Callable[..., DataFrame]:
+    """A job over a function that builds and writes a group of tables."""
+    @functools.wraps(write)
+    def job(spark: SparkSession, folder: str, out_dir: str | None = None, **parameters) -> DataFrame:
+        return write(spark, load_tables(spark, folder), out_dir or run_dir(spark, name), **parameters)
+    job.__module__ = __name__
+    return job
 
 
+# Portfolio and property KPIs.
+portfolio_snapshot = _report(portfolio.portfolio_snapshot)
+property_kpis = _report(portfolio.property_kpis)
+exec_kpis = _report(portfolio.exec_kpis)
+exec_property_table = _report(portfolio.exec_property_table)
+document_property_table = _report(portfolio.document_property_table)
+occupancy_target = _report(portfolio.occupancy_target)
 
 # Charges, collections and delinquency.
-def rent_roll_current(spark: SparkSession, path: str) -> DataFrame:
-    """Every charge of the latest month with its lease, unit, property and balance."""
-    return collections.rent_roll_current(_t(spark, path))
-
-
-def monthly_collections(spark: SparkSession, path: str) -> DataFrame:
-    """Per charge month: charges, gross potential rent, collected, uncollected, rate, delinquent and ..."""
-    return collections.monthly_collections(_t(spark, path))
-
-
-def quarterly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Per calendar quarter of the charge month; quarter_start orders quarters by time."""
-    return collections.quarterly_revenue(_t(spark, path))
-
-
-def quarterly_revenue_by_property(spark: SparkSession, path: str) -> DataFrame:
-    """Per property and quarter (charges whose property exists)."""
-    return collections.quarterly_revenue_by_property(_t(spark, path))
-
-
-def quarterly_revenue_portfolio(spark: SparkSession, path: str) -> DataFrame:
-    """Portfolio quarters as sums of the rounded per-property figures."""
-    return collections.quarterly_revenue_portfolio(_t(spark, path))
-
-
-def delinquency(spark: SparkSession, path: str) -> DataFrame:
-    """Delinquent and partly paid charges of the latest month with tenant, unit and balance."""
-    return collections.delinquency(_t(spark, path))
-
-
-def delinquency_detail(spark: SparkSession, path: str) -> DataFrame:
-    """The delinquency report with city, unit type and lease end."""
-    return collections.delinquency_detail(_t(spark, path))
-
-
-def delinquency_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Delinquency sheet: the delinquency report with a status colour band (Delinquent red, Partial amber)."""
-    return collections.delinquency_sheet(_t(spark, path))
-
-
-def delinquency_sheet_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Fully delinquent accounts (partials not counted) and exposure of all listed accounts."""
-    return collections.delinquency_sheet_summary(_t(spark, path))
-
-
-def delinquency_top10(spark: SparkSession, path: str) -> DataFrame:
-    """The ten largest balances of the latest month, ties by payment_id; a top-k report."""
-    return collections.delinquency_top10(_t(spark, path))
-
-
-def rent_roll_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Rent roll sheet with city, balance and a status colour band."""
-    return collections.rent_roll_sheet(_t(spark, path))
-
-
-def monthly_yield_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly yield sheet: gross potential rent, collected, uncollected and collection rate per month."""
-    return collections.monthly_yield_sheet(_t(spark, path))
-
-
-def collection_target(spark: SparkSession, path: str) -> DataFrame:
-    """Per charge month, collection rate against the target of more than 96 percent."""
-    return collections.collection_target(_t(spark, path))
-
-
+rent_roll_current = _report(collections.rent_roll_current)
+monthly_collections = _report(collections.monthly_collections)
+quarterly_revenue = _report(collections.quarterly_revenue)
+quarterly_revenue_by_property = _report(collections.quarterly_revenue_by_property)
+quarterly_revenue_portfolio = _report(collections.quarterly_revenue_portfolio)
+delinquency = _report(collections.delinquency)
+delinquency_detail = _report(collections.delinquency_detail)
+delinquency_sheet = _report(collections.delinquency_sheet)
+delinquency_sheet_summary = _report(collections.delinquency_sheet_summary)
+delinquency_top10 = _report(collections.delinquency_top10)
+rent_roll_sheet = _report(collections.rent_roll_sheet)
+monthly_yield_sheet = _report(collections.monthly_yield_sheet)
+collection_target = _report(collections.collection_target)
 
 # Lease expiry.
-def lease_expiry_wide(spark: SparkSession, path: str) -> DataFrame:
-    """Per property: leases already expired, expiring in 0-30, 31-60, 61-90 days, and rent at risk."""
-    return leasing.lease_expiry_wide(_t(spark, path))
-
-
-def upcoming_renewals(spark: SparkSession, path: str) -> DataFrame:
-    """Active leases ending within 0 to 90 days."""
-    return leasing.upcoming_renewals(_t(spark, path))
-
-
-def lease_expiration_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Per property and expiry bucket: leases and rent at risk (expired leases included)."""
-    return leasing.lease_expiration_summary(_t(spark, path))
-
-
-def lease_expiration_detail(spark: SparkSession, path: str) -> DataFrame:
-    """Active leases already ended or ending within 90 days, with bucket and days to expiry."""
-    return leasing.lease_expiration_detail(_t(spark, path))
-
-
-def lease_expiration_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Lease expiration sheet: the expiration detail with a bucket colour band."""
-    return leasing.lease_expiration_sheet(_t(spark, path))
-
-
-def lease_buckets(spark: SparkSession, path: str) -> DataFrame:
-    """Portfolio counts of active leases ending in 0-30, 31-60, 61-90 days and rent at risk (no joins)."""
-    return leasing.lease_buckets(_t(spark, path))
-
-
-def lease_report_with_risk(spark: SparkSession, path: str) -> DataFrame:
-    """Lease expiration list with each tenant's delinquency risk score and tier."""
-    return leasing.lease_report_with_risk(_t(spark, path))
-
-
+lease_expiry_wide = _report(leasing.lease_expiry_wide)
+upcoming_renewals = _report(leasing.upcoming_renewals)
+lease_expiration_summary = _report(leasing.lease_expiration_summary)
+lease_expiration_detail = _report(leasing.lease_expiration_detail)
+lease_expiration_sheet = _report(leasing.lease_expiration_sheet)
+lease_buckets = _report(leasing.lease_buckets)
+lease_report_with_risk = _report(leasing.lease_report_with_risk)
 
 # Loss-to-lease.
-def loss_to_lease_by_type(spark: SparkSession, path: str) -> DataFrame:
-    """Per property and unit type over units with an active lease."""
-    return loss_to_lease.loss_to_lease(_t(spark, path))
-
-
-def loss_to_lease_report(spark: SparkSession, path: str) -> DataFrame:
-    """Loss-to-lease with monthly and annual gap and loss percentage."""
-    return loss_to_lease.loss_to_lease_report(_t(spark, path))
-
-
-def loss_to_lease_kpi(spark: SparkSession, path: str) -> DataFrame:
-    """Summed gap over summed market rent per property, plus a portfolio row (property_id null)."""
-    return loss_to_lease.loss_to_lease_kpi(_t(spark, path))
-
-
+loss_to_lease_by_type = _report(loss_to_lease.loss_to_lease)
+loss_to_lease_report = _report(loss_to_lease.loss_to_lease_report)
+loss_to_lease_kpi = _report(loss_to_lease.loss_to_lease_kpi)
+market_rent_benchmark = _report(market_rent.market_rent_benchmark)
 
 # Maintenance.
-def maintenance_cost(spark: SparkSession, path: str) -> DataFrame:
-    """Per property and category (null category its own group): counts, mean resolution days, cost."""
-    return maintenance.maintenance_cost(_t(spark, path))
-
-
-def maintenance_cost_detail(spark: SparkSession, path: str) -> DataFrame:
-    """Per property, category and priority, odd priorities kept."""
-    return maintenance.maintenance_cost_detail(_t(spark, path))
-
-
-def maintenance_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Maintenance sheet: tickets per property, category and priority with a priority colour band."""
-    return maintenance.maintenance_sheet(_t(spark, path))
-
-
-def maintenance_by_category(spark: SparkSession, path: str) -> DataFrame:
-    """Per category over all tickets, no property join."""
-    return maintenance.maintenance_by_category(_t(spark, path))
-
-
-def sla_breaches(spark: SparkSession, path: str) -> DataFrame:
-    """Open tickets past their priority's service-level days, per property and priority."""
-    return maintenance.sla_breaches(_t(spark, path))
-
-
-def open_ticket_sla(spark: SparkSession, path: str) -> DataFrame:
-    """Open tickets with property, category, priority, days open and breach flag."""
-    return maintenance.open_ticket_sla(_t(spark, path))
-
-
+maintenance_cost = _report(maintenance.maintenance_cost)
+maintenance_cost_detail = _report(maintenance.maintenance_cost_detail)
+maintenance_sheet = _report(maintenance.maintenance_sheet)
+maintenance_by_category = _report(maintenance.maintenance_by_category)
+sla_breaches = _report(maintenance.sla_breaches)
+open_ticket_sla = _report(maintenance.open_ticket_sla)
+sla_compliance = _report(maintenance.sla_compliance)
 
 # Occupancy and lease intervals.
-def occupancy_trend(spark: SparkSession, path: str) -> DataFrame:
-    """Reported occupancy rows of the last six months with property name."""
-    return occupancy.occupancy_trend(_t(spark, path))
-
-
-def charge_schedule(spark: SparkSession, path: str) -> DataFrame:
-    """Expected rent: one due charge per lease and calendar month whose first day lies in [lease_start, ..."""
-    return occupancy.charge_schedule(_t(spark, path))
-
-
-def occupancy_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Per property with units and per month: units, leases covering the month's first day, rates."""
-    return occupancy.occupancy_snapshot(_t(spark, path))
-
-
-def occupancy_reported_vs_leases(spark: SparkSession, path: str) -> DataFrame:
-    """Reported monthly occupancy matched (full outer) with lease-derived occupancy per property and month."""
-    return occupancy.occupancy_reported_vs_leases(_t(spark, path))
-
-
+occupancy_trend = _report(occupancy.occupancy_trend)
+charge_schedule = _report(occupancy.charge_schedule)
+occupancy_snapshot = _report(occupancy.occupancy_snapshot)
+occupancy_reported_vs_leases = _report(occupancy.occupancy_reported_vs_leases)
 
 # Feature tables.
-def tenant_features(spark: SparkSession, path: str) -> DataFrame:
-    """One row per lease (all statuses): timing, bucket, term, market gap and payment behaviour."""
-    return features.tenant_features(_t(spark, path))
-
-
-def payment_behaviour(spark: SparkSession, path: str) -> DataFrame:
-    """Per tenant id in the charges: status counts, sums, rates, risk score and tier."""
-    return features.payment_behaviour(_t(spark, path))
-
-
-def unit_features(spark: SparkSession, path: str) -> DataFrame:
-    """One row per unit and active lease (one row with null tenant when none)."""
-    return features.unit_features(_t(spark, path))
-
-
-def maintenance_features(spark: SparkSession, path: str) -> DataFrame:
-    """One feature row per ticket: resolution days, open flag, days open, SLA days and breach, cost tier."""
-    return features.maintenance_feature_table(_t(spark, path))
-
-
-def property_occupancy(spark: SparkSession, path: str) -> DataFrame:
-    """Per property of the units, from counted units and active leases (fan-out kept)."""
-    return features.property_occupancy(_t(spark, path))
-
-
-def property_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Per property, charges of the latest month."""
-    return features.property_revenue(_t(spark, path))
-
-
-def property_maintenance(spark: SparkSession, path: str) -> DataFrame:
-    """Per property: tickets, open tickets, total cost and the count of closed tickets."""
-    return features.property_maintenance(_t(spark, path))
-
-
-def property_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    """Property scorecard with revenue per unit, performance score and grade."""
-    return features.property_scorecard(_t(spark, path))
-
-
-def charge_features(spark: SparkSession, path: str) -> DataFrame:
-    """One row per distinct charge: month date, days to pay, status flags, balance, late flag, quarter."""
-    return features.charge_features(_t(spark, path))
-
-
-def feature_insights(spark: SparkSession, path: str) -> DataFrame:
-    """Feature insight sheet: scorecard columns with a grade colour band."""
-    return phases.feature_insights(_t(spark, path))
-
-
+tenant_features = _report(features.tenant_features)
+payment_behaviour = _report(features.payment_behaviour)
+unit_features = _report(features.unit_features)
+maintenance_features = _report(features.maintenance_feature_table)
+property_occupancy = _report(features.property_occupancy)
+property_revenue = _report(features.property_revenue)
+property_maintenance = _report(features.property_maintenance)
+property_scorecard = _report(features.property_scorecard)
+charge_features = _report(features.charge_features)
+feature_insights = _report(phases.feature_insights)
 
 # Chart datasets.
-def occupancy_ranked(spark: SparkSession, path: str) -> DataFrame:
-    """Properties by occupancy rate with colour band (<70 red, <80 amber, else green) and gap to 93."""
-    return charts.occupancy_ranked(_t(spark, path))
-
-
-def ysr_trend(spark: SparkSession, path: str) -> DataFrame:
-    """Quarterly gross potential and collected rent in millions, with collection rate."""
-    return charts.ysr_trend(_t(spark, path))
-
-
-def loss_to_lease_pivot(spark: SparkSession, path: str) -> DataFrame:
-    """Annual gap per property and unit type (fixed type order, zero-filled) and the row total."""
-    return charts.loss_to_lease_pivot(_t(spark, path))
-
-
-def risk_tier_share(spark: SparkSession, path: str) -> DataFrame:
-    """Leases per delinquency risk tier in fixed order, with share of all tiered leases."""
-    return charts.risk_tier_share(_t(spark, path))
-
-
-def cost_by_category(spark: SparkSession, path: str) -> DataFrame:
-    """Total maintenance cost per ticket category over all tickets."""
-    return charts.cost_by_category(_t(spark, path))
-
-
-def sla_pivot(spark: SparkSession, path: str) -> DataFrame:
-    """SLA breach counts per property and priority, zero-filled."""
-    return charts.sla_pivot(_t(spark, path))
-
-
-def rent_comparison(spark: SparkSession, path: str) -> DataFrame:
-    """Mean market against mean actual rent per property (unrounded) and their gap."""
-    return charts.rent_comparison(_t(spark, path))
-
-
-def unit_mix(spark: SparkSession, path: str) -> DataFrame:
-    """Share of each unit type among a property's unit x active-lease rows, in percent."""
-    return charts.unit_mix(_t(spark, path))
-
-
-def kpi_heatmap(spark: SparkSession, path: str) -> DataFrame:
-    """Five property KPIs oriented so higher is better, each min-max scaled to 0-100 across properties."""
-    return charts.kpi_heatmap(_t(spark, path))
-
-
-def delinquency_pivot(spark: SparkSession, path: str) -> DataFrame:
-    """Accounts and amount owed per property and status (Delinquent, Partial), zero-filled."""
-    return charts.delinquency_pivot(_t(spark, path))
-
-
+occupancy_ranked = _report(charts.occupancy_ranked)
+ysr_trend = _report(charts.ysr_trend)
+loss_to_lease_pivot = _report(charts.loss_to_lease_pivot)
+risk_tier_share = _report(charts.risk_tier_share)
+cost_by_category = _report(charts.cost_by_category)
+sla_pivot = _report(charts.sla_pivot)
+rent_comparison = _report(charts.rent_comparison)
+unit_mix = _report(charts.unit_mix)
+kpi_heatmap = _report(charts.kpi_heatmap)
+delinquency_pivot = _report(charts.delinquency_pivot)
 
 # Document statistics, totals and quality.
-def portfolio_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Table sizes, mean reported occupancy, mean market rent, active revenue, latest month collection ..."""
-    return document.portfolio_stats(_t(spark, path))
-
-
-def report_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Headline scalars of the ad-hoc reports: exposure, leases at risk, annual gap, breaches, spend, ..."""
-    return document.report_totals(_t(spark, path))
-
-
-def quality_bounds(spark: SparkSession, path: str) -> DataFrame:
-    """Reported occupancy outside 0-100 and charges paid above the amount due."""
-    return quality.quality_bounds(_t(spark, path))
-
-
-def quality_keys(spark: SparkSession, path: str) -> DataFrame:
-    """Orphan references, keys held by several distinct rows, and units with several active leases."""
-    return quality.quality_keys(_t(spark, path))
-
-
+portfolio_stats = _report(document.portfolio_stats)
+report_totals = _report(document.report_totals)
+quality_bounds = _report(quality.quality_bounds)
+quality_keys = _report(quality.quality_keys)
 
 # Sketches and reconciliation.
-def distinct_payers_monthly(spark: SparkSession, path: str) -> DataFrame:
-    """Estimated distinct tenants who paid something, per charge month (months with payers only)."""
-    return sketches.distinct_payers_monthly(_t(spark, path))
-
-
-def days_to_pay_quantiles(spark: SparkSession, path: str) -> DataFrame:
-    """Per property over paid charges: exact count, approximate median and 90th percentile of days to pay."""
-    return sketches.days_to_pay_quantiles(_t(spark, path))
-
-
-def resolution_days_quantiles(spark: SparkSession, path: str) -> DataFrame:
-    """Per ticket category over closed tickets: exact count, approximate median and 90th percentile."""
-    return sketches.resolution_days_quantiles(_t(spark, path))
+distinct_payers_monthly = _report(sketches.distinct_payers_monthly)
+days_to_pay_quantiles = _report(sketches.days_to_pay_quantiles)
+resolution_days_quantiles = _report(sketches.resolution_days_quantiles)
+postings_reconciliation = _report(reconciliation.postings_reconciliation)
+cash_application_lag = _report(reconciliation.cash_application_lag)
+grace_day_delinquency = _report(reconciliation.grace_day_delinquency)
 
-
-def postings_reconciliation(spark: SparkSession, path: str) -> DataFrame:
-    """Charges whose posted cash differs from amount_paid, and postings for unknown charges."""
-    return reconciliation.postings_reconciliation(_t(spark, path))
-
-
-
-# Jobs that write tables.
-def base_table_load(spark: SparkSession, path: str) -> DataFrame:
-    """Validate the six base tables and publish them as typed Parquet tables under ``out_dir``."""
-    return publish.publish_base_tables(spark, path, run_dir(spark, "published"))
-
-
-def base_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Write each base table unchanged as a header CSV folder ``out_dir/<table>`` (overwriting)."""
-    return publish.export_csv(_t(spark, path), run_dir(spark, "csv-export"))
-
-
-def feature_build(spark: SparkSession, path: str) -> DataFrame:
-    """Build and write the five feature tables; returns the written scorecard."""
-    return phases.feature_build(spark, _t(spark, path), run_dir(spark, "features"))
-
-
-def adhoc_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Build and write the eight report tables; returns the headline totals."""
-    return phases.adhoc_reports(spark, _t(spark, path), run_dir(spark, "reports"))
-
-
-def workbook_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Write the report sheets with their colour-band columns; returns one row per sheet."""
-    return phases.workbook_reports(spark, _t(spark, path), run_dir(spark, "workbook"))
-
-
-def chart_datasets(spark: SparkSession, path: str) -> DataFrame:
-    """Write the ten chart datasets; returns one row per dataset."""
-    return phases.chart_datasets(spark, _t(spark, path), run_dir(spark, "charts"))
-
-
-def kpi_document(spark: SparkSession, path: str) -> DataFrame:
-    """Write the document tables; returns the headline statistics row."""
-    return phases.kpi_document(spark, _t(spark, path), run_dir(spark, "document"))
-
-
-def full_refresh(spark: SparkSession, path: str) -> DataFrame:
-    """Publish the base tables, then run every phase over the published tables."""
-    out = run_dir(spark, "refresh")
-    publish.publish_base_tables(spark, path, f"{out}/published")
-    return phases.full_refresh(spark, publish.load_published(spark, f"{out}/published"), out)
-
-
-def monthly_charge_append(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
-    """Load every month into a fresh charge table, then append a month again (a replace): the latest, if none is given."""
-    tables = _t(spark, path)
-    target = run_dir(spark, "charges")
-    phases.append_month(tables, target, None)
+# Lease ledgers and ticket backlog.
+tenant_ledger = _report(ledger.tenant_ledger)
+billing_gaps = _report(ledger.billing_gaps)
+ticket_backlog_monthly = _report(maintenance.ticket_backlog_monthly)
+property_month_collections = _report(collections.property_month_collections)
+vacancy_loss_monthly = _report(occupancy.vacancy_loss_monthly)
+receivables_aging = _report(collections.receivables_aging)
+unit_turnover = _report(leasing.unit_turnover)
+lease_rent_change = _report(leasing.lease_rent_change)
+receipts_by_method = _report(reconciliation.receipts_by_method)
+unapplied_cash = _report(reconciliation.unapplied_cash)
+
+
+# Jobs that write groups of tables.
+feature_build = _phase(phases.feature_build, "features")
+adhoc_reports = _phase(phases.adhoc_reports, "reports")
+workbook_reports = _phase(phases.workbook_reports, "workbook")
+chart_datasets = _phase(phases.chart_datasets, "charts")
+kpi_document = _phase(phases.kpi_document, "document")
+report_csv_delivery = _phase(delivery.deliver_reports, "delivery")
+bi_model_build = _phase(bi_model.publish_bi_model, "bi-model")
+
+
+def base_table_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the six base tables and publish them with fixed schemas; row counts per table."""
+    return publish.publish_base_tables(spark, folder, out_dir or run_dir(spark, "published"))
+
+
+def base_export_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Export the six base tables as header CSV folders; rows written per table."""
+    return publish.export_csv(load_tables(spark, folder), out_dir or run_dir(spark, "csv-export"))
+
+
+def full_refresh(spark: SparkSession, folder: str, out_dir: str | None = None, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
+    """Publish the base tables, then run every phase over them; a second call with one ``out_dir`` resumes."""
+    out_dir = out_dir or run_dir(spark, "refresh")
+    publish.publish_base_tables(spark, folder, f"{out_dir}/published")
+    return phases.full_refresh(spark, publish.load_published(spark, f"{out_dir}/published"), out_dir, as_of)
+
+
+def monthly_charge_append(spark: SparkSession, folder: str, month: str | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Replace one month (the latest, if none is given) of the charge table in ``out_dir``.
+
+    Without ``out_dir``, a new table with every month is made first.
+    """
+    tables = load_tables(spark, folder)
+    target = out_dir or run_dir(spark, "charges")
+    if out_dir is None:
+        phases.append_month(tables, target, None)
     phases.append_month(tables, target, month or tables.rent_roll.agg({"period_month": "max"}).first()[0])
     return phases.charge_table_summary(spark, target)
 
@@ -435,91 +192,46 @@ def monthly_charge_append(spark: SparkSession, path: str, month: str | None = No
 FILES_PER_BATCH = 64
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> str:
-    return run_dir(spark, name)
-
-
-def postings_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
+def postings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the posting feed into a deduplicated postings table (quarantine for malformed rows)."""
-    out = _stream_dirs(spark, "postings")
-    feed = feeds.table_feed_stream(spark, path, "payment_postings", schemas.POSTINGS, FILES_PER_BATCH)
+    out = run_dir(spark, "postings")
+    feed = feeds.table_feed_stream(spark, folder, "payment_postings", schemas.POSTINGS, FILES_PER_BATCH)
     for query in postings.ingest_postings(feed, f"{out}/postings", f"{out}/quarantine", f"{out}/checkpoints"):
         feeds.run_to_completion(query)
     return postings.read_postings(spark, f"{out}/postings")
 
 
-def daily_receipts_stream(spark: SparkSession, path: str) -> DataFrame:
+def daily_receipts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the posting feed into daily receipts per property, accepting postings up to 30 days late."""
-    out = _stream_dirs(spark, "receipts")
-    feed = feeds.table_feed_stream(spark, path, "payment_postings", schemas.POSTINGS)
+    out = run_dir(spark, "receipts")
+    feed = feeds.table_feed_stream(spark, folder, "payment_postings", schemas.POSTINGS)
     feeds.run_to_completion(postings.daily_receipts_query(feed, f"{out}/log", f"{out}/checkpoint"))
     return postings.read_daily_receipts(spark, f"{out}/log")
 
 
-def _ticket_state(spark: SparkSession, path: str) -> DataFrame:
-    out = _stream_dirs(spark, "tickets")
-    feed = feeds.table_feed_stream(spark, path, "ticket_updates", schemas.TICKET_UPDATES)
-    feeds.run_to_completion(tickets.ticket_state_query(feed, f"{out}/log", f"{out}/checkpoint"))
-    return tickets.write_ticket_state(spark, _t(spark, path).maintenance, f"{out}/log", f"{out}/maintenance")
+def _ticket_log(spark: SparkSession, folder: str, out_dir: str) -> str:
+    """Stream the ticket change feed into a log of each ticket's latest image."""
+    feed = feeds.table_feed_stream(spark, folder, "ticket_updates", schemas.TICKET_UPDATES, FILES_PER_BATCH)
+    feeds.run_to_completion(tickets.ticket_state_query(feed, f"{out_dir}/log", f"{out_dir}/checkpoint"))
+    return f"{out_dir}/log"
 
 
-def ticket_state_merge(spark: SparkSession, path: str) -> DataFrame:
+def ticket_state_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ticket change feed into the maintenance snapshot; the current state of every ticket."""
-    return _ticket_state(spark, path)
-
-
-def open_ticket_sla_current(spark: SparkSession, path: str) -> DataFrame:
-    """Open tickets past their priority's service-level days."""
-    return tickets.breaching_open_tickets(_ticket_state(spark, path), K.DEFAULT_AS_OF)
-
-
-# Lease ledgers and ticket backlog.
-def tenant_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Per lease and charge month: amount charged, paid, the month's balance and the running balance."""
-    return ledger.tenant_ledger(_t(spark, path))
-
-
-def billing_gaps(spark: SparkSession, path: str) -> DataFrame:
-    """Lease-months the lease intervals expect but no charge bills ('missing'), and billed lease-months ..."""
-    return ledger.billing_gaps(_t(spark, path))
-
-
-def ticket_backlog_monthly(spark: SparkSession, path: str) -> DataFrame:
-    """Open tickets per property at each month end: opened on or before it and not closed by then."""
-    return maintenance.ticket_backlog_monthly(_t(spark, path))
-
-
-
-def property_month_collections(spark: SparkSession, path: str) -> DataFrame:
-    """Collections per property and charge month (the grain the monthly and quarterly reports share)."""
-    return collections.property_month_collections(_t(spark, path))
-
-
-def vacancy_loss_monthly(spark: SparkSession, path: str) -> DataFrame:
-    """Per property with units and per month: units without a lease covering the month's first day, and ..."""
-    return occupancy.vacancy_loss_monthly(_t(spark, path))
-
-
-def receivables_aging(spark: SparkSession, path: str) -> DataFrame:
-    """Unpaid balances by age of the charge month as of a date, per property and aging bucket."""
-    return collections.receivables_aging(_t(spark, path))
-
-
-def unit_turnover(spark: SparkSession, path: str) -> DataFrame:
-    """Gaps between consecutive leases of each unit, summarised per property."""
-    return leasing.unit_turnover(_t(spark, path))
-
-
-def lease_rent_change(spark: SparkSession, path: str) -> DataFrame:
-    """Rent change from each lease to the next lease of the same unit, per property and unit type."""
-    return leasing.lease_rent_change(_t(spark, path))
+    out = run_dir(spark, "tickets")
+    return tickets.write_ticket_state(spark, load_tables(spark, folder).maintenance, _ticket_log(spark, folder, out),
+                                      f"{out}/maintenance")
 
 
-def receipts_by_method(spark: SparkSession, path: str) -> DataFrame:
-    """Cash received per property, UTC month of payment and payment method (null method its own group)."""
-    return reconciliation.receipts_by_method(_t(spark, path))
+def open_ticket_sla_current(spark: SparkSession, folder: str, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
+    """Open tickets past their priority's service-level days, after the ticket change feed."""
+    log = _ticket_log(spark, folder, run_dir(spark, "tickets"))
+    return tickets.breaching_open_tickets(tickets.read_ticket_state(spark, load_tables(spark, folder).maintenance, log), as_of)
 
 
-def unapplied_cash(spark: SparkSession, path: str) -> DataFrame:
-    """Cash posted beyond what its charge still owed (or for no known charge), per property, UTC day and reason."""
-    return reconciliation.unapplied_cash(_t(spark, path))
+def ticket_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every state of every ticket and the time it held; a later call with one ``out_dir`` adds new images."""
+    out = out_dir or run_dir(spark, "ticket-history")
+    feed = feeds.table_feed_stream(spark, folder, "ticket_updates", schemas.TICKET_UPDATES, FILES_PER_BATCH)
+    feeds.run_to_completion(tickets.keep_images_query(feed, f"{out}/images", f"{out}/checkpoint"))
+    return tickets.ticket_history(load_tables(spark, folder).maintenance, tickets.read_images(spark, f"{out}/images"))

@@ -55,20 +55,22 @@ def portfolio_stats(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
 
 def report_totals(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
     """Headline scalars of the ad-hoc reports: exposure, leases at risk, annual gap, breaches, spend, quarters."""
-    delinquent = delinquency_detail(tables).agg(F.count("*").alias("delinquent_accounts"),
-                                                F.sum("balance_owed").alias("delinquency_exposure"))
-    leases = lease_expiration_detail(tables, as_of).select(
-        F.struct(F.count("*").alias("n"), F.sum("monthly_rent").alias("rent"))).scalar()
-    quarters = quarterly_revenue_portfolio(tables).select(
-        F.struct(F.count("*").alias("n"), F.sum("collected_rent").alias("collected"))).scalar()
-    row = delinquent.withColumns({"_leases": leases, "_quarters": quarters})
-    return row.select(
+    return totals_of(delinquency_detail(tables), lease_expiration_detail(tables, as_of), loss_to_lease_report(tables),
+                     maintenance_cost_detail(tables), sla_breaches(tables, as_of), quarterly_revenue_portfolio(tables))
+
+
+def totals_of(delinquent: DataFrame, expiring: DataFrame, gaps: DataFrame, maintenance: DataFrame,
+              breaches: DataFrame, quarters: DataFrame) -> DataFrame:
+    """The headline scalars of reports that are already built, or written."""
+    leases = expiring.select(F.struct(F.count("*").alias("n"), F.sum("monthly_rent").alias("rent"))).scalar()
+    revenue = quarters.select(F.struct(F.count("*").alias("n"), F.sum("collected_rent").alias("collected"))).scalar()
+    row = delinquent.agg(F.count("*").alias("delinquent_accounts"), F.sum("balance_owed").alias("delinquency_exposure"))
+    return row.withColumns({"_leases": leases, "_quarters": revenue}).select(
         F.col("delinquent_accounts").cast("long"), "delinquency_exposure",
         F.col("_leases.n").cast("long").alias("leases_90d"),
         F.col("_leases.rent").alias("revenue_at_risk"),
-        loss_to_lease_report(tables).select(F.sum("annual_revenue_gap")).scalar().alias("annual_gap"),
-        sla_breaches(tables, as_of).select(F.coalesce(F.sum("sla_breach_count"), F.lit(0)))
-        .scalar().cast("long").alias("sla_breaches"),
-        maintenance_cost_detail(tables).select(F.sum("total_cost")).scalar().alias("maintenance_spend"),
+        gaps.select(F.sum("annual_revenue_gap")).scalar().alias("annual_gap"),
+        breaches.select(F.coalesce(F.sum("sla_breach_count"), F.lit(0))).scalar().cast("long").alias("sla_breaches"),
+        maintenance.select(F.sum("total_cost")).scalar().alias("maintenance_spend"),
         F.col("_quarters.n").cast("long").alias("quarters"),
         F.col("_quarters.collected").alias("collected_total"))

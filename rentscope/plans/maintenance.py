@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentscope import constants as K
-from rentscope.functions.columns import band, count_where, days_between, rnd
+from rentscope.functions.columns import as_of_lit, band, count_where, days_between, month_text, pct, rnd, sla_days
 from rentscope.plans.common import with_property
 from rentscope.sources.tables import Tables
 
@@ -108,3 +108,17 @@ def ticket_backlog_monthly(tables: Tables, first_month: str | None = None, last_
         F.count("*").alias("open_tickets"), F.avg(days_between(month_end, "open_date")).alias("mean_age"))
     return s.select("property_id", F.date_format("month_start", "yyyy-MM").alias("period_month"),
                     F.col("open_tickets").cast("long"), rnd(F.col("mean_age"), 1).alias("mean_age_days"))
+
+
+def sla_compliance(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
+    """Tickets resolved within their priority's service level, per property, priority and month opened.
+
+    A ticket without a close date is pending until its limit passes and missed
+    afterwards.  Priorities without a limit are listed with their tickets alone.
+    """
+    closed = F.col("close_date").isNotNull()
+    in_time = days_between(F.coalesce(F.col("close_date"), as_of_lit(as_of)), "open_date") <= sla_days("priority")
+    s = tables.maintenance.groupBy("property_id", "priority", month_text("open_date").alias("opened_month")).agg(
+        F.count("*").alias("tickets"), count_where(closed & in_time).alias("met"),
+        count_where(~in_time).alias("missed"), count_where(~closed & in_time).alias("pending"))
+    return s.withColumn("compliance_pct", rnd(pct("met", F.col("met") + F.col("missed")), 1))

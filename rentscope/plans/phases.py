@@ -10,6 +10,7 @@ table readable.
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import reduce
 from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,7 +170,13 @@ def adhoc_reports(spark: SparkSession, tables: Tables, out_dir: str, as_of: date
     """Build and write the eight report tables (Parquet, or header CSV); returns the headline totals."""
     tables = with_shared_charges(tables)
     _write_all(spark, tables, out_dir, as_of, REPORT_TABLES, fmt)
-    return document.report_totals(tables, as_of)
+
+    def report(name: str) -> DataFrame:
+        schema = REPORT_TABLES[name][0](tables, as_of).schema
+        return read_written(spark, f"{out_dir}/{name}", as_of, fmt, schema)
+
+    return document.totals_of(report("a1_delinquency"), report("a2_lease_expiration_detail"), report("a3_loss_to_lease"),
+                              report("a4_maintenance_cost"), report("a4_sla_breaches"), report("a5_ysr_portfolio"))
 
 
 def workbook_reports(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
@@ -196,8 +203,6 @@ def kpi_document(spark: SparkSession, tables: Tables, out_dir: str, as_of: date
 def written_summary(tables: Tables, out_dir: str, as_of: date,
                     builders: Mapping[str, tuple[Builder, bool]]) -> DataFrame:
     """table_name and rows of each written table (this as-of date's partition)."""
-    from functools import reduce
-
     parts = []
     for name, (build, _) in builders.items():
         written = read_written(tables.rent_roll.sparkSession, f"{out_dir}/{name}", as_of, schema=build(tables, as_of).schema)
@@ -236,8 +241,8 @@ def full_refresh(spark: SparkSession, tables: Tables, out_dir: str, as_of: date
     """Run the phases in order for one as-of date, stopping at the first failure; resumable.
 
     A phase that completes records itself in ``out_dir/_phases``; a rerun
-    skips phases already recorded for the same as-of date and continues with
-    the first missing one.  Returns phase, as_of and the run in which each
+    skips phases already recorded for the same as-of date and the same table
+    contents, and continues with the first missing one.  Returns phase, as_of and the run in which each
     phase completed.
     """
     import uuid
@@ -245,28 +250,38 @@ def full_refresh(spark: SparkSession, tables: Tables, out_dir: str, as_of: date
     steps = phases or {"features": feature_build, "reports": adhoc_reports,
                        "workbook": workbook_reports, "charts": chart_datasets}
     log = f"{out_dir}/_phases"
-    done = _completed_phases(spark, log, as_of)
-    run_id = uuid.uuid4().hex[:12]
     tables = with_shared_charges(tables)
+    contents = _contents(tables)
+    done = _completed_phases(spark, log, as_of, contents)
+    run_id = uuid.uuid4().hex[:12]
     for phase, step in steps.items():
         if phase in done:
             continue
         step(spark, tables, f"{out_dir}/{phase}", as_of)
-        marker = spark.createDataFrame([(phase, as_of.isoformat(), run_id)], PHASE_LOG_SCHEMA)
+        marker = spark.createDataFrame([(phase, as_of.isoformat(), run_id, contents)], PHASE_LOG_SCHEMA)
         marker.write.mode("append").parquet(log)
-    return (spark.read.schema(PHASE_LOG_SCHEMA).parquet(log).filter(F.col("as_of") == as_of.isoformat())
+    return (spark.read.schema(PHASE_LOG_SCHEMA).parquet(log)
+            .filter((F.col("as_of") == as_of.isoformat()) & (F.col("contents") == contents))
             .groupBy("phase", "as_of").agg(F.min("run").alias("run")))
 
 
-PHASE_LOG_SCHEMA = "phase string, as_of string, run string"
+PHASE_LOG_SCHEMA = "phase string, as_of string, run string, contents string"
+
+
+def _contents(tables: Tables) -> str:
+    """A digest of the base tables' rows, whatever their order and files: per table, their number and sum of hashes."""
+    frames = [tables.properties, tables.units, tables.tenants, tables.rent_roll, tables.maintenance, tables.occupancy]
+    parts = [frame.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*frame.columns).cast("decimal(20,0)")).alias("hashes"))
+             .select(F.lit(i).alias("i"), "n", "hashes") for i, frame in enumerate(frames)]
+    return " ".join(f"{row.n}:{row.hashes}" for row in sorted(reduce(DataFrame.unionByName, parts).collect()))
 
 
-def _completed_phases(spark: SparkSession, log: str, as_of: date) -> set[str]:
-    """Phases recorded as complete for ``as_of`` (a handful of marker rows).
+def _completed_phases(spark: SparkSession, log: str, as_of: date, contents: str) -> set[str]:
+    """Phases recorded as complete for ``as_of`` and these table contents (a handful of marker rows).
 
     The log folder is created empty on first use, so reading it never fails.
     """
     spark.createDataFrame([], PHASE_LOG_SCHEMA).write.mode("append").parquet(log)
     markers = spark.read.schema(PHASE_LOG_SCHEMA).parquet(log)
-    rows = markers.filter(F.col("as_of") == as_of.isoformat()).select("phase").distinct().collect()
+    rows = markers.filter((F.col("as_of") == as_of.isoformat()) & (F.col("contents") == contents)).select("phase").distinct().collect()
     return {r.phase for r in rows}

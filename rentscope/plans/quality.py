@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope import constants as K
@@ -42,27 +42,38 @@ _FRAMES = {"rental_properties": "properties", "rental_units": "units", "tenants"
 def quality_keys(tables: Tables) -> DataFrame:
     """Orphan references, keys held by several distinct rows, and units with several active leases.
 
-    Identical repeated rows count once.  Each check groups by the checked key
-    (partial aggregation first), and orphans are found with an anti-join
-    against the parent's keys, so no check collects a group.
+    Identical repeated rows count once.  Each table is read and deduplicated
+    once; its rows are expanded to one small row per checked value, counted per
+    value (partially before the shuffle) and matched with the parents' keys.
     """
-    distinct = {name: getattr(tables, field).distinct() for name, field in _FRAMES.items()}
+    counts = reduce(DataFrame.unionByName, [_checked_values(name, getattr(tables, field).distinct())
+                                            for name, field in _FRAMES.items()])
+    counts = counts.groupBy("check_name", "relationship", "key_value").agg(F.count("*").alias("n"))
+    rows = counts.join(_parent_keys(tables), ["relationship", "key_value"], "left")
+    orphan = F.col("check_name") == "orphan"
+    return (rows.filter((orphan & F.col("known").isNull()) | (~orphan & (F.col("n") > 1)))
+            .select("check_name", "relationship", "key_value", "n"))
+
+
+def _checked_values(name: str, rows: DataFrame) -> DataFrame:
+    """One row per value of ``rows`` that takes part in a check."""
+    def value(check: str, relationship: str, column: str, condition: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(check).alias("check_name"), F.lit(relationship).alias("relationship"),
+                                          F.col(column).cast("long").alias("key_value")))
+
+    checks = [value("repeated_key", name, rows.columns[0], F.lit(True))]
+    checks += [value("orphan", f"{child}.{column}", column, F.col(column).isNotNull())
+               for child, column, _, _ in RELATIONSHIPS if child == name]
+    if name == "tenants":
+        checks.append(value("multi_active_lease", "tenants.unit_id", "unit_id", F.col("status") == K.LEASE_ACTIVE))
+    return rows.select(F.explode(F.array(*checks)).alias("c")).filter(F.col("c").isNotNull()).select("c.*")
+
+
+def _parent_keys(tables: Tables) -> DataFrame:
+    """The keys that each relationship may refer to."""
     parts = []
-    for child, column, parent, key in RELATIONSHIPS:
-        refs = (distinct[child].filter(F.col(column).isNotNull())
-                .groupBy(column).agg(F.count("*").alias("n")))
-        keys = getattr(tables, _FRAMES[parent]).select(F.col(key).alias(column)).filter(F.col(column).isNotNull())
-        parts.append(refs.join(keys, column, "left_anti").select(
-            F.lit("orphan").alias("check_name"), F.lit(f"{child}.{column}").alias("relationship"),
-            F.col(column).cast("long").alias("key_value"), F.col("n").cast("long")))
-    for name, frame in distinct.items():
-        key = frame.columns[0]
-        parts.append(frame.groupBy(key).agg(F.count("*").alias("n")).filter(F.col("n") > 1).select(
-            F.lit("repeated_key").alias("check_name"), F.lit(name).alias("relationship"),
-            F.col(key).cast("long").alias("key_value"), F.col("n").cast("long")))
-    multi = (distinct["tenants"].filter(F.col("status") == K.LEASE_ACTIVE).groupBy("unit_id")
-             .agg(F.count("*").alias("n")).filter(F.col("n") > 1))
-    parts.append(multi.select(F.lit("multi_active_lease").alias("check_name"),
-                              F.lit("tenants.unit_id").alias("relationship"),
-                              F.col("unit_id").cast("long").alias("key_value"), F.col("n").cast("long")))
+    for parent, key in sorted({(parent, key) for _, _, parent, key in RELATIONSHIPS}):
+        referring = F.array(*[F.lit(f"{child}.{column}") for child, column, p, _ in RELATIONSHIPS if p == parent])
+        parts.append(getattr(tables, _FRAMES[parent]).select(F.col(key).cast("long").alias("key_value")).distinct()
+                     .select(F.explode(referring).alias("relationship"), "key_value", F.lit(True).alias("known")))
     return reduce(DataFrame.unionByName, parts)

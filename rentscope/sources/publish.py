@@ -107,7 +107,8 @@ def load_published(spark: SparkSession, out_dir: str, feeds_from: str | None = N
     tables = load_tables(spark, out_dir, suffix="", feeds=False, deduplicated=True)
     if feeds_from:
         feeds = load_tables(spark, feeds_from)
-        tables = tables.with_frames(postings=feeds.postings, ticket_updates=feeds.ticket_updates)
+        tables = tables.with_frames(postings=feeds.postings, ticket_updates=feeds.ticket_updates,
+                                    settlements=feeds.settlements)
     return tables
 
 

@@ -29,6 +29,7 @@ OCCUPANCY = _schema(("occ_id", _L), ("property_id", _L), ("period_month", _S), (
 POSTINGS = _schema(("posting_id", _L), ("payment_id", _L), ("tenant_id", _L), ("property_id", _L),
                    ("posting_type", _S), ("amount", _D), ("method", _S), ("event_time", _TS),
                    ("ingest_time", _TS))
+SETTLEMENTS = _schema(("payment_id", _L), ("settled_date", _DT), ("settled_by", _S))
 TICKET_UPDATES = _schema(("update_id", _L), ("ticket_id", _L), ("change_type", _S), ("unit_id", _L),
                          ("property_id", _L), ("category", _S), ("priority", _S), ("open_date", _DT),
                          ("close_date", _DT), ("cost", _D), ("status", _S), ("update_time", _TS),
@@ -46,6 +47,7 @@ BASE_TABLES = {
 FEED_TABLES = {
     "payment_postings": POSTINGS,
     "ticket_updates": TICKET_UPDATES,
+    "charge_settlements": SETTLEMENTS,
 }
 ALL_TABLES = {**BASE_TABLES, **FEED_TABLES}
 

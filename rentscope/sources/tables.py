@@ -26,6 +26,7 @@ class Tables:
     occupancy: DataFrame
     postings: DataFrame | None = None
     ticket_updates: DataFrame | None = None
+    settlements: DataFrame | None = None
     # True when the tables were published by ``publish_base_tables``, which
     # already dropped identical repeated rows.
     deduplicated: bool = False
@@ -73,6 +74,7 @@ _FIELD_OF_TABLE = {
     "occupancy_monthly": "occupancy",
     "payment_postings": "postings",
     "ticket_updates": "ticket_updates",
+    "charge_settlements": "settlements",
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -87,3 +87,45 @@ def breaching_open_tickets(tickets: DataFrame, as_of: date = K.DEFAULT_AS_OF) ->
         "ticket_id", "property_id", "priority", "open_date", days_open.alias("days_open"),
         sla_days("priority").alias("sla_days"))
     return rows.filter(F.col("days_open") > F.col("sla_days"))
+
+
+_UPDATE_COLUMNS = [c for c in TICKET_UPDATES.fieldNames() if c != "update_id"]
+
+
+def keep_images_query(feed: DataFrame, log_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start storing every image of the change feed; a batch replayed after a failure replaces itself."""
+    create_upsert_log(feed.sparkSession, log_dir, TICKET_UPDATES)
+    writer = feed.writeStream.foreachBatch(upsert_log_writer(log_dir)).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_images(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The stored images, each once."""
+    return read_upsert_log(spark, log_dir, ["update_id"], _UPDATE_COLUMNS, schema=TICKET_UPDATES)
+
+
+_STATE = ["priority", "status", "close_date", "cost"]
+
+
+def ticket_history(snapshot: DataFrame, images: DataFrame) -> DataFrame:
+    """Every state of every ticket and the time it held, numbered from 1 per ticket.
+
+    The snapshot row comes first and holds since before the feed (null
+    valid_from); the images follow by update_time, then update_id.  Intervals are
+    derived from the stored images, so a late image splits the interval it falls
+    into, and neither arrival order nor repeated batches change the history.
+    """
+    first = snapshot.select("ticket_id", F.lit(None).cast("long").alias("update_id"),
+                            F.lit(None).cast("timestamp").alias("valid_from"), *_STATE)
+    later = images.select("ticket_id", "update_id", F.col("update_time").alias("valid_from"), *_STATE)
+    in_order = Window.partitionBy("ticket_id").orderBy("valid_from", "update_id")
+    return first.unionByName(later).select(
+        "ticket_id", F.row_number().over(in_order).alias("version"), "update_id", "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+        F.lead(F.lit(1)).over(in_order).isNull().alias("is_current"), *_STATE)
+
+
+def states_at(history: DataFrame, moment: Column) -> DataFrame:
+    """The state each ticket was in at a moment; tickets that did not exist yet are left out."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
+    return history.filter(begun & (F.col("is_current") | (F.col("valid_to") > moment)))

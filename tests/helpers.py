@@ -15,7 +15,7 @@ def frame(spark, schema, rows):
 
 
 def tables(spark, properties=(), units=(), tenants=(), rent_roll=(), maintenance=(), occupancy=(),
-           postings=(), ticket_updates=()):
+           postings=(), ticket_updates=(), settlements=()):
     return Tables(
         properties=frame(spark, schemas.PROPERTIES, list(properties)),
         units=frame(spark, schemas.UNITS, list(units)),
@@ -24,14 +24,15 @@ def tables(spark, properties=(), units=(), tenants=(), rent_roll=(), maintenance
         maintenance=frame(spark, schemas.MAINTENANCE, list(maintenance)),
         occupancy=frame(spark, schemas.OCCUPANCY, list(occupancy)),
         postings=frame(spark, schemas.POSTINGS, list(postings)),
-        ticket_updates=frame(spark, schemas.TICKET_UPDATES, list(ticket_updates)))
+        ticket_updates=frame(spark, schemas.TICKET_UPDATES, list(ticket_updates)),
+        settlements=frame(spark, schemas.SETTLEMENTS, list(settlements)))
 
 
 AS_OF = date(2025, 7, 1)
 
 
 STORED_TABLES = ["rental_properties", "rental_units", "tenants", "rent_roll", "maintenance", "occupancy_monthly",
-                 "payment_postings", "ticket_updates"]
+                 "payment_postings", "ticket_updates", "charge_settlements"]
 
 
 def duck_over(folder: str):
