@@ -104,11 +104,12 @@ def _links_in_crowds(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """A row per row of ``docs``: doc_id, place, fingerprint and component_id.
+    """A row per row of ``docs``: doc_id, place, fingerprint, root and component_id.
 
-    ``place`` is the row's place in the input (see ``keep_one_per_group``), ``component_id`` the smallest doc_id
-    among all documents linked to this one.  Null and empty texts have fingerprint 0 and so form a group.  Null ids
-    never name a group, unless it has no other.  An empty table gives no rows.
+    ``place`` is the row's place in the input (see ``keep_one_per_group``), ``root`` the fingerprint that stands for
+    the group, ``component_id`` the smallest doc_id among all documents linked to this one.  Groups that share a
+    repeated id can have the same component_id, but never the same root.  Null and empty texts have fingerprint 0 and
+    so form a group.  Null ids never name a group, unless it has no other.  An empty table gives no rows.
     """
     rows = written(docs.select("doc_id", F.monotonically_increasing_id().alias("place"),
                                simhash(F.col("text"), width).alias("fingerprint")), "simhash")
@@ -117,7 +118,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFr
     rooted = (texts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("root", F.coalesce("root", "fingerprint")))
     groups = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    return rows.join(rooted.join(groups, "root").select("fingerprint", "component_id"), "fingerprint")
+    return rows.join(rooted.join(groups, "root").select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -125,7 +126,7 @@ def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame
 
     ``docs`` must be read from files: its rows are told apart by their place in them.
     """
-    kept = near_duplicate_groups(docs, width).groupBy("component_id").agg(
+    kept = near_duplicate_groups(docs, width).groupBy("root").agg(
         F.min_by("place", F.struct(F.col("doc_id").isNull(), "doc_id", "place")).alias("_place"))
     return (docs.withColumn("_place", F.monotonically_increasing_id())
             .join(kept.select("_place"), "_place", "left_semi").select(docs.columns))

@@ -66,6 +66,14 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert simhash.keep_one_per_group(no_docs).count() == 0
 
 
+def test_unlike_documents_of_one_id_stay(spark, tmp_path):
+    texts = [" ".join(f"w{i * 100 + j}" for j in range(30)) for i in range(6)]
+    rows = [(i, text) for i, text in zip([1, 1, 1, None, None, None], texts)]
+    spark.createDataFrame(rows + rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    kept = simhash.keep_one_per_group(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 ASSIGN = re.compile(secrets.ASSIGN, re.ASCII)
 
 
