@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentscope.session import run_dir
 
@@ -29,6 +30,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_places(docs: DataFrame, name: str) -> DataFrame:
+    """Write the documents once with ``_place``, a number that tells their rows apart.
+
+    The number is stored, since another scan may split the files differently and so count the rows anew.
+    """
+    return written(docs.withColumn("_place", F.monotonically_increasing_id()), name)
+
+
 def text_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     """Cut a text before spaces that follow a non-space character, each piece at least ``size`` long.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.corpus import read_table, written
+from rentscope.llm.corpus import read_table, with_places, written
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -64,14 +64,15 @@ def _before(rows: DataFrame, keys: list[str], part: str, order: list[str], value
 
 
 def fair_queue(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
-               seed: int = 0) -> DataFrame:
+               seed: int = 0, place: str | None = None) -> DataFrame:
     """How often the mix takes each row of ``docs``, and when.
 
-    Returns doc_id, place (the row's place in the input), size, source_size, target and ``times``, the virtual times
-    at which it is taken, from 0 to 1.  Texts without words are never taken.  Repeated ids are queued as separate
-    documents.  The same table gives the same mix.
+    Returns doc_id, place (the column of that name, or else the row's place in this scan of the input), size,
+    source_size, target and ``times``, the virtual times at which it is taken, from 0 to 1.  Texts without words are
+    never taken.  Repeated ids are queued as separate documents.  The same table gives the same mix.
     """
-    rows = docs.select("doc_id", "source", F.monotonically_increasing_id().alias("place"),
+    places = F.col(place) if place else F.monotonically_increasing_id()
+    rows = docs.select("doc_id", "source", places.alias("place"),
                        word_count(F.col("text")).alias("size"))
     rows = written(rows.withColumn("turn", F.xxhash64("doc_id", "size", F.lit(seed)))
                    .withColumn("part", F.pmod("turn", F.lit(PARTS))), "mixing-sizes")
@@ -104,11 +105,11 @@ def fair_queue(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats:
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                   seed: int = 0) -> DataFrame:
-    """The mixed rows in the order of the mix, as often as they are taken.  ``docs`` must be read from files."""
-    times = fair_queue(docs, weights, max_repeats, seed).filter("size(times) > 0")
+    """The mixed rows in the order of the mix, as often as they are taken."""
+    placed = with_places(docs, "mixing-documents")
+    times = fair_queue(placed, weights, max_repeats, seed, "_place").filter("size(times) > 0")
     times = times.select(F.col("place").alias("_place"), F.explode("times").alias("_time"))
-    return (docs.withColumn("_place", F.monotonically_increasing_id()).join(times, "_place")
-            .orderBy("_time", "_place").select(docs.columns))
+    return placed.join(times, "_place").orderBy("_time", "_place").select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

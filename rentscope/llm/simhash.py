@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rentscope.llm.components import connected_components
-from rentscope.llm.corpus import read_table, written
+from rentscope.llm.corpus import read_table, with_places, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -103,15 +103,17 @@ def _links_in_crowds(fingerprints: DataFrame) -> DataFrame:
     return visits.select("fingerprint", hub.alias("other")).filter("fingerprint != other").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, place: str | None = None) -> DataFrame:
     """A row per row of ``docs``: doc_id, place, fingerprint, root and component_id.
 
-    ``place`` is the row's place in the input (see ``keep_one_per_group``), ``root`` the fingerprint that stands for
-    the group, ``component_id`` the smallest doc_id among all documents linked to this one.  Groups that share a
-    repeated id can have the same component_id, but never the same root.  Null and empty texts have fingerprint 0 and
-    so form a group.  Null ids never name a group, unless it has no other.  An empty table gives no rows.
+    ``place`` is the column of that name, or else a number that tells the result's rows apart but can't be found
+    again in the input.  ``root`` is the fingerprint that stands for the group, ``component_id`` the smallest doc_id
+    among all documents linked to this one.  Groups that share a repeated id can have the same component_id, but never
+    the same root.  Null and empty texts have fingerprint 0 and so form a group.  Null ids never name a group, unless
+    it has no other.  An empty table gives no rows.
     """
-    rows = written(docs.select("doc_id", F.monotonically_increasing_id().alias("place"),
+    places = F.col(place) if place else F.monotonically_increasing_id()
+    rows = written(docs.select("doc_id", places.alias("place"),
                                simhash(F.col("text"), width).alias("fingerprint")), "simhash")
     texts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
     roots = connected_components(fingerprint_links(texts.select("fingerprint")))
@@ -122,14 +124,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFr
 
 
 def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """The document of the smallest id of each group of near-duplicates, one row of it if it is repeated.
-
-    ``docs`` must be read from files: its rows are told apart by their place in them.
-    """
-    kept = near_duplicate_groups(docs, width).groupBy("root").agg(
+    """The document of the smallest id of each group of near-duplicates, one row of it if it is repeated."""
+    placed = with_places(docs, "simhash-documents")
+    kept = near_duplicate_groups(placed, width, "_place").groupBy("root").agg(
         F.min_by("place", F.struct(F.col("doc_id").isNull(), "doc_id", "place")).alias("_place"))
-    return (docs.withColumn("_place", F.monotonically_increasing_id())
-            .join(kept.select("_place"), "_place", "left_semi").select(docs.columns))
+    return placed.join(kept.select("_place"), "_place", "left_semi").select(docs.columns)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

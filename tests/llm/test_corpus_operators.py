@@ -74,6 +74,19 @@ def test_unlike_documents_of_one_id_stay(spark, tmp_path):
     assert sorted(r.text for r in kept) == sorted(texts)
 
 
+def test_rows_are_found_again_when_files_are_split_anew(spark, tmp_path):
+    rows = [(i, " ".join(f"w{i * 100 + j}" for j in range(30)), "a") for i in range(64)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(16).write.parquet(str(tmp_path / "docs"))
+    docs, setting = spark.read.parquet(str(tmp_path / "docs")), "spark.sql.files.maxPartitionBytes"
+    kept, mixed = simhash.keep_one_per_group(docs), mixing.mix_documents(docs)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1k")
+    try:
+        assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in mixed.collect()) == list(range(64))
+    finally:
+        spark.conf.set(setting, before)
+
+
 ASSIGN = re.compile(secrets.ASSIGN, re.ASCII)
 
 
