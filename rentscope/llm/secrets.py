@@ -29,8 +29,10 @@ HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 ASSIGNED_LENGTH = 6
 
-KEY_CHARACTERS = "[A-Za-z0-9+/_=-]"
-CANDIDATE = f"(?<!{KEY_CHARACTERS}){KEY_CHARACTERS}{{20,}}"
+KEY_CHARACTERS = "A-Za-z0-9+/_-"
+# An equals sign is padding at the end of a string; elsewhere it parts a name from its value.
+CANDIDATE = f"(?<![{KEY_CHARACTERS}])[{KEY_CHARACTERS}]{{18,}}(?:=+(?![={KEY_CHARACTERS}]))?"
+CANDIDATE_LENGTH = 20  # with padding, of which there are two characters at most in base 64
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 # Encodings from the smallest alphabet to the largest; the first that has all of a string's characters is taken.
 ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", LETTERS, f"{LETTERS.upper()}234567", f"{LETTERS}0123456789",
@@ -105,13 +107,14 @@ def _battery(of: Column) -> Column:
 
 def _length_class(span: Column) -> Column:
     """Lengths within a factor of about 1.4 share a class; from 640 characters on all do."""
-    return F.least(F.floor(2 * F.log2((span["end"] - span["start"]) / 20)), F.lit(10)).cast("int")
+    return F.least(F.floor(2 * F.log2((span["end"] - span["start"]) / CANDIDATE_LENGTH)), F.lit(10)).cast("int")
 
 
 def _candidates(text: Column, known: Column) -> Column:
     """Long strings outside the known secrets, with their length class and p-value."""
     apart = lambda span: ~F.exists(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-    tested = F.transform(F.filter(_spans(text, CANDIDATE, 3), apart), lambda span: F.struct(
+    long_enough = lambda span: span["end"] - span["start"] >= CANDIDATE_LENGTH
+    tested = F.transform(F.filter(_spans(text, CANDIDATE, 3), lambda span: long_enough(span) & apart(span)), lambda span: F.struct(
         span.alias("span"), _length_class(span).alias("length"), randomness(span["found"]).alias("p")))
     return F.filter(tested, lambda c: c["p"].isNotNull())
 

@@ -118,6 +118,25 @@ def test_random_strings_are_found_among_words(spark, no_docs, odd_docs):
     assert secrets.mask_secrets(no_docs).count() == 0 and secrets.mask_secrets(odd_docs).count() == odd_docs.count()
 
 
+def made_up_keys(seed, count, length, characters=string.ascii_letters + string.digits):
+    pick = random.Random(seed)
+    return ["".join(pick.choice(characters) for _ in range(length)) for _ in range(count)]
+
+
+def random_strings(spark, texts):
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    return {s.found for row in secrets.find_secrets(docs).collect() for s in row.random}
+
+
+def test_random_values_are_found_after_their_names(spark):
+    keys, short = made_up_keys(10, 300, 40), made_up_keys(11, 300, 18)
+    forms = ["aws_secret_access_key={}", "https://example.org/?sig={}&v=1", "AccountKey={}==;"]
+    texts = [forms[i % 3].format(key) + f" {'=' * 30} {other}==" for i, (key, other) in enumerate(zip(keys, short))]
+    found = random_strings(spark, texts)
+    assert len({f.rstrip("=") for f in found} & set(keys)) > 250 and len({f[:-2] for f in found} & set(short)) > 250
+    assert not any("=" in f.rstrip("=") for f in found)
+
+
 def targets(sizes, weights=(5, 2, 1)):
     names = sorted(sizes, key=lambda name: (name is None, name))
     weight, full, total = {n: weights[i % 3] for i, n in enumerate(names)}, set(), sum(sizes.values())
