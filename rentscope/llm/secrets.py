@@ -12,13 +12,15 @@ like length, the p-values of random ones are spread evenly, and those of words
 lie mostly near 0.  The top fifth thus tells how many random strings there are,
 and what a threshold lets through beyond these is falsely found.  For each
 class of lengths the lowest threshold is taken at which this share is small.
+A class with too few strings to tell is judged together with those around it.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm.corpus import read_table
@@ -41,6 +43,7 @@ FALSE_SHARE = 0.05
 P_STEPS = 100
 # Words hardly ever have p-values from here on.
 SURELY_RANDOM = 0.8
+LENGTH_CLASSES = 11
 MASK = "[secret]"
 
 SPAN = "struct<start:int,kind:int,end:int,found:string>"
@@ -107,7 +110,7 @@ def _battery(of: Column) -> Column:
 
 def _length_class(span: Column) -> Column:
     """Lengths within a factor of about 1.4 share a class; from 640 characters on all do."""
-    return F.least(F.floor(2 * F.log2((span["end"] - span["start"]) / CANDIDATE_LENGTH)), F.lit(10)).cast("int")
+    return F.least(F.floor(2 * F.log2((span["end"] - span["start"]) / CANDIDATE_LENGTH)), F.lit(LENGTH_CLASSES - 1)).cast("int")
 
 
 def _candidates(text: Column, known: Column) -> Column:
@@ -126,15 +129,36 @@ def random_thresholds(docs: DataFrame) -> dict[int, float]:
              .select(F.explode(_candidates(F.col("text"), F.col("known"))).alias("c"))
              .select("c.length", F.floor(F.col("c.p") * P_STEPS).alias("step"), "c.span.found").distinct()
              .groupBy("length", "step").count())
-    above = Window.partitionBy("length").orderBy(F.desc("step"))  # at most P_STEPS + 1 rows
-    top = F.sum(F.when(F.col("step") >= P_STEPS * SURELY_RANDOM, F.col("count")).otherwise(0)).over(
-        Window.partitionBy("length"))
-    passed = F.sum("count").over(above)
-    random = top / (1 - SURELY_RANDOM) * (1 - F.col("step") / P_STEPS)
-    kept = (steps.withColumn("false_share", (1 + F.greatest(passed - random, F.lit(0))) / passed)
-            .filter((F.col("false_share") <= FALSE_SHARE) & F.col("step").between(1, P_STEPS // 2))
-            .groupBy("length").agg((F.min("step") / P_STEPS).alias("threshold")))
-    return {row["length"]: row["threshold"] for row in kept.collect()}  # a row for each of the 11 classes
+    counts = np.zeros((LENGTH_CLASSES, P_STEPS + 1))
+    for length, step, count in steps.collect():  # at most a row for each cell
+        counts[length, step] = count
+    return _thresholds(counts)
+
+
+def _thresholds(counts: np.ndarray) -> dict[int, float]:
+    """The threshold of each length class, from the number of strings by class and step of the p-value.
+
+    A class without a threshold of its own takes that of the narrowest range of classes around it that has one, as
+    far as its own strings allow: no more of them may pass than chance explains, given how many are surely random.
+    """
+    steps, found = np.arange(1, P_STEPS // 2 + 1), {}
+
+    def judge(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        passed = strings[::-1].cumsum()[::-1]
+        top = passed[round(P_STEPS * SURELY_RANDOM)]
+        random = top / (1 - SURELY_RANDOM) * (1 - steps / P_STEPS)
+        return passed[steps], np.maximum(passed[steps] - random, 0), top
+
+    for length in range(LENGTH_CLASSES):
+        _, excess, top = judge(counts[length])
+        explained = excess <= 2 * math.sqrt(top + 1) / (1 - SURELY_RANDOM)
+        for width in range(LENGTH_CLASSES):
+            passed, false, _ = judge(counts[max(0, length - width):length + width + 1].sum(0))
+            good = (1 + false <= FALSE_SHARE * passed) & (explained | (width == 0))
+            if good.any():
+                found[length] = float(steps[good.argmax()] / P_STEPS)
+                break
+    return found
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

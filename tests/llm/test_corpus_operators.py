@@ -137,6 +137,19 @@ def test_random_values_are_found_after_their_names(spark):
     assert not any("=" in f.rstrip("=") for f in found)
 
 
+def test_random_strings_of_a_rare_length_are_found(spark):
+    common, rare = made_up_keys(12, 300, 40), made_up_keys(13, 12, 90)
+    assert len(random_strings(spark, common + rare) & set(rare)) >= 10
+
+
+def test_words_of_a_length_without_keys_have_no_low_threshold():
+    counts = np.zeros((secrets.LENGTH_CLASSES, secrets.P_STEPS + 1))
+    counts[2] = 100
+    counts[4, :30] = 1000 // np.arange(1, 31)
+    found = secrets._thresholds(counts)
+    assert found[2] == 0.01 and found[4] >= 0.25
+
+
 def targets(sizes, weights=(5, 2, 1)):
     names = sorted(sizes, key=lambda name: (name is None, name))
     weight, full, total = {n: weights[i % 3] for i, n in enumerate(names)}, set(), sum(sizes.values())
