@@ -37,7 +37,8 @@ CANDIDATE = f"(?<![{KEY_CHARACTERS}])[{KEY_CHARACTERS}]{{18,}}(?:=+(?![={KEY_CHA
 CANDIDATE_LENGTH = 20  # with padding, of which there are two characters at most in base 64
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 # Encodings from the smallest alphabet to the largest; the first that has all of a string's characters is taken.
-ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", LETTERS, f"{LETTERS.upper()}234567", f"{LETTERS}0123456789",
+ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", LETTERS, LETTERS.upper(), f"{LETTERS.upper()}234567",
+             f"{LETTERS}0123456789", f"{LETTERS.upper()}0123456789",
              f"{LETTERS.upper()}{LETTERS}0123456789+/", f"{LETTERS.upper()}{LETTERS}0123456789-_")
 FALSE_SHARE = 0.05
 P_STEPS = 100

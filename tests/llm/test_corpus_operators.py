@@ -150,6 +150,12 @@ def test_words_of_a_length_without_keys_have_no_low_threshold():
     assert found[2] == 0.01 and found[4] >= 0.25
 
 
+@pytest.mark.parametrize("characters", [string.ascii_uppercase + string.digits, string.ascii_uppercase])
+def test_random_capitals_are_found(spark, characters):
+    keys = made_up_keys(14, 300, 64, characters)
+    assert len(random_strings(spark, keys) & set(keys)) > 280
+
+
 def targets(sizes, weights=(5, 2, 1)):
     names = sorted(sizes, key=lambda name: (name is None, name))
     weight, full, total = {n: weights[i % 3] for i, n in enumerate(names)}, set(), sum(sizes.values())
