@@ -229,7 +229,8 @@ def search_graphs(graphs: DataFrame, queries: DataFrame, nearest: int = NEAREST)
             row = stored.to_pylist()[0]
             graph, vectors = _load(row), _matrix(asked["embedding"])
             exact = graph.vectors[:, :-1].astype(np.float64)
-            for query, vector, numbers in zip(asked["query_id"].to_pylist(), vectors.astype(np.float64), graph.nearest(vectors)):
+            near = graph.nearest(vectors, max(BREADTH, nearest + 1))  # the query itself is among them
+            for query, vector, numbers in zip(asked["query_id"].to_pylist(), vectors.astype(np.float64), near):
                 numbers = numbers[numbers != NONE]
                 scores = (exact[numbers] * vector).sum(1).tolist()
                 best = sorted((-score, i) for number, score in zip(numbers, scores) for i in row["ids"][number] if i != query)

@@ -274,3 +274,10 @@ def test_neighbours_are_found(spark):
     assert len(found) == 150 and hits >= 0.9 * 20 * 150
     assert [i for i, _ in found[100]] == list(range(101, 121))
     assert neighbours.search_graphs(neighbours.build_graphs(table.limit(0)), table.limit(0)).count() == 0
+
+
+def test_many_neighbours_are_found(spark):
+    vectors = np.random.default_rng(15).standard_normal((400, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = neighbours.search_graphs(neighbours.build_graphs(table, 150), table.filter("vec_id < 3"), 150)
+    assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == {0: 150, 1: 150, 2: 150}
