@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +59,16 @@ _CUT = re.compile(r"\S(?= )")
 
 def groups_by_size(texts: list[str], size: int = PIECE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts that hold about ``size`` characters together."""
-    start = held = 0
-    for i, text in enumerate(texts):
-        held += len(text)
+    return ranges_by_sum(map(len, texts), size)
+
+
+def ranges_by_sum(sizes: Iterable[int], size: int = PIECE_CHARS) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive places whose sizes add up to about ``size``."""
+    start = held = end = 0
+    for end, one in enumerate(sizes, 1):
+        held += one
         if held >= size:
-            yield start, i + 1
-            start, held = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+            yield start, end
+            start, held = end, 0
+    if start < end:
+        yield start, end
