@@ -34,7 +34,7 @@ def usable_vectors(rows: DataFrame, column: str) -> DataFrame:
     """Rows whose vector has finite entries only and the length that most such vectors have (ties: the greater)."""
     finite = rows.filter(all_finite(F.col(column)))
     lengths = finite.groupBy(F.size(column).alias("length")).count()
-    return finite.filter(F.size(column) == lengths.select(F.max_by("length", F.struct("count", "length"))).scalar())
+    return finite.filter(F.size(column) == F.lit(lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0]))
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
