@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -121,8 +122,9 @@ class WordTokenizer:
     MARK = "\x01"  # encoded as one token, which parts the words of a batch
 
     def __init__(self, definition: str):
-        self.tokenizer, self.lowered = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer, self.lowered, self.whole = (Tokenizer.from_str(definition) for _ in range(3))
+        self.special = [token.content for token in self.whole.get_added_tokens_decoder().values() if token.special]
+        self.tokenizer.encode_special_tokens = True  # texts that name one are encoded whole instead
         self.lowered.normalizer = normalizers.Sequence([])  # for words of ASCII letters, which need none
         self.mark, = self._encode(self.MARK).tolist()
         vocabulary = self.tokenizer.get_vocab()
@@ -142,9 +144,9 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
 
-    def _look_up(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of known words in a row, and how many each has."""
-        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64)
+    def _look_up(self, words: Iterable[str], order: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words in a row, taken in this order, and how many each has."""
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64)[order]
         counts = self.ends[numbers + 1] - self.ends[numbers]
         upto = np.cumsum(counts)
         return self.ids[np.repeat(self.ends[numbers] - upto + counts, counts) + np.arange(counts.sum())], counts
@@ -158,16 +160,17 @@ class WordTokenizer:
                 halves = (stem.lower() if stem.isascii() else stem), word[len(stem):]
                 if halves[0] != word:
                     parts[word] = halves
-        plain = words.difference(parts).union(*parts.values()).difference(self.known)
-        for ascii_only in (True, False):
-            letters = sorted(w for w in plain if w.isalpha() and w.isascii() == ascii_only)
-            found = self._encode(" ".join(letters), ascii_only)
+        kinds: tuple[list[str], ...] = [], [], [], []  # ASCII letters, other letters, with a mark, the rest
+        for word in words.difference(parts).union(*parts.values()).difference(self.known):
+            kinds[(not word.isascii()) if word.isalpha() else 2 if self.MARK in word else 3].append(word)
+        *letters, marked, plain = kinds
+        for group, lowered in zip(letters, (True, False)):
+            found = self._encode(" ".join(group), lowered)
             ends = np.flatnonzero(self.ends_word[found]) + 1
-            if len(ends) == len(letters):  # not so if normalizing splits a letter
-                self._keep(letters, found, np.diff(ends, prepend=0))
-                plain = plain.difference(letters)
-        marked = [w for w in plain if self.MARK in w]
-        plain = sorted(plain.difference(marked))
+            if len(ends) == len(group):  # not so if normalizing splits a letter
+                self._keep(group, found, np.diff(ends, prepend=0))
+            else:
+                plain.extend(group)
         found = self._encode("".join(f"{w} {self.MARK} " for w in plain))
         marks = np.flatnonzero(found == self.mark)
         self._keep(plain, np.delete(found, marks), np.diff(marks, prepend=-1) - 1)
@@ -182,14 +185,24 @@ class WordTokenizer:
         """The ids of all texts in a row, and how many each text has."""
         if len(self.known) > CACHED_WORDS:
             self._forget()
+        naming = {i: self.whole.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)
+                  if any(name in text for name in self.special)}
         # ASCII letters can be lowered here, as the tokenizer would, so that fewer words differ.
-        words = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*words).difference(self.known)
+        plain = ["" if i in naming else t.lower() if t.isascii() else t for i, t in enumerate(texts)]
+        words = pc.split_pattern(pc.replace_substring(pa.array(plain, pa.string()), "\n", " "), " ")
+        distinct = words.flatten().dictionary_encode()
+        names = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = set(names).difference(self.known)
         if new:
             self._learn(new)
-        ids, counts = self._look_up(chain.from_iterable(words))
+        ids, counts = self._look_up(names, distinct.indices.to_numpy())
         upto = np.concatenate([[0], np.cumsum(counts)])
-        return ids, np.diff(upto[np.cumsum([len(part) for part in words])], prepend=0)
+        counts = np.diff(upto[words.offsets.to_numpy()])
+        if naming:
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            ids = np.concatenate([naming.get(i, part) for i, part in enumerate(parts)]).astype(np.int32)
+            counts = np.array([len(naming.get(i, part)) for i, part in enumerate(parts)])
+        return ids, counts
 
 
 @functools.lru_cache(maxsize=1)
@@ -201,7 +214,7 @@ def _encoded(tokenizer: WordTokenizer, texts: list[str]) -> Iterator[np.ndarray]
     """The ids of each text, worked on in groups of bounded size."""
     pieces = [(i, piece) for i, text in enumerate(texts) for piece in text_pieces(text)]
     held, at = [], 0
-    for start, end in groups_by_size([p for _, p in pieces]):
+    for start, end in groups_by_size([p for _, p in pieces], 4_000_000):
         ids, counts = tokenizer.encode([p for _, p in pieces[start:end]])
         for (owner, _), part in zip(pieces[start:end], np.split(ids, np.cumsum(counts)[:-1])):
             if owner != at:
