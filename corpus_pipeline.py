@@ -38,9 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, with its place in the order in which the files hold them: that of the mix."""
+    place = F.struct(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("file"),
+                     F.col("_metadata.row_index").alias("row"))
     codec = byte_bpe.ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
-    return docs.select("doc_id", "source", codec.encode(F.col("text"))["ids"].alias("ids"))
+    return codec.encode(docs.withColumn("position", place), ["ids"], keep=["position", "doc_id", "source"])
 
 
 STAGES = [

@@ -15,17 +15,18 @@ import base64
 import functools
 import os
 import sys
-import unicodedata
 from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from rentscope.llm.corpus import groups_by_size, read_table, text_pieces
+from rentscope.llm.corpus import groups_by_size, ranges_by_sum, read_table, text_pieces
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -97,15 +98,14 @@ def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 @functools.cache
 def _classes() -> np.ndarray:
-    """The class of every code point."""
+    """The class of every code point; which are letters, numbers and white space is asked of the library."""
     table = np.full(sys.maxunicode + 1, SYMBOL, np.uint8)
-    for point in range(sys.maxunicode + 1):
-        group = unicodedata.category(chr(point))[0]
-        if group in "LN":
-            table[point] = LETTER if group == "L" else NUMBER
-        elif group == "Z":
-            table[point] = BLANK
-    table[[9, 10, 11, 12, 13, 0x85]] = BLANK
+    points = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (BLANK, r"\s")):
+        # With a token per byte, the ids of all matches are their bytes.
+        matches = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)},
+                                    special_tokens={}).encode_ordinary(points)
+        table[np.frombuffer(bytes(matches).decode().encode("utf-32-le"), np.uint32)] = kind
     for kind, characters in ((SPACE, " "), (QUOTE, "'"), (STMD, "stmd"), (R_OR_V, "rv"), (L, "l"), (E, "e")):
         table[[ord(c) for c in characters]] = kind
     return table
@@ -211,51 +211,67 @@ def _codec(shared) -> Codec:
     return Codec(shared.value)
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]), pa.int32()),
-                                    pa.array(values, pa.int32()))
+def _encoded(codec: Codec, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """As ``Codec.encode``, with long texts worked on in pieces."""
+    pieces, owners = [], []
+    for i, text in enumerate(texts):
+        for piece in text_pieces(text):
+            pieces.append(piece)
+            owners.append(i)
+    parts = [codec.encode(pieces[start:end]) for start, end in groups_by_size(pieces)]
+    ids, sizes = (np.concatenate([np.zeros(0, np.int32), *column]) for column in zip(*parts))
+    return ids, np.bincount(owners, sizes, len(texts)).astype(np.int64)
 
 
-def _ranges(lists: pa.ListArray) -> list[tuple[int | None, int | None]]:
-    """Where each list lies among the values; None for null."""
-    edges = lists.offsets.to_pylist()
-    return [(a, b) if there else (None, None) for a, b, there in zip(edges, edges[1:], lists.is_valid().to_pylist())]
+def _lists(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values, pa.int32()))
+
+
+def _results(codec: Codec, texts: list[str], wanted: Sequence[str]) -> Iterator[pa.Array]:
+    ids, counts = _encoded(codec, texts)
+    edges = np.append(0, np.cumsum(counts))
+    for name in wanted:
+        if name == "ids":
+            yield _lists(ids, edges)
+        elif name == "ends":
+            upto = np.append(0, np.cumsum(codec.lengths[ids], dtype=np.int64))
+            yield _lists(upto[1:] - np.repeat(upto[edges[:-1]], counts), edges)
+        elif name == "stored_ids":
+            yield pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+        else:
+            yield pa.array([codec.decode(ids[a:b].tolist()) for a, b in zip(edges, edges[1:])], pa.binary())
+
+
+RESULTS = {"ids": ArrayType(IntegerType()), "ends": ArrayType(IntegerType()), "stored_ids": BinaryType(), "decoded": BinaryType()}
 
 
 class ByteBpe:
-    """Columns that encode and decode with one vocabulary, which is sent to the tasks once."""
+    """Encodes and decodes tables with one vocabulary, which is sent to the tasks once."""
 
     def __init__(self, spark: SparkSession, ranks_path: str):
         self.shared = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
-    def encode(self, text: Column) -> Column:
-        """Struct of ``ids`` and ``ends``, the byte at which each token ends in the UTF-8 text.
+    def encode(self, docs: DataFrame, results: Sequence[str] = ("ids",), keep: Sequence[str] | None = None) -> DataFrame:
+        """Encode ``text``; return the columns to keep (by default all) and the results asked for.
 
-        A null text is encoded as an empty one: no tokens.
+        These are ``ids``; ``ends``, the byte at which each token ends in the UTF-8 text; ``stored_ids``, the ids as
+        little-endian unsigned 32-bit integers; and ``decoded``, the bytes that the ids stand for.  They replace
+        columns of their names.  A null text is encoded as an empty one: no tokens.  Texts are encoded and passed on in
+        groups of about a million characters, whatever the number of rows that Spark sends at once.
         """
         shared = self.shared
+        kept = [c for c in (docs.columns if keep is None else keep) if c not in results]
+        schema = StructType([docs.schema[c] for c in kept] + [StructField(name, RESULTS[name]) for name in results])
 
-        @F.arrow_udf("ids array<int>, ends array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            codec = _codec(shared)
-            pieces, owners = [], []
-            for i, text in enumerate(texts.to_pylist()):
-                for piece in text_pieces(text or ""):
-                    pieces.append(piece)
-                    owners.append(i)
-            ids, sizes = [np.zeros(0, np.int32)], []
-            for start, end in groups_by_size(pieces):
-                found, counted = codec.encode(pieces[start:end])
-                ids.append(found)
-                sizes.extend(counted)
-            counts = np.bincount(owners, sizes, len(texts)).astype(np.int64)
-            flat = np.concatenate(ids)
-            # In 32 bits, sums over all texts may wrap; within a text their differences still hold.
-            ends = np.cumsum(codec.lengths[flat], dtype=np.int32)
-            ends -= np.repeat(np.concatenate([[0], ends]).astype(np.int32)[np.cumsum(counts) - counts], counts)
-            return pa.StructArray.from_arrays([_lists(flat, counts), _lists(ends, counts)], ["ids", "ends"])
-
-        return encode(text)
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start, end in ranges_by_sum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_pylist()):
+                    part = batch.slice(start, end - start)
+                    texts = [text or "" for text in part["text"].to_pylist()]
+                    yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], *_results(_codec(shared), texts, results)],
+                                                     [*kept, *results])
+
+        return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(encode, schema)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for; null for null."""
@@ -264,36 +280,35 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
             codec = _codec(shared)
-            values = lists.values.to_numpy()
-            return pa.array([codec.decode(values[start:end].tolist()) if start is not None else None
-                             for start, end in _ranges(lists)], pa.binary())
+            return pa.array((part if (part := row.as_py()) is None else codec.decode(part) for row in lists), pa.binary())
 
         return decode(ids)
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``ids``, ``ends`` (see ``ByteBpe.encode``) and ``decoded``, the bytes that the ids stand for.
+@functools.lru_cache(maxsize=1)
+def _codec(shared) -> Codec:
+    return Codec(shared.value)
 
-    Columns of ``docs`` with these names are replaced.
+
+def tokens_in_text(text: Column, ends: Column, first: int | Column, count: int | Column) -> Column:
+    """The bytes of so many tokens from the given one on (the first is 0), cut from the text by the tokens' ends.
+
+    This needs neither the ids nor the vocabulary.  Null for a null text; empty where there are no such tokens.
     """
-    codec = ByteBpe(docs.sparkSession, ranks_path)
-    return (docs.withColumn("_tokens", codec.encode(F.col("text")))
-            .withColumns({"ids": F.col("_tokens.ids"), "ends": F.col("_tokens.ends")}).drop("_tokens")
-            .withColumn("decoded", codec.decode(F.col("ids"))))
+    first, last = F.lit(first), F.least(F.lit(first) + F.lit(count), F.size(ends))
+    end = lambda tokens: F.when(tokens > 0, F.get(ends, tokens - 1)).otherwise(0)
+    return F.when(first >= last, F.when(text.isNotNull(), F.lit(b""))).otherwise(
+        F.substring(F.encode(text, "UTF-8"), end(first) + 1, end(last) - end(first)))
 
 
-@F.arrow_udf(BinaryType())
-def ids_as_bytes(lists: pa.Array) -> pa.Array:
-    """Ids as little-endian unsigned 32-bit integers."""
-    values = lists.values.to_numpy().astype("<u4")
-    return pa.array([None if start is None else values[start:end].tobytes() for start, end in _ranges(lists)],
-                    pa.binary())
+def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """The documents with ``ids``, ``ends`` and ``decoded``, as ``ByteBpe.encode`` states them."""
+    return ByteBpe(docs.sparkSession, ranks_path).encode(docs, ["ids", "ends", "decoded"])
 
 
 def encoded_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and SHA-256 of the ids and of the decoded bytes for every document."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    tokens = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                         F.sha2(ids_as_bytes("ids"), 256).alias("ids_sha256"),
-                         F.sha2("decoded", 256).alias("decoded_sha256"))
+    codec = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    tokens = codec.encode(read_table(spark, folder, "documents"), ["stored_ids", "decoded"], keep=["doc_id"])
+    return tokens.select("doc_id", F.floor(F.length("stored_ids") / 4).alias("n_tokens"),
+                         F.sha2("stored_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentscope.llm import byte_bpe, token_files
@@ -24,7 +25,7 @@ def vocabularies():
 def texts():
     pick = random.Random(7)
     return ["".join(pick.choice(ALPHABET) for _ in range(pick.randint(0, 40))) for _ in range(5000)] + [
-        "", "'r", "x'll've", "<|endoftext|>", "a" * 3000, "word " * 3000]
+        "", "'r", "x'll've", "<|endoftext|>", "a <|endoftext|> b", "One<|startoftext|>two three", "<|ENDOFTEXT|> x", "a" * 3000, "word " * 3000]
 
 
 def parts(ids, counts):
@@ -40,10 +41,17 @@ def test_byte_bpe_equals_the_library(vocabularies, texts):
     assert [codec.decode(ids) for ids in found] == [t.encode() for t in texts]
 
 
+def test_every_character_is_sliced_as_by_the_library(vocabularies):
+    ranks = byte_bpe.read_ranks(os.path.join(vocabularies, byte_bpe.RANKS_FILE))
+    expected = tiktoken.Encoding("expected", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = ["".join(f"a{chr(p)}1{chr(p)} " for p in points[i:i + 5000]) for i in range(0, len(points), 5000)]
+    assert parts(*byte_bpe.Codec(ranks).encode(texts)) == expected.encode_ordinary_batch(texts)
+
+
 def test_word_tokenizer_equals_the_library(vocabularies, texts):
     path = os.path.join(vocabularies, token_files.TOKENIZER_FILE)
     expected = Tokenizer.from_file(path)
-    expected.encode_special_tokens = True
     with open(path, encoding="utf-8") as definition:
         own = token_files.WordTokenizer(definition.read())
     assert parts(*own.encode(texts)) == [e.ids for e in expected.encode_batch(texts, add_special_tokens=False)]
@@ -97,3 +105,23 @@ def test_encoded_documents(spark, vocabularies):
     rows = byte_bpe.encode_documents(docs, os.path.join(vocabularies, byte_bpe.RANKS_FILE)).collect()
     assert {bytes(r.decoded) for r in rows} == {b"It's fine.", b""}
     assert all(len(r.ids) == len(r.ends) and (r.ends or [0])[-1] == len(r.text or "") for r in rows)
+
+
+def test_results_of_encoding(spark, vocabularies):
+    texts = [None, "", "It's naïve — 12 €", "日本語 " * 5, "word " * 900_000]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "id long, text string, ends int")
+    ranks = byte_bpe.read_ranks(os.path.join(vocabularies, byte_bpe.RANKS_FILE))
+    expected = tiktoken.Encoding("expected", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec = byte_bpe.ByteBpe(spark, os.path.join(vocabularies, byte_bpe.RANKS_FILE))
+    tokens = codec.encode(docs, ["ids", "stored_ids", "ends", "decoded"])
+    cut = byte_bpe.tokens_in_text(F.col("text"), F.col("ends"), 2, 3).alias("cut")
+    rows = tokens.select("*", cut, codec.decode(F.col("ids")).alias("again")).collect()
+    assert len(rows) == len(texts) and set(tokens.columns) == {"id", "text", "ids", "stored_ids", "ends", "decoded"}
+    for row in rows:
+        text = texts[row.id] or ""
+        assert row.ids == expected.encode_ordinary(text)
+        assert np.frombuffer(row.stored_ids, "<u4").tolist() == row.ids
+        assert bytes(row.decoded) == bytes(row.again) == text.encode()
+        # The ends cut the same bytes from the text as the ids stand for.
+        assert row.cut == (None if texts[row.id] is None else expected.decode_bytes(row.ids[2:5]))
+    assert codec.encode(docs.limit(0)).count() == 0
