@@ -39,11 +39,27 @@ def explode_month_starts(df: DataFrame, low: Column, high: Column, first_month:
 
     Rows whose window holds no month start (including low > high) give no rows.
     """
+    months = F.sequence(F.col("_lo"), F.col("_hi"), F.expr("interval 1 month"))
+    return _covering(df, low, high, first_month, last_month).withColumn(out, F.explode(months)).drop("_lo", "_hi")
+
+
+def coverage_changes(df: DataFrame, low: Column, high: Column, first_month: str, last_month: str,
+                     out: str = "month_start") -> DataFrame:
+    """The same months as two changes per row: ``change`` is 1 at the first of them and -1 at the month after the last.
+
+    Running sums of the changes give how many rows cover each month.  Rows that cover none give no changes.
+    """
+    changes = F.array(F.struct(F.col("_lo").alias(out), F.lit(1).alias("change")),
+                      F.struct(F.add_months("_hi", 1).alias(out), F.lit(-1).alias("change")))
+    return (_covering(df, low, high, first_month, last_month).select("*", F.inline(changes)).drop("_lo", "_hi")
+            .filter(F.col(out) <= month_start_of(last_month)))
+
+
+def _covering(df: DataFrame, low: Column, high: Column, first_month: str, last_month: str) -> DataFrame:
+    """Rows that cover a month start of the range, with the first and the last of these."""
     lo = F.greatest(first_month_start_on_or_after(low), month_start_of(first_month))
     hi = F.least(F.trunc(high, "month"), month_start_of(last_month))
-    bounded = df.withColumns({"_lo": lo, "_hi": hi}).filter(F.col("_lo") <= F.col("_hi"))
-    months = F.sequence(F.col("_lo"), F.col("_hi"), F.expr("interval 1 month"))
-    return bounded.withColumn(out, F.explode(months)).drop("_lo", "_hi")
+    return df.withColumns({"_lo": lo, "_hi": hi}).filter(F.col("_lo") <= F.col("_hi"))
 
 
 def month_calendar(df: DataFrame, first_month: str, last_month: str, out: str = "month_start") -> DataFrame:

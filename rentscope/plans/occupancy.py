@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope import constants as K
-from rentscope.functions.columns import as_of_lit, month_text, pct, rnd
-from rentscope.operators.intervals import explode_month_starts, month_calendar, month_range
+from rentscope.functions.columns import as_of_lit, month_text, pct, rnd, safe_div
+from rentscope.operators.intervals import coverage_changes, explode_month_starts, month_calendar, month_range
 from rentscope.sources.tables import Tables
 
 
@@ -31,9 +31,8 @@ def occupancy_trend(tables: Tables, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
 def charge_schedule(tables: Tables, first_month: str = K.DEFAULT_FIRST_MONTH,
                     last_month: str = K.DEFAULT_LAST_MONTH) -> DataFrame:
     """Expected rent: one due charge per lease and calendar month whose first day lies in
-    [lease_start, lease_end + 30 days].  A lease that ends before it starts expects no rent."""
-    leases = (tables.tenants.select("tenant_id", "unit_id", "lease_start", "lease_end", "monthly_rent")
-              .filter(F.col("lease_end") >= F.col("lease_start")))
+    [lease_start, lease_end + 30 days], also for a lease that ends before it starts."""
+    leases = tables.tenants.select("tenant_id", "unit_id", "lease_start", "lease_end", "monthly_rent")
     rows = explode_month_starts(leases, F.col("lease_start"), F.date_add("lease_end", 30), first_month, last_month)
     return rows.select("tenant_id", "unit_id", month_text("month_start").alias("period_month"),
                        F.col("monthly_rent").alias("amount_due"))
@@ -43,29 +42,30 @@ def occupancy_snapshot(tables: Tables, first_month: str = K.DEFAULT_FIRST_MONTH,
                        last_month: str = K.DEFAULT_LAST_MONTH) -> DataFrame:
     """Per property with units and per month: units, leases covering the month's first day, rates.
 
-    Leases are joined to their unit (equi-join on unit_id), expanded to the
-    months they cover and counted per property and month; the counts are
-    left-joined onto a property x month grid built by expanding each property
-    row over the month range, so months without leases still appear.
+    Leases are swept, not expanded: each adds one where its months begin and takes it away where they end, and running
+    sums over a property's months give the leases and rents of each.  So a lease costs two rows, however long it runs.
+    Rents are summed as decimals, as running sums of doubles would keep remainders of ended leases.
     """
     units = tables.units.select("unit_id", "property_id", "market_rent")
     per_property = units.groupBy("property_id").agg(F.count("*").alias("total_units"),
                                                     F.avg("market_rent").alias("mean_market"))
-    leases = tables.tenants.select("unit_id", "lease_start", "lease_end", "monthly_rent")
-    leased = leases.join(units.select("unit_id", "property_id"), "unit_id")
-    covered = explode_month_starts(leased, F.col("lease_start"), F.col("lease_end"), first_month, last_month)
-    counts = covered.groupBy("property_id", "month_start").agg(
-        F.count("*").alias("occupied_units"), F.avg("monthly_rent").alias("mean_actual"))
-    grid = month_calendar(per_property, first_month, last_month)
-    rows = grid.join(counts, ["property_id", "month_start"], "left")
-    occupied = F.coalesce(F.col("occupied_units"), F.lit(0)).cast("long")
+    leases = tables.tenants.select("unit_id", "lease_start", "lease_end", F.col("monthly_rent").cast("decimal(20,8)").alias("rent"))
+    changes = coverage_changes(leases.join(units.select("unit_id", "property_id"), "unit_id"),
+                               F.col("lease_start"), F.col("lease_end"), first_month, last_month)
+    changes = changes.groupBy("property_id", "month_start").agg(
+        F.sum("change").alias("leases"), F.sum(F.when(F.col("rent").isNotNull(), F.col("change"))).alias("rents"),
+        F.sum(F.col("rent") * F.col("change")).alias("rent_sum"))
+    upto = Window.partitionBy("property_id").orderBy("month_start")
+    rows = month_calendar(per_property, first_month, last_month).join(changes, ["property_id", "month_start"], "left")
+    rows = rows.withColumns({name: F.coalesce(F.sum(name).over(upto), F.lit(0)) for name in ("leases", "rents", "rent_sum")})
+    occupied = F.col("leases").cast("long")
     return rows.select(
         "property_id", month_text("month_start").alias("period_month"),
         F.col("total_units").cast("long"), occupied.alias("occupied_units"),
         (F.col("total_units") - occupied).alias("vacant_units"),
         rnd(pct(occupied, "total_units"), 1).alias("occupancy_rate"),
         rnd(F.col("mean_market"), 0).alias("avg_market_rent"),
-        rnd(F.col("mean_actual"), 0).alias("avg_actual_rent"))
+        rnd(safe_div("rent_sum", "rents"), 0).alias("avg_actual_rent"))
 
 
 def occupancy_reported_vs_leases(tables: Tables, first_month: str = K.DEFAULT_FIRST_MONTH,
@@ -84,8 +84,6 @@ def occupancy_reported_vs_leases(tables: Tables, first_month: str = K.DEFAULT_FI
         "reported_rate", "derived_rate")
 
 
-
-
 def vacancy_loss_monthly(tables: Tables, first_month: str | None = None, last_month: str | None = None) -> DataFrame:
     """Per property with units and per month: units without a lease covering the month's first day,
     and the market rent they forgo.

@@ -218,18 +218,20 @@ FILES_PER_MONTH = 16
 def append_month(tables: Tables, target_dir: str, month: str | None) -> None:
     """Replace one period_month partition of the charge table (all months when ``month`` is None).
 
-    Dynamic partition overwrite touches only the months present in the
-    written rows, so other months stay as they are and a rerun writes the
-    same partition again.
+    Other months stay as they are and a rerun writes the same partition again.  A month that no longer has charges
+    is left without rows.
     """
     rows = tables.charges(None if month is None else F.col("period_month") == month)
+    if month is not None and rows.isEmpty():  # a partition overwrite only touches months that have rows
+        rows.drop("period_month").write.mode("overwrite").parquet(f"{target_dir}/period_month={month}")
+        return
     (rows.repartition("period_month", F.col("payment_id") % FILES_PER_MONTH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("period_month").parquet(target_dir))
 
 
 def charge_table_summary(spark: SparkSession, target_dir: str) -> DataFrame:
     """Per period_month of the charge table: charges and total amount due."""
-    return spark.read.parquet(target_dir).groupBy("period_month").agg(
+    return spark.read.schema(RENT_ROLL).parquet(target_dir).groupBy("period_month").agg(
         F.count("*").cast("long").alias("charges"), F.sum("amount_due").alias("amount_due_total"))
 
 

@@ -1,8 +1,7 @@
 WITH months AS (SELECT CAST(m AS DATE) AS ms FROM generate_series((SELECT CAST(MIN(period_month) || '-01' AS DATE) FROM rent_roll), (SELECT CAST(MAX(period_month) || '-01' AS DATE) FROM rent_roll), INTERVAL 1 MONTH) g(m)),
 expected AS (
   SELECT t.tenant_id, strftime(ms, '%Y-%m') AS period_month, t.monthly_rent AS expected_due
-  FROM tenants t JOIN months ON ms >= t.lease_start AND ms <= t.lease_end + 30
-  WHERE t.lease_end >= t.lease_start),
+  FROM tenants t JOIN months ON ms >= t.lease_start AND ms <= t.lease_end + 30),
 billed AS (
   SELECT tenant_id, period_month, SUM(amount_due) AS billed_due FROM (SELECT DISTINCT * FROM rent_roll) c
   GROUP BY tenant_id, period_month)

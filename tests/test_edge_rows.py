@@ -139,7 +139,8 @@ def test_lease_windows_and_reversed_leases(spark):
               "market_rent": 1100.0, "floor": 2, "status": "Active"}]
     t = tables(spark, properties=PROPS, units=units, tenants=leases)
     sched = sorted((r.tenant_id, r.period_month) for r in occupancy.charge_schedule(t).collect())
-    assert sched == [(1, "2025-02"), (1, "2025-03"), (1, "2025-04")]
+    # The second lease ends before it starts, but its window of 30 more days still holds the first of May.
+    assert sched == [(1, "2025-02"), (1, "2025-03"), (1, "2025-04"), (2, "2025-05")]
     snap = {r.period_month: r.occupied_units for r in occupancy.occupancy_snapshot(t, "2025-01", "2025-05").collect()}
     assert snap == {"2025-01": 0, "2025-02": 1, "2025-03": 1, "2025-04": 0, "2025-05": 0}
     expiry = leasing.lease_expiration_detail(t, AS_OF).collect()

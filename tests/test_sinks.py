@@ -66,6 +66,15 @@ def test_month_append_replaces_only_that_month(spark, small):
     assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_month_without_charges_leaves_the_charge_table(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "charges")
+    charges = [{"payment_id": i, "period_month": month, "amount_due": 10.0} for i, month in enumerate(["2025-05", "2025-06", "2025-06"])]
+    for month in (None, "2025-06"):
+        phases.append_month(tables(spark, rent_roll=charges), target, month)
+    phases.append_month(tables(spark, rent_roll=charges[:1]), target, "2025-06")
+    assert [tuple(r) for r in phases.charge_table_summary(spark, target).collect()] == [("2025-05", 1, 10.0)]
+
+
 def test_feature_build_writes_five_tables(spark, small):
     out = tempfile.mkdtemp(prefix="run-")
     t = load_tables(spark, small)
