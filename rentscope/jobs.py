@@ -16,12 +16,13 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope import constants as K
-from rentscope.plans import (bi_model, charts, collections, delivery, document, features, leasing, ledger, loss_to_lease,
-                             maintenance, market_rent, occupancy, phases, portfolio, quality, reconciliation, sketches)
+from rentscope.plans import (bi_model, charts, collections, delivery, document, features, lease_history, leasing, ledger,
+                             loss_to_lease, maintenance, market_rent, occupancy, payment_profile, phases, portfolio, profile,
+                             quality, reconciliation, release, rent_drivers as drivers, sketches)
 from rentscope.session import run_dir
 from rentscope.sources import publish, schemas
 from rentscope.sources.tables import load_tables
-from rentscope.streaming import feeds, postings, tickets
+from rentscope.streaming import collections as rollups, feeds, postings, tickets
 
 
 def _report(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -79,6 +80,7 @@ loss_to_lease_by_type = _report(loss_to_lease.loss_to_lease)
 loss_to_lease_report = _report(loss_to_lease.loss_to_lease_report)
 loss_to_lease_kpi = _report(loss_to_lease.loss_to_lease_kpi)
 market_rent_benchmark = _report(market_rent.market_rent_benchmark)
+rent_drivers = _report(drivers.rent_drivers)
 
 # Maintenance.
 maintenance_cost = _report(maintenance.maintenance_cost)
@@ -104,6 +106,7 @@ property_occupancy = _report(features.property_occupancy)
 property_revenue = _report(features.property_revenue)
 property_maintenance = _report(features.property_maintenance)
 property_scorecard = _report(features.property_scorecard)
+lease_feature_history = _report(lease_history.lease_feature_history)
 charge_features = _report(features.charge_features)
 feature_insights = _report(phases.feature_insights)
 
@@ -124,6 +127,7 @@ portfolio_stats = _report(document.portfolio_stats)
 report_totals = _report(document.report_totals)
 quality_bounds = _report(quality.quality_bounds)
 quality_keys = _report(quality.quality_keys)
+column_profile = _report(profile.column_profile)
 
 # Sketches and reconciliation.
 distinct_payers_monthly = _report(sketches.distinct_payers_monthly)
@@ -144,6 +148,7 @@ unit_turnover = _report(leasing.unit_turnover)
 lease_rent_change = _report(leasing.lease_rent_change)
 receipts_by_method = _report(reconciliation.receipts_by_method)
 unapplied_cash = _report(reconciliation.unapplied_cash)
+receipts_revision_log = _report(reconciliation.receipts_revision_log)
 
 
 # Jobs that write groups of tables.
@@ -154,6 +159,8 @@ chart_datasets = _phase(phases.chart_datasets, "charts")
 kpi_document = _phase(phases.kpi_document, "document")
 report_csv_delivery = _phase(delivery.deliver_reports, "delivery")
 bi_model_build = _phase(bi_model.publish_bi_model, "bi-model")
+anonymous_lease_release = _phase(release.release_leases, "release")
+rolling_payment_profile = _phase(payment_profile.rolling_payment_profile, "payment-profile")
 
 
 def base_table_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -235,3 +242,26 @@ def ticket_history(spark: SparkSession, folder: str, out_dir: str | None = None)
     feed = feeds.table_feed_stream(spark, folder, "ticket_updates", schemas.TICKET_UPDATES, FILES_PER_BATCH)
     feeds.run_to_completion(tickets.keep_images_query(feed, f"{out}/images", f"{out}/checkpoint"))
     return tickets.ticket_history(load_tables(spark, folder).maintenance, tickets.read_images(spark, f"{out}/images"))
+
+
+def sla_breach_alerts(spark: SparkSession, folder: str, out_dir: str | None = None, from_day: date = date(2025, 6, 1),
+                      to_day: date = date(2025, 6, 30), run: int = 0) -> DataFrame:
+    """Follow the ticket change feed and alert for tickets that pass their service level unresolved.
+
+    A later call with one ``out_dir`` and a higher ``run`` takes in new images, raises new alerts and withdraws those
+    that images have disproved.
+    """
+    out = out_dir or run_dir(spark, "alerts")
+    state = tickets.read_ticket_state(spark, load_tables(spark, folder).maintenance, _ticket_log(spark, folder, out))
+    tickets.update_alerts(state, f"{out}/alerts", run, from_day, to_day)
+    return tickets.read_alerts(spark, f"{out}/alerts")
+
+
+def collections_rollup_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Add the posting feed to the stored collection totals; a later call with one ``out_dir`` adds only new postings."""
+    out = out_dir or run_dir(spark, "collections")
+    tables = load_tables(spark, folder)
+    rollups.store_charges(tables, out)
+    feed = feeds.table_feed_stream(spark, folder, "payment_postings", schemas.POSTINGS, FILES_PER_BATCH)
+    feeds.run_to_completion(rollups.collections_query(tables, feed, out, f"{out}/checkpoint"))
+    return rollups.read_collections(spark, out)

@@ -113,9 +113,13 @@ def load_tables(spark: SparkSession, base: str, *, suffix: str = ".parquet", fmt
     return Tables(deduplicated=deduplicated, **frames)
 
 
+def stored_frames(tables: Tables) -> dict[str, DataFrame]:
+    """The tables by their stored names, without those that are not there."""
+    frames = {name: getattr(tables, field) for name, field in _FIELD_OF_TABLE.items()}
+    return {name: frame for name, frame in frames.items() if frame is not None}
+
+
 def register_views(tables: Tables) -> None:
     """Expose the tables to ``spark.sql`` under their stored names."""
-    for name, field in _FIELD_OF_TABLE.items():
-        frame = getattr(tables, field)
-        if frame is not None:
-            frame.createOrReplaceTempView(name)
+    for name, frame in stored_frames(tables).items():
+        frame.createOrReplaceTempView(name)

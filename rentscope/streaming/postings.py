@@ -35,17 +35,10 @@ def ingest_postings(feed: DataFrame, target_dir: str, quarantine_dir: str, check
     written: nothing is lost or doubled.
     """
     ok = F.coalesce(well_formed(feed), F.lit(False))
-    spark = feed.sparkSession
-    spark.createDataFrame([], STORED_POSTINGS).write.mode("append").partitionBy("batch_id", "ingest_date").parquet(target_dir)
+    create_posting_store(feed.sparkSession, target_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["posting_id"]).withColumn("ingest_date", utc_date("ingest_time"))
-        days = [row[0] for row in rows.select("ingest_date").distinct().collect()]  # one value a day
-        stored = (_stored_postings(batch.sparkSession, target_dir)
-                  .filter((F.col("batch_id") != batch_id) & F.col("ingest_date").isin(days)))
-        (rows.join(stored.select("posting_id"), "posting_id", "left_anti").repartition("ingest_date", F.col("posting_id") % 8)
-         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ingest_date")
-         .parquet(f"{target_dir.rstrip('/')}/batch_id={batch_id}"))
+        store_new_postings(batch, batch_id, target_dir)
 
     def start(writer: DataStreamWriter, name: str) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
@@ -55,6 +48,22 @@ def ingest_postings(feed: DataFrame, target_dir: str, quarantine_dir: str, check
             start(feed.filter(~ok).writeStream.format("parquet").option("path", quarantine_dir), "quarantine")]
 
 
+def create_posting_store(spark: SparkSession, target_dir: str) -> None:
+    spark.createDataFrame([], STORED_POSTINGS).write.mode("append").partitionBy("batch_id", "ingest_date").parquet(target_dir)
+
+
+def store_new_postings(batch: DataFrame, batch_id: int, target_dir: str) -> DataFrame:
+    """Store the batch's postings that no other batch has stored, in a folder of the batch's own; return them."""
+    rows = batch.dropDuplicates(["posting_id"]).withColumn("ingest_date", utc_date("ingest_time"))
+    days = [row[0] for row in rows.select("ingest_date").distinct().collect()]  # one value a day
+    stored = (_stored_postings(batch.sparkSession, target_dir)
+              .filter((F.col("batch_id") != batch_id) & F.col("ingest_date").isin(days)))
+    (rows.join(stored.select("posting_id"), "posting_id", "left_anti").repartition("ingest_date", F.col("posting_id") % 8)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ingest_date")
+     .parquet(f"{target_dir.rstrip('/')}/batch_id={batch_id}"))
+    return _stored_postings(batch.sparkSession, target_dir).filter(F.col("batch_id") == batch_id)
+
+
 STORED_POSTINGS = T.StructType([*POSTINGS.fields, T.StructField("batch_id", T.LongType()),
                                 T.StructField("ingest_date", T.DateType())])
 

@@ -129,3 +129,39 @@ def states_at(history: DataFrame, moment: Column) -> DataFrame:
     """The state each ticket was in at a moment; tickets that did not exist yet are left out."""
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
     return history.filter(begun & (F.col("is_current") | (F.col("valid_to") > moment)))
+
+
+ALERT_COLUMNS = ["property_id", "priority", "open_date", "alert_date", "close_date"]
+_ALERTS = T.StructType([*[MAINTENANCE[c] for c in ("ticket_id", "property_id", "priority", "open_date")],
+                        T.StructField("alert_date", T.DateType()), MAINTENANCE["close_date"], T.StructField("raised", T.BooleanType())])
+
+
+def due_alerts(state: DataFrame, from_day: date, to_day: date) -> DataFrame:
+    """Tickets that pass their service level unresolved on one of these days."""
+    alert = F.date_add("open_date", sla_days("priority") + 1)
+    unresolved = F.col("close_date").isNull() | (F.col("close_date") >= F.col("alert_date"))
+    return (state.withColumn("alert_date", alert).filter(F.col("alert_date").between(as_of_lit(from_day), as_of_lit(to_day)) & unresolved)
+            .select("ticket_id", *ALERT_COLUMNS))
+
+
+def update_alerts(state: DataFrame, log_dir: str, run: int, from_day: date, today: date) -> None:
+    """Log what changed since the runs before: alerts to raise (new or with other details) and alerts to withdraw.
+
+    To be called each day, and after late images: alerts come from the dates, so a ticket needs no new image for its
+    own.  ``run`` numbers the calls; one repeated after a failure writes the same changes again.
+    """
+    spark = state.sparkSession
+    create_upsert_log(spark, log_dir, _ALERTS)
+    log = spark.read.schema(T.StructType([*_ALERTS.fields, T.StructField("batch_id", T.LongType())])).parquet(log_dir)
+    earlier = log.filter(F.col("batch_id") < run).groupBy("ticket_id").agg(F.max_by(F.struct(*ALERT_COLUMNS, "raised"), "batch_id").alias("old"))
+    now = due_alerts(state, from_day, today).select("ticket_id", F.struct(*ALERT_COLUMNS, F.lit(True).alias("raised")).alias("new"))
+    both = now.join(earlier.filter("old.raised"), "ticket_id", "full_outer").filter(~F.col("new").eqNullSafe(F.col("old")))
+    latest = F.coalesce("new", "old")
+    (both.select("ticket_id", *[latest[c].alias(c) for c in ALERT_COLUMNS], F.col("new").isNotNull().alias("raised"))
+     .write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/batch_id={run}"))
+
+
+def read_alerts(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Alerts that are raised and not withdrawn."""
+    current = read_upsert_log(spark, log_dir, ["ticket_id"], [*ALERT_COLUMNS, "raised"], schema=_ALERTS)
+    return current.filter("raised").select("ticket_id", *ALERT_COLUMNS)

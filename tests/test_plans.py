@@ -12,7 +12,8 @@ from rentscope import jobs
 WRITING = {"base_table_load", "base_export_csv", "feature_build", "adhoc_reports", "workbook_reports",
            "chart_datasets", "kpi_document", "full_refresh", "monthly_charge_append", "postings_stream_ingest",
            "daily_receipts_stream", "ticket_state_merge", "open_ticket_sla_current",
-           "ticket_history", "report_csv_delivery", "bi_model_build"}
+           "ticket_history", "report_csv_delivery", "bi_model_build", "anonymous_lease_release", "rolling_payment_profile",
+           "sla_breach_alerts", "collections_rollup_store", "missed_rent_forecast"}
 READ_ONLY = [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
              if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITING]
 
