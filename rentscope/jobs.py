@@ -16,7 +16,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope import constants as K
-from rentscope.plans import (bi_model, charts, collections, delivery, document, features, lease_history, leasing, ledger,
+from rentscope.plans import (bi_model, charts, collections, delivery, document, features, forecast, lease_history, leasing, ledger,
                              loss_to_lease, maintenance, market_rent, occupancy, payment_profile, phases, portfolio, profile,
                              quality, reconciliation, release, rent_drivers as drivers, sketches)
 from rentscope.session import run_dir
@@ -107,6 +107,7 @@ property_revenue = _report(features.property_revenue)
 property_maintenance = _report(features.property_maintenance)
 property_scorecard = _report(features.property_scorecard)
 lease_feature_history = _report(lease_history.lease_feature_history)
+rent_outlook = _report(forecast.rent_outlook)
 charge_features = _report(features.charge_features)
 feature_insights = _report(phases.feature_insights)
 
@@ -160,6 +161,7 @@ kpi_document = _phase(phases.kpi_document, "document")
 report_csv_delivery = _phase(delivery.deliver_reports, "delivery")
 bi_model_build = _phase(bi_model.publish_bi_model, "bi-model")
 anonymous_lease_release = _phase(release.release_leases, "release")
+missed_rent_forecast = _phase(forecast.missed_rent_forecast, "missed-rent")
 rolling_payment_profile = _phase(payment_profile.rolling_payment_profile, "payment-profile")
 
 

@@ -27,21 +27,21 @@ def charge_balances(tables: Tables, before_month: str) -> DataFrame:
     arrived.  ``change`` and ``opened`` are how the balance, if above 0, and the number of open charges changed.
     """
     charges = tables.charges(F.col("period_month") < before_month).select(
-        "payment_id", "tenant_id", month_start("period_month").alias("charged"), _exact("amount_due").alias("due"))
+        "payment_id", "tenant_id", "property_id", month_start("period_month").alias("charged"), _exact("amount_due").alias("due"))
     posted = (tables.distinct_postings()
               .groupBy("payment_id", next_month_start(utc_date("ingest_time")).alias("counted"))
               .agg(F.sum(_exact("amount")).alias("amount")))
     first = F.add_months("charged", 1)
     steps = F.array(F.struct(first.alias("at"), F.lit(0).cast("decimal(38,8)").alias("amount")),
                     F.struct(F.greatest(first, "counted").alias("at"), F.coalesce("amount", F.lit(0)).cast("decimal(38,8)").alias("amount")))
-    rows = (charges.join(posted, "payment_id", "left").select("payment_id", "tenant_id", "charged", "due", F.inline(steps))
-            .groupBy("payment_id", "tenant_id", "charged", "due", "at").agg(F.sum("amount").alias("amount")))
+    rows = (charges.join(posted, "payment_id", "left").select("payment_id", "tenant_id", "property_id", "charged", "due", F.inline(steps))
+            .groupBy("payment_id", "tenant_id", "property_id", "charged", "due", "at").agg(F.sum("amount").alias("amount")))
     in_order = Window.partitionBy("payment_id").orderBy("at")
     left = F.col("due") - F.sum("amount").over(in_order)
     owed = F.greatest(F.round(left, 2).cast("decimal(30,2)"), F.lit(0).cast("decimal(30,2)"))
     rows = rows.withColumns({"left": left, "owed": owed})
     before = F.coalesce(F.lag("owed").over(in_order), F.lit(0).cast("decimal(30,2)"))
-    return rows.select("tenant_id", "charged", "at", "left", (F.col("owed") - before).alias("change"),
+    return rows.select("tenant_id", "property_id", "charged", "at", "left", (F.col("owed") - before).alias("change"),
                        (flag(F.col("owed") > 0) - flag(before > 0)).alias("opened"))
 
 
@@ -63,17 +63,17 @@ def lease_states(tables: Tables, balances: DataFrame, next_month: bool = False)
     own = F.col("at") == F.add_months("charged", 1)
     months = balances.groupBy("tenant_id", "at").agg(
         F.count_if(own).alias("prior_charges"), F.sum("opened").alias("prior_open"), F.sum("change").alias("prior_owed"),
-        F.sum(F.when(own, F.col("left"))).alias("left"))
+        F.sum(F.when(own, F.col("left"))).alias("left"), F.max(F.when(own, F.col("property_id"))).alias("property_id"))
     # What changed at the start of a later month was not known at the start of this one.
     known = Window.partitionBy("tenant_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0 if next_month else -1)
     totals = ["prior_charges", "prior_open", "prior_owed"]
-    rows = months.select("tenant_id", (F.col("at") if next_month else F.add_months("at", -1)).alias("month"), "left",
+    rows = months.select("tenant_id", (F.col("at") if next_month else F.add_months("at", -1)).alias("month"), "left", "property_id",
                          *[F.coalesce(F.sum(c).over(known), F.lit(0)).alias(c) for c in totals])
     leases = tables.tenants.select("tenant_id", "unit_id", "lease_end")
     rows = totals_as_of(rows.filter(F.col("left").isNotNull()).join(leases, "tenant_id"), _ticket_changes(tables),
                         "unit_id", "month", ["open_tickets"])
     return rows.select(
-        "tenant_id", "month", days_between("lease_end", "month").alias("days_to_expiry"), F.col("prior_charges").cast("long"),
+        "tenant_id", "property_id", "month", days_between("lease_end", "month").alias("days_to_expiry"), F.col("prior_charges").cast("long"),
         F.col("prior_open").cast("long"), rnd("prior_owed", 2).alias("prior_owed"), F.col("open_tickets").cast("long"),
         flag(F.round("left", 2) > 0).alias("missed"))
 

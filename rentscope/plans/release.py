@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.columns import rnd
@@ -39,11 +39,11 @@ def release_leases(spark: SparkSession, tables: Tables, out_dir: str, k: int = 1
               .select(*LEVELS[0], rnd("monthly_rent", -2).alias("monthly_rent"), "known"))
     levels = detail_levels(leases.filter("known"), k).select(F.struct(*LEVELS[0]).alias("_group"), "detail_level")
     group = F.when(F.col("known"), F.struct(*LEVELS[0]))
-    counts = Observation()
-    judged = leases.join(levels, group.eqNullSafe(F.col("_group")), "left").observe(
-        counts, F.count_if(F.col("detail_level").isNull()).alias("withheld"))
+    judged = leases.join(levels, group.eqNullSafe(F.col("_group")), "left")
     shown = [F.when(F.col("detail_level") <= sum(name in level for level in LEVELS), F.col(name)).alias(name) for name in LEVELS[0]]
     published = judged.filter(F.col("detail_level").isNotNull()).select("detail_level", *shown, "monthly_rent")
     published.orderBy(*published.columns).write.mode("overwrite").parquet(f"{out_dir}/leases")
-    spark.range(1).select(F.lit(counts.get["withheld"]).alias("leases")).write.mode("overwrite").parquet(f"{out_dir}/withheld")
-    return spark.read.schema(published.schema).parquet(f"{out_dir}/leases")
+    released = spark.read.schema(published.schema).parquet(f"{out_dir}/leases")
+    withheld = tables.tenants.count() - released.count()  # both from the files' footers
+    spark.range(1).select(F.lit(withheld).alias("leases")).write.mode("overwrite").parquet(f"{out_dir}/withheld")
+    return released
