@@ -18,6 +18,7 @@ A class with too few strings to tell is judged together with those around it.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,24 +47,57 @@ P_STEPS = 100
 SURELY_RANDOM = 0.8
 LENGTH_CLASSES = 11
 MASK = "[secret]"
+BLOCK = 4096
 
 SPAN = "struct<start:int,kind:int,end:int,found:string>"
 
 
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """Work out ``value`` once for an expression that uses it several times."""
+    return F.element_at(F.transform(F.array(value), then), 1)
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each entry joined with all entries before it.
+
+    Every step joins the entries with those twice as far back as the step before, so the time grows hardly faster than
+    the number of entries.
+    """
+    def reach(so_far: Column, back: Column) -> Column:
+        n = F.size(so_far)
+        joined = F.zip_with(F.slice(so_far, 1, n - back), F.slice(so_far, back + 1, n - back), join)
+        return F.when(n > back, F.concat(F.slice(so_far, 1, back), joined)).otherwise(so_far)
+
+    return F.aggregate(F.array(*[F.lit(1 << i) for i in range(30)]), values, reach)
+
+
 def _spans(text: Column, pattern: str, kind: int) -> Column:
     """The pattern's matches, leftmost first and not overlapping, with their places in code points."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    def placed(parts: Column) -> Column:
+        sizes = F.zip_with(parts["gaps"], parts["found"], lambda gap, found: F.length(gap) + F.coalesce(F.length(found), F.lit(0)))
+        return F.filter(F.zip_with(_running(sizes, lambda a, b: a + b), parts["found"], lambda end, found: F.struct(
+            (end - F.length(found)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), found.alias("found"))),
+            lambda span: span["found"].isNotNull())
+
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"))
+    return F.when(text.rlike(pattern), _with(parts, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
 
-    def add(so_far: Column, part: Column) -> Column:
-        begin = so_far["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["found"].alias("found"))
-        return F.struct(end.alias("at"), F.when(part["found"].isNull(), so_far["spans"]).otherwise(
-            F.array_append(so_far["spans"], span)).alias("spans"))
+def _apart(candidates: Column, known: Column) -> Column:
+    """Candidates that overlap no known span: those before end by their start, those after start from their end on."""
+    last = 1 << 30
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda end: end["spans"])).otherwise(
-        F.array().cast(f"array<{SPAN}>"))
+    def compare(spans: Column) -> Column:
+        is_known = lambda span: span["kind"] < 3
+        ended = _running(F.transform(spans, lambda s: F.when(is_known(s), s["end"]).otherwise(0)), lambda a, b: F.greatest(a, b))
+        begun = F.reverse(_running(F.reverse(F.transform(spans, lambda s: F.when(is_known(s), s["start"]).otherwise(last))),
+                                   lambda a, b: F.least(a, b)))
+        judged = F.arrays_zip(spans.alias("span"), ended.alias("ended"), begun.alias("begun"))
+        return F.transform(F.filter(judged, lambda j: ~is_known(j["span"]) & (j["ended"] <= j["span"]["start"])
+                                    & (j["begun"] >= j["span"]["end"])), lambda j: j["span"])
+
+    return F.when((F.size(known) == 0) | (F.size(candidates) == 0), candidates).otherwise(
+        _with(F.array_sort(F.concat(known, candidates)), compare))
 
 
 def known_secrets(text: Column) -> Column:
@@ -116,9 +150,8 @@ def _length_class(span: Column) -> Column:
 
 def _candidates(text: Column, known: Column) -> Column:
     """Long strings outside the known secrets, with their length class and p-value."""
-    apart = lambda span: ~F.exists(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
     long_enough = lambda span: span["end"] - span["start"] >= CANDIDATE_LENGTH
-    tested = F.transform(F.filter(_spans(text, CANDIDATE, 3), lambda span: long_enough(span) & apart(span)), lambda span: F.struct(
+    tested = F.transform(_apart(F.filter(_spans(text, CANDIDATE, 3), long_enough), known), lambda span: F.struct(
         span.alias("span"), _length_class(span).alias("length"), randomness(span["found"]).alias("p")))
     return F.filter(tested, lambda c: c["p"].isNotNull())
 
@@ -176,20 +209,32 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             .withColumn("random", F.transform(F.filter(_candidates(text, F.col("known")), passing), lambda c: c["span"])))
 
 
-def mask_secrets(docs: DataFrame) -> DataFrame:
-    """Replace every secret in ``text`` by a mark; the other columns stay."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """Part of a text cut into blocks of BLOCK characters; only the blocks that it touches are looked at."""
+    first = F.floor(start / BLOCK).cast("int")
+    touched = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+    return F.when(end > start, F.substring(touched, start - first * BLOCK + 1, end - start)).otherwise("")
+
 
-    def cut(so_far: Column, span: Column) -> Column:
-        before = F.substring("text", so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
-        new = F.when(span["start"] >= so_far["at"], F.concat(so_far["parts"], F.array(before, F.lit(MASK))))
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.coalesce(new, so_far["parts"]).alias("parts"))
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with a mark for each span; spans that overlap share one."""
+    def replace(of: Column) -> Column:
+        ends = _running(F.transform(of["spans"], lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        # Each span, and the end of the text, with the end of all spans before it.
+        starts = F.concat(F.transform(of["spans"], lambda s: s["start"]), F.array(F.length(text)))
+        parts = F.zip_with(F.concat(F.array(F.lit(0)), ends), starts, lambda end, start: F.when(
+            start >= end, _between(of["blocks"], end, start)))
+        return F.array_join(parts, MASK)  # leaves out the nulls of spans within others
 
-    spans = F.array_sort(F.concat("known", "random"))
-    masked = F.aggregate(spans, start, cut, lambda end: F.concat(
-        F.array_join(end["parts"], ""), F.substring("text", end["at"] + 1, F.length("text"))))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), 0)
+    return _with(F.struct(blocks.alias("blocks"), F.array_sort(spans).alias("spans")), replace)
+
+
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """Replace every secret in ``text`` by a mark; the other columns stay."""
+    spans = F.concat("known", "random")
     found = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"))
-    masked = found.select("row", F.when(F.size(spans) > 0, masked).otherwise(F.col("text")).alias("masked"))
+    masked = found.select("row", F.when(F.size(spans) > 0, _masked(F.col("text"), spans)).otherwise(F.col("text")).alias("masked"))
     return masked.select(*[F.col("masked").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
