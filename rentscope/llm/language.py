@@ -85,7 +85,8 @@ def learn_profiles(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
                                                   pa.array(counts)], ["lang", "gram", "n"])
 
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    rows = (docs.select("doc_id", "lang", "text").join(sample, ["doc_id", "lang"])
+    # The sample's size is bounded, so the texts stay where they are.
+    rows = (docs.select("doc_id", "lang", "text").join(F.broadcast(sample), ["doc_id", "lang"])
             .select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
             .withColumn("place", F.row_number().over(best) - 1).filter(F.col("place") < PROFILE_SIZE)
