@@ -1,9 +1,9 @@
 """Batch phases that build and write whole groups of tables for one as-of date.
 
 Each run writes its tables to folders of its own, ``<table>/as_of=<date>/run=<time>``
-(charge-grain tables further by ``period_month``), and then records itself in
-``<table>/_runs``.  Readers take the newest recorded run, so a rerun replaces all
-rows of the one before, also with none, and a failed run leaves the earlier
+(charge-grain tables further by ``period_month``).  Spark marks a folder that was
+written to the end, and readers take the newest marked one.  So a rerun replaces
+all rows of the one before, also with none, and a failed run leaves the earlier
 table readable.
 """
 
@@ -20,7 +20,7 @@ from rentscope import constants as K
 from rentscope.plans import charts, collections, document, features, leasing, loss_to_lease, maintenance, portfolio
 from rentscope.session import run_dir
 from rentscope.sources.schemas import RENT_ROLL
-from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables
+from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables, files_matching
 
 Builder = Callable[[Tables, date], DataFrame]
 
@@ -31,31 +31,26 @@ def write_table(df: DataFrame, path: str, as_of: date, by_month: bool = False, f
     writer = df.write.partitionBy(*["period_month"] * by_month)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
-    writer.format(fmt).save(_run_folder(path, as_of, run))
-    done = df.sparkSession.createDataFrame([(as_of.isoformat(), run)], RUNS_SCHEMA)
-    done.coalesce(1).write.mode("append").parquet(f"{path}/_runs")
+    writer.format(fmt).save(f"{_versions(path, as_of)}{run}")
 
 
-RUNS_SCHEMA = "as_of string, run string"
-
-
-def _run_folder(path: str, as_of: date, run: str) -> str:
-    return f"{path}/as_of={as_of.isoformat()}/run={run}"
+def _versions(path: str, as_of: date) -> str:
+    """What the folders of all versions for an as-of date start with."""
+    return f"{path}/as_of={as_of.isoformat()}/run="
 
 
 def read_written(spark: SparkSession, path: str, as_of: date, fmt: str = "parquet", schema=None) -> DataFrame:
-    """The newest version of a written table for an as-of date.
+    """The newest finished version of a written table for an as-of date.
 
     CSV tables need ``schema``, and so do tables split by month, which have no files when they have no rows.
     """
-    run = (spark.read.schema(RUNS_SCHEMA).parquet(f"{path}/_runs").filter(F.col("as_of") == as_of.isoformat())
-           .agg(F.max("run")).first()[0])
-    if run is None:
+    finished = files_matching(spark, f"{_versions(path, as_of)}*/_SUCCESS")
+    if not finished:
         raise ValueError(f"{path} has no finished run for {as_of}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.options(**CSV_READ_OPTIONS)
-    return reader.format(fmt).load(_run_folder(path, as_of, run))
+    return reader.format(fmt).load(max(finished).removesuffix("/_SUCCESS"))
 
 
 def with_shared_charges(tables: Tables) -> Tables:
@@ -81,18 +76,19 @@ CONCURRENT_WRITES = 4
 
 
 def _write_all(spark: SparkSession, tables: Tables, out_dir: str, as_of: date,
-               builders: Mapping[str, tuple[Builder, bool]], fmt: str = "parquet") -> None:
-    """Write every table of a phase; the jobs are submitted from a few threads so that
-    small tables do not leave the cluster idle.  The first failure is raised."""
+               builders: Mapping[str, tuple[Builder, bool]], fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Write every table of a phase and return them as written; the jobs are submitted from a few
+    threads so that small tables do not leave the cluster idle.  The first failure is raised."""
     from concurrent.futures import ThreadPoolExecutor
 
     def write(item):
         name, (build, by_month) = item
-        write_table(build(tables, as_of), f"{out_dir}/{name}", as_of, by_month, fmt)
+        rows = build(tables, as_of)
+        write_table(rows, f"{out_dir}/{name}", as_of, by_month, fmt)
+        return name, read_written(spark, f"{out_dir}/{name}", as_of, fmt, rows.schema)
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        for future in [pool.submit(write, item) for item in builders.items()]:
-            future.result()
+        return dict(pool.map(write, builders.items()))
 
 
 FEATURE_TABLES: dict[str, tuple[Builder, bool]] = {
@@ -160,37 +156,29 @@ def feature_insights(tables: Tables) -> DataFrame:
 def feature_build(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
     """Build and write the five feature tables; returns the written scorecard."""
     tables = with_shared_charges(tables)
-    _write_all(spark, tables, out_dir, as_of, FEATURE_TABLES)
-    card = read_written(spark, f"{out_dir}/f_property_kpis", as_of)
-    return card.select("property_id", "name", "performance_score", "performance_grade")
+    written = _write_all(spark, tables, out_dir, as_of, FEATURE_TABLES)
+    return written["f_property_kpis"].select("property_id", "name", "performance_score", "performance_grade")
 
 
 def adhoc_reports(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF,
                   fmt: str = "parquet") -> DataFrame:
     """Build and write the eight report tables (Parquet, or header CSV); returns the headline totals."""
     tables = with_shared_charges(tables)
-    _write_all(spark, tables, out_dir, as_of, REPORT_TABLES, fmt)
-
-    def report(name: str) -> DataFrame:
-        schema = REPORT_TABLES[name][0](tables, as_of).schema
-        return read_written(spark, f"{out_dir}/{name}", as_of, fmt, schema)
-
-    return document.totals_of(report("a1_delinquency"), report("a2_lease_expiration_detail"), report("a3_loss_to_lease"),
-                              report("a4_maintenance_cost"), report("a4_sla_breaches"), report("a5_ysr_portfolio"))
+    written = _write_all(spark, tables, out_dir, as_of, REPORT_TABLES, fmt)
+    return document.totals_of(*[written[name] for name in (
+        "a1_delinquency", "a2_lease_expiration_detail", "a3_loss_to_lease", "a4_maintenance_cost", "a4_sla_breaches", "a5_ysr_portfolio")])
 
 
 def workbook_reports(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
     """Write the report sheets with their colour-band columns; returns one row per sheet."""
     tables = with_shared_charges(tables)
-    _write_all(spark, tables, out_dir, as_of, WORKBOOK_SHEETS)
-    return written_summary(tables, out_dir, as_of, WORKBOOK_SHEETS)
+    return written_summary(_write_all(spark, tables, out_dir, as_of, WORKBOOK_SHEETS))
 
 
 def chart_datasets(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
     """Write the ten chart datasets; returns one row per dataset."""
     tables = with_shared_charges(tables)
-    _write_all(spark, tables, out_dir, as_of, CHART_DATASETS)
-    return written_summary(tables, out_dir, as_of, CHART_DATASETS)
+    return written_summary(_write_all(spark, tables, out_dir, as_of, CHART_DATASETS))
 
 
 def kpi_document(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
@@ -200,15 +188,10 @@ def kpi_document(spark: SparkSession, tables: Tables, out_dir: str, as_of: date
     return document.portfolio_stats(tables, as_of)
 
 
-def written_summary(tables: Tables, out_dir: str, as_of: date,
-                    builders: Mapping[str, tuple[Builder, bool]]) -> DataFrame:
-    """table_name and rows of each written table (this as-of date's partition)."""
-    parts = []
-    for name, (build, _) in builders.items():
-        written = read_written(tables.rent_roll.sparkSession, f"{out_dir}/{name}", as_of, schema=build(tables, as_of).schema)
-        parts.append(written.agg(F.count("*").cast("long").alias("rows"))
-                     .select(F.lit(name).alias("table_name"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+def written_summary(written: Mapping[str, DataFrame]) -> DataFrame:
+    """table_name and rows of each written table."""
+    return reduce(DataFrame.unionByName, [table.agg(F.count("*").cast("long").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+                                          for name, table in written.items()])
 
 
 # At most so many files hold a month of the charge table.

@@ -94,6 +94,13 @@ def table_path(base: str, name: str, suffix: str = ".parquet") -> str:
     return f"{base.rstrip('/')}/{name}{suffix}"
 
 
+def files_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, on whatever file system it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(status.getPath()) for status in found or []]
+
+
 def read_table(spark: SparkSession, base: str, name: str, suffix: str = ".parquet",
                fmt: str = "parquet") -> DataFrame:
     """Read one stored table with its declared schema."""

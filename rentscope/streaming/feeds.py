@@ -119,11 +119,6 @@ def compact_upsert_log(spark: SparkSession, log_dir: str, compacted_dir: str, ke
     return int(upto)
 
 
-def _latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("row"))
-    return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in columns])
-
-
 def _current(spark: SparkSession, log: DataFrame, compacted_dir: str, keys: Sequence[str],
              columns: Sequence[str], before: int | None = None) -> DataFrame:
     """Newest snapshot (older than batch ``before``, if given) plus the log batches after it,
