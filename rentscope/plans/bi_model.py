@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables
+from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables, put_in_place
 
 # Published table: the base table, its own key if it is a dimension, and its references to dimensions.
 MODEL = {
@@ -26,22 +27,27 @@ DIMENSIONS = {key: field for field, key, _ in MODEL.values() if key}
 def publish_bi_model(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
     """Write the model's six tables as header CSV folders, each in place of its earlier version.
 
+    All tables are written aside first and then renamed, so a run that fails leaves the earlier model whole; what was
+    replaced is kept under ``_replaced``.
+
     Each dimension gets one more member, 'Unknown'; references that are null or
     name no row of their dimension point to it, so joining a fact to its
     dimensions keeps every row.  Returns per table the rows published, without
     the unknown member, and the references that point to one.
     """
-    unknown = unknown_keys(tables)
-    summary = []
+    unknown, run = unknown_keys(tables), uuid.uuid4().hex
+    schemas, summary = {}, []
     for name, (field, key, references) in MODEL.items():
         rows = tables.charges() if field == "rent_roll" else getattr(tables, field).distinct()
         schema = rows.schema
         linked = _linked(rows, references, tables, unknown)
         if key:
             linked = linked.unionByName(_unknown_member(spark, schema, [key, *references], unknown))
-        path = f"{out_dir}/{name}"
-        linked.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        written = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+        linked.write.options(**CSV_OPTIONS).csv(f"{out_dir}/_staged/{run}/{name}")
+        schemas[name] = schema
+    for name, (_, key, references) in MODEL.items():
+        put_in_place(spark, f"{out_dir}/_staged/{run}/{name}", f"{out_dir}/{name}", f"{out_dir}/_replaced/{run}/{name}")
+        written = spark.read.schema(schemas[name]).options(**CSV_READ_OPTIONS).csv(f"{out_dir}/{name}")
         if key:
             written = written.filter(~F.col(key).eqNullSafe(F.lit(unknown[key])))
         dangling = [F.count_if(F.col(c) == unknown[c]) for c in references]

@@ -101,6 +101,22 @@ def files_matching(spark: SparkSession, pattern: str) -> list[str]:
     return [str(status.getPath()) for status in found or []]
 
 
+def put_in_place(spark: SparkSession, staged: str, final: str, replaced: str) -> None:
+    """Rename a finished folder to its final name; an earlier folder of that name is kept as ``replaced``.
+
+    The final name is missing only between two renames, not while the folder is written.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source, target, away = (hadoop.Path(path) for path in (staged, final, replaced))
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.exists(target):
+        system.mkdirs(away.getParent())
+        if not system.rename(target, away):
+            raise OSError(f"{final} could not be moved to {replaced}")
+    if not system.rename(source, target):
+        raise OSError(f"{staged} could not be moved to {final}")
+
+
 def read_table(spark: SparkSession, base: str, name: str, suffix: str = ".parquet",
                fmt: str = "parquet") -> DataFrame:
     """Read one stored table with its declared schema."""

@@ -4,6 +4,7 @@ import os
 import tempfile
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentscope import jobs
@@ -138,3 +139,31 @@ def test_jobs_take_dates_and_folders(spark, small):
     out = tempfile.mkdtemp(prefix="run-")
     assert jobs.adhoc_reports(spark, small, out_dir=out, as_of=date(2025, 8, 1), fmt="csv").count() == 1
     assert os.listdir(f"{out}/a4_sla_breaches").count("as_of=2025-08-01") == 1
+
+
+def test_failed_delivery_leaves_the_earlier_one_whole(spark, small, tmp_path):
+    t, out = load_tables(spark, small), str(tmp_path)
+    first = {r.report_name: r.data_rows for r in delivery.deliver_reports(spark, t, out).collect()}
+    model = {r.table_name: r.published_rows for r in bi_model.publish_bi_model(spark, t, f"{out}/model").collect()}
+    # The last tables to be written can't be: their source fails when it is read.
+    broken = t.maintenance.withColumn("status", F.raise_error(F.lit("made up for the test")).cast("string"))
+    for publish, folder in ((delivery.deliver_reports, out), (bi_model.publish_bi_model, f"{out}/model")):
+        with pytest.raises(Exception):
+            publish(spark, t.with_frames(maintenance=broken), folder)
+    lines = lambda folder: spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(folder).count()
+    assert {name: lines(f"{out}/{name}") for name in first} == first
+    assert all(lines(f"{out}/model/{name}") in (rows, rows + 1) for name, rows in model.items())
+
+
+def test_large_amounts_are_written_in_full(spark, tmp_path):
+    charge = {"payment_id": 1, "tenant_id": 1, "unit_id": 1, "property_id": 1, "period_month": "2025-06", "amount_due": 12345678.5, "amount_paid": 0.0}
+    t = tables(spark, properties=[{"property_id": 1, "name": "Elm"}], rent_roll=[charge])
+    delivery.deliver_reports(spark, t, str(tmp_path))
+    text = "".join(r.value for r in spark.read.text(str(tmp_path / "adhoc5_ysr_by_property")).collect())
+    assert "E7" not in text and "1234567" in text
+
+
+def test_numbers_are_written_as_before(spark):
+    values = [0.0, 66.4, 100.0, -1234.55, 9999999.25, 12345678.5, None]
+    found = spark.createDataFrame([(v,) for v in values], "v double").select(delivery.plain_number(F.col("v"))).collect()
+    assert [r[0] for r in found] == [v if v is None else str(v) for v in values]
