@@ -8,7 +8,6 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
