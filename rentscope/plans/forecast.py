@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentscope import constants as K
 from rentscope.functions.columns import month_start, month_text
-from rentscope.plans.lease_history import charge_balances, following, lease_states
+from rentscope.plans.lease_history import charge_balances, lease_states
 from rentscope.sources.tables import Tables
 
 # A property's own share of missed months counts in full only when it rests on many more lease-months than this.
