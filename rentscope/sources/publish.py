@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.sources import schemas
-from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables, load_tables, read_table, table_path
+from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables, load_tables, table_path
 
 CORRUPT = "_corrupt_record"
 REJECTED = "_rejected"
