@@ -8,13 +8,14 @@ Network and training are plain numpy.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
 from rentscope.llm.corpus import read_table
 
@@ -22,8 +23,10 @@ EMBEDDING, WIDTH, STRIDE, FILTERS = 8, 8, 2, 32
 # A chunk is two blocks; the next one starts a block later.
 BLOCK = 512
 BLOCKS_AT_ONCE = 256
-# Training: documents per label, chunks of each, and passes over them.
+CHUNK = 2 * BLOCK + WIDTH - STRIDE
+# Training: documents per label, chunks of each that are sent to the driver and that one pass looks at, and passes.
 SAMPLE_PER_LABEL = 1500
+CHUNKS_SENT = 24
 CHUNKS = 6
 PASSES = 8
 MINIBATCH = 32
@@ -82,26 +85,36 @@ class Network:
         return [self.embedding, self.filters, self.offsets, self.weights, self.bias]
 
 
-def _some_chunks(text: str, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer(text.encode(), np.uint8)
-    starts = rng.permutation(max(1, -(-len(data) // BLOCK) - 1))[:CHUNKS] * BLOCK
-    rows = np.zeros((CHUNKS, 2 * BLOCK + WIDTH - STRIDE), np.uint8)
-    for row, start in zip(rows, starts):
-        part = data[start:start + len(row)]
-        row[:len(part)] = part
-    return rows, np.arange(CHUNKS) < len(starts)
+def training_chunks(text: str) -> list[bytes]:
+    """The chunks of a text, or ``CHUNKS_SENT`` of them picked by a hash of the text: so a long one takes no more room."""
+    data = text.encode()
+    starts = np.arange(max(1, -(-len(data) // BLOCK) - 1)) * BLOCK
+    if len(starts) > CHUNKS_SENT:
+        starts = np.random.default_rng(zlib.crc32(data)).choice(starts, CHUNKS_SENT, replace=False)
+    return [data[i:i + CHUNK] for i in starts]
 
 
-def train(texts: list[str], labels: list[int], good_share: float, seed: int = 0) -> Network:
-    """Fit a network by Adam; ``good_share`` is the share of label 1 among all documents, not in this sample."""
+def _some_chunks(chunks: list[bytes], rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    picked = rng.permutation(len(chunks))[:CHUNKS]
+    rows = np.zeros((CHUNKS, CHUNK), np.uint8)
+    for row, i in zip(rows, picked):
+        row[:len(chunks[i])] = np.frombuffer(chunks[i], np.uint8)
+    return rows, np.arange(CHUNKS) < len(picked)
+
+
+def train(documents: list[list[bytes]], labels: list[int], good_share: float, seed: int = 0) -> Network:
+    """Fit a network to the documents' chunks by Adam.
+
+    ``good_share`` is the share of label 1 among all documents, not in this sample.
+    """
     rng = np.random.default_rng(seed)
     network, targets = Network.random(rng), np.array(labels, np.float32)
     means, squares = ([np.zeros_like(p) for p in network.parameters()] for _ in range(2))
     steps = 0
     for done in range(PASSES):
-        order = rng.permutation(len(texts))
+        order = rng.permutation(len(documents))
         for i in range(0, len(order), MINIBATCH):
-            rows, chunks = map(np.stack, zip(*[_some_chunks(texts[k], rng) for k in order[i:i + MINIBATCH]]))
+            rows, chunks = map(np.stack, zip(*[_some_chunks(documents[k], rng) for k in order[i:i + MINIBATCH]]))
             steps += 1
             rate = RATE * (1 - done / PASSES) * np.sqrt(1 - 0.999 ** steps) / (1 - 0.9 ** steps)
             for p, m, s, g in zip(network.parameters(), means, squares,
@@ -125,9 +138,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PE
     count = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
     picked = [known.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
               for label in (0, 1)]
+
+    @F.arrow_udf(ArrayType(BinaryType()))
+    def chunks(texts: pa.Array) -> pa.Array:
+        return pa.array([training_chunks(t.as_py()) for t in texts], pa.list_(pa.binary()))
+
     rows = (docs.filter("text IS NOT NULL").select("doc_id", "text").join(picked[0].union(picked[1]), "doc_id")
+            .select("doc_id", "quality", chunks("text").alias("chunks"))
             .dropDuplicates(["doc_id", "quality"]).orderBy("doc_id", "quality").collect())
-    return train([r["text"] for r in rows], [r["quality"] for r in rows],
+    return train([r["chunks"] for r in rows], [r["quality"] for r in rows],
                  count.get(1, 0) / sum(count.values()) if count else 0.5)
 
 

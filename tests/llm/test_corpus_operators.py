@@ -232,7 +232,7 @@ def test_network_learns_and_its_gradients_are_right():
     pick = random.Random(8)
     good = [" ".join(pick.choice(["sun", "tree", "house", "river"]) for _ in range(pick.randint(5, 400))) for _ in range(200)]
     bad = [text.replace(" ", " %% ") for text in good]
-    network = quality.train(good[:150] + bad[:150], [1] * 150 + [0] * 150, 0.5)
+    network = quality.train([quality.training_chunks(t) for t in good[:150] + bad[:150]], [1] * 150 + [0] * 150, 0.5)
     right = [network.score(t) >= 0.5 for t in good[150:]] + [network.score(t) < 0.5 for t in bad[150:]]
     assert sum(right) >= 95 and 0 <= network.score(None) <= 1 and network.score("") == network.score(None)
     rng = np.random.default_rng(0)

@@ -117,6 +117,17 @@ def test_quality_is_that_of_a_plain_loop_over_chunks():
         assert network.score(text) == pytest.approx(expected, rel=1e-4)
 
 
+def test_training_sees_chunks_of_all_parts_of_a_text():
+    assert quality.training_chunks("") == [b""]
+    short = "naïve " * 500
+    data, chunks = short.encode(), quality.training_chunks(short)
+    assert b"".join(chunk[:quality.BLOCK] for chunk in chunks[:-1]) + chunks[-1] == data
+    long = " ".join(map(str, range(200_000)))
+    chunks = quality.training_chunks(long)
+    assert len(set(chunks)) == quality.CHUNKS_SENT and all(chunk in long.encode() for chunk in chunks)
+    assert max(map(long.encode().index, chunks)) > len(long) // 2 and chunks == quality.training_chunks(long)
+
+
 def test_held_out_rows_and_predictions(spark, small, texts):
     scored, named = found(quality.document_quality(spark, small)), found(language.document_languages(spark, small))
     crc = {i: zlib.crc32(str(i).encode()) for i in texts}
