@@ -211,9 +211,9 @@ def postings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_receipts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the posting feed into daily receipts per property, accepting postings up to 30 days late."""
+    """Stream the posting feed into daily receipts per property; late postings count in their own day."""
     out = run_dir(spark, "receipts")
-    feed = feeds.table_feed_stream(spark, folder, "payment_postings", schemas.POSTINGS)
+    feed = feeds.table_feed_stream(spark, folder, "payment_postings", schemas.POSTINGS, FILES_PER_BATCH)
     feeds.run_to_completion(postings.daily_receipts_query(feed, f"{out}/log", f"{out}/checkpoint"))
     return postings.read_daily_receipts(spark, f"{out}/log")
 

@@ -85,8 +85,9 @@ def _latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 
 
 def read_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str], columns: Sequence[str],
-                    compacted_dir: str | None = None, schema: StructType | None = None) -> DataFrame:
-    """Current rows of an upsert log: per key, the row of the latest batch.
+                    compacted_dir: str | None = None, schema: StructType | None = None,
+                    before: int | None = None) -> DataFrame:
+    """Current rows of an upsert log: per key, the row of the latest batch, or of the latest ``before`` a given batch.
 
     With ``compacted_dir``, the newest snapshot stands for every batch up to
     its own, and only later batches are read from the log.  With ``schema``
@@ -94,9 +95,11 @@ def read_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str], colu
     """
     reader = spark.read if schema is None else spark.read.schema(_log_schema(schema))
     log = reader.parquet(log_dir).select("batch_id", *keys, *columns)
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
     if compacted_dir is None:
         return _latest(log, keys, columns)
-    return _current(spark, log, compacted_dir, keys, columns)
+    return _current(spark, log, compacted_dir, keys, columns, before)
 
 
 def compact_upsert_log(spark: SparkSession, log_dir: str, compacted_dir: str, keys: Sequence[str],

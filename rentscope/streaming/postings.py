@@ -14,8 +14,6 @@ from rentscope.sources.schemas import POSTINGS
 from rentscope.streaming.feeds import compact_upsert_log, create_upsert_log, read_upsert_log, upsert_log_writer
 
 POSTING_TYPES = ("payment", "reversal")
-# Postings may land this long after their event time and still count in their day.
-LATE_DELAY = "30 days"
 
 
 def well_formed(frame: DataFrame) -> Column:
@@ -89,29 +87,28 @@ def daily_receipts_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
                          compact_every: int = 0) -> StreamingQuery:
     """Start the daily receipts aggregation, kept current in an upsert log.
 
-    Days are one-day event-time windows, aligned to the epoch and so to UTC
-    days whatever the session time zone; with the 30-day watermark
-    Spark drops a day's state once no admissible posting can still reach it.
-    Repeats are dropped with the same watermark; copies share their event time.
-    With ``compacted_dir``, every ``compact_every``-th batch also writes a
-    snapshot for readers to start from.
+    Each batch adds its new postings to the totals of their days.  What was counted before is looked up among the
+    stored postings of the same ingest days, so a posting counts in its own day however late it lands, a backlog
+    can be taken in steps and in any order, and no state is held between batches.  A batch replayed after a failure
+    starts from the totals before it, so it counts once.
+    With ``compacted_dir``, every ``compact_every``-th batch also writes a snapshot for readers to start from.
     """
-    rows = (feed.filter(well_formed(feed)).withWatermark("event_time", LATE_DELAY)
-            .dropDuplicates(["posting_id", "event_time"]))
-    amount = F.col("amount")
-    daily = rows.groupBy("property_id", F.window("event_time", "1 day").alias("day")).agg(
-        F.count("*").alias("postings"),
-        F.coalesce(F.sum(F.when(F.col("posting_type") == "payment", amount)), F.lit(0.0)).alias("payments"),
-        F.coalesce(F.sum(F.when(F.col("posting_type") == "reversal", amount)), F.lit(0.0)).alias("reversals"))
-    out = daily.select("property_id", utc_date(F.col("day.start")).alias("receipt_date"), "postings",
-                       "payments", "reversals", (F.col("payments") + F.col("reversals")).alias("net_receipts"))
-    create_upsert_log(feed.sparkSession, log_dir, RECEIPT_SCHEMA)
+    spark = feed.sparkSession
+    seen_dir = f"{log_dir.rstrip('/')}/_postings"  # readers of the log pass over names that start so
+    create_upsert_log(spark, log_dir, RECEIPT_SCHEMA)
+    create_posting_store(spark, seen_dir)
     sink = upsert_log_writer(log_dir, compacted_dir, RECEIPT_KEYS, RECEIPT_COLUMNS, compact_every)
-    writer = (out.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        added = _daily_sums(store_new_postings(batch, batch_id, seen_dir))
+        earlier = read_upsert_log(batch.sparkSession, log_dir, RECEIPT_KEYS, RECEIPT_COLUMNS, compacted_dir,
+                                  RECEIPT_SCHEMA, before=batch_id)
+        totals = (added.unionByName(earlier.join(added, RECEIPT_KEYS, "left_semi"))
+                  .groupBy(*RECEIPT_KEYS).agg(*[F.sum(c).alias(c) for c in RECEIPT_COLUMNS]))
+        sink(totals, batch_id)
+
+    writer = feed.filter(well_formed(feed)).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_daily_receipts(spark: SparkSession, log_dir: str, compacted_dir: str | None = None) -> DataFrame:
@@ -123,11 +120,14 @@ def compact_daily_receipts(spark: SparkSession, log_dir: str, compacted_dir: str
 
 
 def daily_receipts_batch(postings: DataFrame) -> DataFrame:
-    """The same daily receipts computed in one batch over deduplicated postings."""
+    """The same daily receipts computed in one batch."""
+    return _daily_sums(postings.dropDuplicates(["posting_id"]))
+
+
+def _daily_sums(postings: DataFrame) -> DataFrame:
     amount = F.col("amount")
-    s = postings.dropDuplicates(["posting_id"]).groupBy(
-        "property_id", utc_date("event_time").alias("receipt_date")).agg(
+    sums = postings.groupBy("property_id", utc_date("event_time").alias("receipt_date")).agg(
         F.count("*").alias("postings"),
         F.coalesce(F.sum(F.when(F.col("posting_type") == "payment", amount)), F.lit(0.0)).alias("payments"),
         F.coalesce(F.sum(F.when(F.col("posting_type") == "reversal", amount)), F.lit(0.0)).alias("reversals"))
-    return s.withColumn("net_receipts", F.col("payments") + F.col("reversals"))
+    return sums.withColumn("net_receipts", F.col("payments") + F.col("reversals"))

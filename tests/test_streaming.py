@@ -228,3 +228,26 @@ def test_postings_out_of_ingest_order_are_all_kept(spark):
         for q in postings.ingest_postings(feed, f"{work}/postings", f"{work}/quarantine", f"{work}/ck"):
             feeds.run_to_completion(q)
     assert sorted(r.posting_id for r in postings.read_postings(spark, f"{work}/postings").collect()) == [1, 2, 3, 4, 5]
+
+
+def test_receipts_count_very_late_postings_and_replayed_batches_once(spark):
+    """Made-up postings: one lands a year late, in a batch that fails after its totals are written and runs again."""
+    from datetime import datetime
+    work = tempfile.mkdtemp(prefix="run-")
+    row = lambda i, year, kind="payment", amount=25.0: (
+        i, 10 + i, 100, 5, kind, amount, None, datetime(year, 1, 1, 12), datetime(2025, 1, 2, i))
+    os.makedirs(f"{work}/feed")
+    start = lambda: feeds.run_to_completion(postings.daily_receipts_query(
+        feeds.feed_stream(spark, f"{work}/feed", schemas.POSTINGS), f"{work}/log", f"{work}/ck",
+        compacted_dir=f"{work}/compacted", compact_every=1))
+    for landed in ([row(1, 2025), row(2, 2024)], [row(3, 2024), row(1, 2025), row(4, 2025, "reversal", -5.0)]):
+        spark.createDataFrame(landed, schemas.POSTINGS).coalesce(1).write.mode("append").parquet(f"{work}/feed")
+        start()
+    # Without its commit mark the last batch counts as unfinished.
+    for name in ("1", ".1.crc"):
+        os.replace(f"{work}/ck/commits/{name}", f"{work}/{name}-unfinished")
+    start()
+    for compacted in (None, f"{work}/compacted"):
+        found = postings.read_daily_receipts(spark, f"{work}/log", compacted).collect()
+        assert sorted((r.receipt_date.year, r.postings, r.payments, r.reversals, r.net_receipts) for r in found) == [
+            (2024, 2, 50.0, 0.0, 50.0), (2025, 2, 25.0, -5.0, 20.0)]
