@@ -176,10 +176,14 @@ def base_export_csv(spark: SparkSession, folder: str, out_dir: str | None = None
 
 
 def full_refresh(spark: SparkSession, folder: str, out_dir: str | None = None, as_of: date = K.DEFAULT_AS_OF) -> DataFrame:
-    """Publish the base tables, then run every phase over them; a second call with one ``out_dir`` resumes."""
+    """Publish the base tables, then run every phase over them.
+
+    A second call with one ``out_dir`` resumes.  It starts anew only if the tables' files have changed.
+    """
     out_dir = out_dir or run_dir(spark, "refresh")
-    publish.publish_base_tables(spark, folder, f"{out_dir}/published")
-    return phases.full_refresh(spark, publish.load_published(spark, f"{out_dir}/published"), out_dir, as_of)
+    state = publish.source_state(spark, folder)
+    published = publish.publish_once(spark, folder, f"{out_dir}/published", state)
+    return phases.full_refresh(spark, publish.load_published(spark, published), out_dir, as_of, contents=state)
 
 
 def monthly_charge_append(spark: SparkSession, folder: str, month: str | None = None,

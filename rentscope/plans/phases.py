@@ -222,13 +222,13 @@ PHASES = ["features", "reports", "workbook", "charts"]
 
 
 def full_refresh(spark: SparkSession, tables: Tables, out_dir: str, as_of: date = K.DEFAULT_AS_OF,
-                 phases: Mapping[str, Callable] | None = None) -> DataFrame:
+                 phases: Mapping[str, Callable] | None = None, contents: str | None = None) -> DataFrame:
     """Run the phases in order for one as-of date, stopping at the first failure; resumable.
 
     A phase that completes records itself in ``out_dir/_phases``; a rerun
     skips phases already recorded for the same as-of date and the same table
-    contents, and continues with the first missing one.  Returns phase, as_of and the run in which each
-    phase completed.
+    contents, and continues with the first missing one.  ``contents`` names a state of the tables;
+    without it all their rows are hashed.  Returns phase, as_of and the run in which each phase completed.
     """
     import uuid
 
@@ -236,7 +236,7 @@ def full_refresh(spark: SparkSession, tables: Tables, out_dir: str, as_of: date
                        "workbook": workbook_reports, "charts": chart_datasets}
     log = f"{out_dir}/_phases"
     tables = with_shared_charges(tables)
-    contents = _contents(tables)
+    contents = contents or _contents(tables)
     done = _completed_phases(spark, log, as_of, contents)
     run_id = uuid.uuid4().hex[:12]
     for phase, step in steps.items():

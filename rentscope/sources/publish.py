@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.sources import schemas
-from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables, load_tables, table_path
+from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables, files_matching, load_tables, table_path
 
 CORRUPT = "_corrupt_record"
 REJECTED = "_rejected"
@@ -102,6 +102,29 @@ def publish_base_tables(spark: SparkSession, source: str, out_dir: str, *, fmt:
     return reduce(DataFrame.unionByName, rows)
 
 
+def source_state(spark: SparkSession, source: str, *, fmt: str = "parquet", suffix: str = ".parquet") -> str:
+    """A digest of the base tables' files, of their paths, sizes and times: it changes when a file does.
+
+    No column is read, and only the number of files and a sum of hashes per table reach the driver.
+    """
+    parts = []
+    for name in schemas.BASE_TABLES:
+        stored = spark.read.schema(schemas.ALL_TABLES[name]).format(fmt).load(table_path(source, name, suffix))
+        files = stored.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(files.agg(F.count("*").alias("files"), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)")).alias("hashes"))
+                     .select(F.lit(name).alias("name"), "files", "hashes"))
+    state = F.array_join(F.array_sort(F.collect_list(F.concat_ws(":", "name", "files", "hashes"))), " ")
+    return reduce(DataFrame.unionByName, parts).select(F.sha2(state, 256)).first()[0]
+
+
+def publish_once(spark: SparkSession, source: str, out_dir: str, state: str) -> str:
+    """Publish the base tables under ``out_dir/<state>``, unless an earlier run did so to the end; return that folder."""
+    target = f"{out_dir}/{state}"
+    if not files_matching(spark, f"{target}/{list(schemas.BASE_TABLES)[-1]}/_SUCCESS"):  # the last one written
+        publish_base_tables(spark, source, target)
+    return target
+
+
 def load_published(spark: SparkSession, out_dir: str, feeds_from: str | None = None) -> Tables:
     """Tables published by ``publish_base_tables`` (repeats already dropped)."""
     tables = load_tables(spark, out_dir, suffix="", feeds=False, deduplicated=True)

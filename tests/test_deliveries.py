@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentscope import jobs
 from rentscope.compare import diff_rows
 from rentscope.plans import bi_model, delivery, market_rent, phases, reconciliation
-from rentscope.sources import schemas
+from rentscope.sources import publish, schemas
 from rentscope.sources.tables import CSV_READ_OPTIONS, load_tables
 from rentscope.streaming import tickets
 
@@ -123,6 +123,21 @@ def test_refresh_resumes_and_reruns_on_changed_tables(spark, small):
     assert len(calls) == 2
 
 
+def test_tables_are_published_anew_only_when_their_files_change(spark, small, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "published")
+    for name in schemas.BASE_TABLES:
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    state = publish.source_state(spark, source)
+    first = publish.publish_once(spark, source, out, state)
+    files = sorted(os.listdir(f"{first}/tenants"))
+    assert publish.source_state(spark, source) == state
+    assert publish.publish_once(spark, source, out, state) == first and sorted(os.listdir(f"{first}/tenants")) == files
+    spark.read.parquet(f"{small}/tenants.parquet").limit(1).write.mode("append").parquet(f"{source}/tenants.parquet")
+    changed = publish.source_state(spark, source)
+    assert changed != state and publish.publish_once(spark, source, out, changed) != first
+    assert publish.load_published(spark, first).tenants.count() == spark.read.parquet(f"{small}/tenants.parquet").count()
+
+
 def test_grace_day_and_settlement_lag(spark):
     """Made-up charges: one paid late, one settled unpaid, one never paid, one paid and returned."""
     charge = lambda i: {"payment_id": i, "property_id": 1, "period_month": "2025-06", "amount_due": 100.0}
