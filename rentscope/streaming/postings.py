@@ -47,23 +47,30 @@ def ingest_postings(feed: DataFrame, target_dir: str, quarantine_dir: str, check
 
 
 def create_posting_store(spark: SparkSession, target_dir: str) -> None:
-    spark.createDataFrame([], STORED_POSTINGS).write.mode("append").partitionBy("batch_id", "ingest_date").parquet(target_dir)
+    spark.createDataFrame([], STORED_POSTINGS).write.mode("append").partitionBy("batch_id", "ingest_month").parquet(target_dir)
 
 
 def store_new_postings(batch: DataFrame, batch_id: int, target_dir: str) -> DataFrame:
-    """Store the batch's postings that no other batch has stored, in a folder of the batch's own; return them."""
-    rows = batch.dropDuplicates(["posting_id"]).withColumn("ingest_date", utc_date("ingest_time"))
-    days = [row[0] for row in rows.select("ingest_date").distinct().collect()]  # one value a day
+    """Store the batch's postings that no other batch has stored, in a folder of the batch's own; return them.
+
+    The folder is split by ingest month, and sorted by day: a backlog of years makes few files, and the files'
+    ranges of days still keep a later batch from reading more than its own days.
+    """
+    day = utc_date("ingest_time")
+    days = [row[0] for row in batch.select(day).distinct().collect()]  # one value a day
+    rows = batch.dropDuplicates(["posting_id"]).withColumns({"ingest_date": day, "ingest_month": F.date_format(day, "yyyy-MM")})
+    months = sorted({f"{d:%Y-%m}" for d in days})
     stored = (_stored_postings(batch.sparkSession, target_dir)
-              .filter((F.col("batch_id") != batch_id) & F.col("ingest_date").isin(days)))
-    (rows.join(stored.select("posting_id"), "posting_id", "left_anti").repartition("ingest_date", F.col("posting_id") % 8)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ingest_date")
+              .filter((F.col("batch_id") != batch_id) & F.col("ingest_month").isin(months) & F.col("ingest_date").isin(days)))
+    (rows.join(stored.select("posting_id"), "posting_id", "left_anti").hint("rebalance", F.col("ingest_month"))
+     .sortWithinPartitions("ingest_month", "ingest_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("ingest_month")
      .parquet(f"{target_dir.rstrip('/')}/batch_id={batch_id}"))
     return _stored_postings(batch.sparkSession, target_dir).filter(F.col("batch_id") == batch_id)
 
 
-STORED_POSTINGS = T.StructType([*POSTINGS.fields, T.StructField("batch_id", T.LongType()),
-                                T.StructField("ingest_date", T.DateType())])
+STORED_POSTINGS = T.StructType([*POSTINGS.fields, T.StructField("ingest_date", T.DateType()),
+                                T.StructField("batch_id", T.LongType()), T.StructField("ingest_month", T.StringType())])
 
 
 def _stored_postings(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -103,9 +110,9 @@ def daily_receipts_query(feed: DataFrame, log_dir: str, checkpoint_dir: str,
         added = _daily_sums(store_new_postings(batch, batch_id, seen_dir))
         earlier = read_upsert_log(batch.sparkSession, log_dir, RECEIPT_KEYS, RECEIPT_COLUMNS, compacted_dir,
                                   RECEIPT_SCHEMA, before=batch_id)
-        totals = (added.unionByName(earlier.join(added, RECEIPT_KEYS, "left_semi"))
-                  .groupBy(*RECEIPT_KEYS).agg(*[F.sum(c).alias(c) for c in RECEIPT_COLUMNS]))
-        sink(totals, batch_id)
+        totals = (added.withColumn("changed", F.lit(True)).unionByName(earlier.withColumn("changed", F.lit(False)))
+                  .groupBy(*RECEIPT_KEYS).agg(*[F.sum(c).alias(c) for c in RECEIPT_COLUMNS], F.max("changed").alias("changed")))
+        sink(totals.filter("changed").drop("changed"), batch_id)
 
     writer = feed.filter(well_formed(feed)).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
