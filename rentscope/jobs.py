@@ -20,7 +20,7 @@ from rentscope.plans import (bi_model, charts, collections, delivery, document,
                              loss_to_lease, maintenance, market_rent, occupancy, payment_profile, phases, portfolio, profile,
                              quality, reconciliation, release, rent_drivers as drivers, sketches)
 from rentscope.session import run_dir
-from rentscope.sources import publish, schemas
+from rentscope.sources import buckets, publish, schemas
 from rentscope.sources.tables import load_tables
 from rentscope.streaming import collections as rollups, feeds, postings, tickets
 
@@ -186,6 +186,15 @@ def full_refresh(spark: SparkSession, folder: str, out_dir: str | None = None, a
     return phases.full_refresh(spark, publish.load_published(spark, published), out_dir, as_of, contents=state)
 
 
+def lease_accounts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each lease's account over its life, from leases and charges stored in buckets of the lease.
+
+    A later call with one ``out_dir`` reads what is stored there.  It stores anew only if the tables' files have changed.
+    """
+    path = f"{out_dir or run_dir(spark, 'lease-accounts')}/{publish.source_state(spark, folder)}"
+    return ledger.lease_accounts(buckets.stored_by_lease(load_tables(spark, folder), path))
+
+
 def monthly_charge_append(spark: SparkSession, folder: str, month: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Replace one month (the latest, if none is given) of the charge table in ``out_dir``.

@@ -46,3 +46,22 @@ def billing_gaps(tables: Tables, first_month: str | None = None, last_month: str
            .when(F.col("expected_due").isNull(), F.lit("unscheduled")))
     return (rows.withColumn("gap_type", gap).filter(F.col("gap_type").isNotNull())
             .select("tenant_id", "period_month", "expected_due", "billed_due", "gap_type"))
+
+
+def lease_accounts(tables: Tables) -> DataFrame:
+    """Per lease: charges, what was charged, paid and is still owed over its life, and the oldest month owed.
+
+    This is what a final statement at move-out shows.  Leases without charges have zeros; overpaid charges make
+    up for unpaid ones in ``balance``, but not in ``unpaid_charges`` and ``oldest_unpaid_month``.
+    """
+    unpaid = F.col("amount_paid") < F.col("amount_due")
+    accounts = tables.charges().groupBy("tenant_id").agg(
+        F.count("*").alias("charges"), F.sum("amount_due").alias("charged"), F.sum("amount_paid").alias("paid"),
+        F.count_if(unpaid).alias("unpaid_charges"), F.min(F.when(unpaid, F.col("period_month"))).alias("oldest_unpaid_month"))
+    leases = tables.tenants.select("tenant_id", "unit_id", "status", "lease_end")
+    or_zero = lambda column: F.coalesce(column, F.lit(0))
+    return leases.join(accounts, "tenant_id", "left").select(
+        "tenant_id", "unit_id", "status", "lease_end", or_zero("charges").alias("charges"),
+        or_zero(rnd(F.col("charged"), 2)).alias("charged"), or_zero(rnd(F.col("paid"), 2)).alias("paid"),
+        or_zero(rnd(F.col("charged") - F.col("paid"), 2)).alias("balance"),
+        or_zero("unpaid_charges").alias("unpaid_charges"), "oldest_unpaid_month")
