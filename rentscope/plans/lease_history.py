@@ -23,26 +23,33 @@ def _exact(amount: str) -> Column:
 def charge_balances(tables: Tables, before_month: str) -> DataFrame:
     """Per charge of earlier months, its balance at the start of each month in which that changed.
 
-    The first such month is the one after the charge's own.  Postings count from the first month start after they
+    The ``first`` such month is the one after the charge's own.  Postings count from the first month start after they
     arrived.  ``change`` and ``opened`` are how the balance, if above 0, and the number of open charges changed.
+
+    Charges and postings are put together and sorted once per charge, so that a task holds them only once; copies of a
+    charge fall together there.
     """
-    charges = tables.charges(F.col("period_month") < before_month).select(
-        "payment_id", "tenant_id", "property_id", month_start("period_month").alias("charged"), _exact("amount_due").alias("due"))
+    first = F.add_months(month_start("period_month"), 1)
+    charges = tables.rent_roll.filter(F.col("period_month") < before_month).select("payment_id", first.alias("counted"), F.struct(
+        "tenant_id", "property_id", first.alias("first"), _exact("amount_due").alias("due")).alias("charge"))
     posted = (tables.distinct_postings()
               .groupBy("payment_id", next_month_start(utc_date("ingest_time")).alias("counted"))
               .agg(F.sum(_exact("amount")).alias("amount")))
-    first = F.add_months("charged", 1)
-    steps = F.array(F.struct(first.alias("at"), F.lit(0).cast("decimal(38,8)").alias("amount")),
-                    F.struct(F.greatest(first, "counted").alias("at"), F.coalesce("amount", F.lit(0)).cast("decimal(38,8)").alias("amount")))
-    rows = (charges.join(posted, "payment_id", "left").select("payment_id", "tenant_id", "property_id", "charged", "due", F.inline(steps))
-            .groupBy("payment_id", "tenant_id", "property_id", "charged", "due", "at").agg(F.sum("amount").alias("amount")))
-    in_order = Window.partitionBy("payment_id").orderBy("at")
-    left = F.col("due") - F.sum("amount").over(in_order)
-    owed = F.greatest(F.round(left, 2).cast("decimal(30,2)"), F.lit(0).cast("decimal(30,2)"))
-    rows = rows.withColumns({"left": left, "owed": owed})
-    before = F.coalesce(F.lag("owed").over(in_order), F.lit(0).cast("decimal(30,2)"))
-    return rows.select("tenant_id", "property_id", "charged", "at", "left", (F.col("owed") - before).alias("change"),
-                       (flag(F.col("owed") > 0) - flag(before > 0)).alias("opened"))
+    in_order = Window.partitionBy("payment_id").orderBy("counted")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = lambda window: F.coalesce(F.sum("amount").over(window), F.lit(0).cast("decimal(38,8)"))
+    rows = (charges.unionByName(posted, allowMissingColumns=True)
+            .select("counted", F.lead("counted").over(in_order).alias("next"), total(in_order).alias("paid"), total(earlier).alias("paid_before"),
+                    F.max("charge").over(whole).alias("charge"))
+            .select("counted", "next", "paid", "paid_before", "charge.*").withColumn("at", F.greatest("first", "counted")))
+    # What arrived before the first month start counts there, with the last of these rows; postings without a charge have none.
+    rows = rows.filter(F.col("first").isNotNull() & (F.col("next").isNull() | (F.col("next") > F.col("at"))))
+    left = F.col("due") - F.col("paid")
+    owed = lambda balance: F.greatest(F.round(balance, 2).cast("decimal(30,2)"), F.lit(0).cast("decimal(30,2)"))
+    before = F.when(F.col("at") > F.col("first"), owed(F.col("due") - F.col("paid_before"))).otherwise(F.lit(0).cast("decimal(30,2)"))
+    return rows.select("tenant_id", "property_id", "first", "at", left.alias("left"), (owed(left) - before).alias("change"),
+                       (flag(owed(left) > 0) - flag(before > 0)).alias("opened"))
 
 
 def _ticket_changes(tables: Tables) -> DataFrame:
@@ -60,7 +67,7 @@ def lease_states(tables: Tables, balances: DataFrame, next_month: bool = False)
     With ``next_month``, each row states what was known a month later instead, and is dated so.  A month's charges are
     missed if they are not fully paid when the next one begins.  Only what had happened and arrived by a date counts.
     """
-    own = F.col("at") == F.add_months("charged", 1)
+    own = F.col("at") == F.col("first")
     months = balances.groupBy("tenant_id", "at").agg(
         F.count_if(own).alias("prior_charges"), F.sum("opened").alias("prior_open"), F.sum("change").alias("prior_owed"),
         F.sum(F.when(own, F.col("left"))).alias("left"), F.max(F.when(own, F.col("property_id"))).alias("property_id"))

@@ -7,6 +7,8 @@ import io
 import pytest
 
 from rentscope import jobs
+from rentscope.plans.lease_history import charge_balances
+from rentscope.sources.tables import load_tables
 
 # Jobs that write tables or run streams before returning; every other job is a lazy query.
 WRITING = {"base_table_load", "base_export_csv", "feature_build", "adhoc_reports", "workbook_reports",
@@ -50,3 +52,9 @@ def test_no_python_evaluation(spark, small, name):
     plan = plan_of(getattr(jobs, name)(spark, small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_charges_and_postings_are_sorted_once(spark, small):
+    """A join would hold both sides sorted, and their rows once more for the running sums."""
+    plan = plan_of(charge_balances(load_tables(spark, small), "2025-07"), "simple")
+    assert "Join" not in plan and plan.count(" Sort [") == 1
