@@ -39,41 +39,40 @@ _FRAMES = {"rental_properties": "properties", "rental_units": "units", "tenants"
            "rent_roll": "rent_roll", "maintenance": "maintenance", "occupancy_monthly": "occupancy"}
 
 
+# (check, relationship) of every check; while they are counted, values carry only its place in this list.
+CHECKS = ([("repeated_key", name) for name in _FRAMES] + [("orphan", f"{child}.{column}") for child, column, _, _ in RELATIONSHIPS]
+          + [("multi_active_lease", "tenants.unit_id")])
+
+
 def quality_keys(tables: Tables) -> DataFrame:
     """Orphan references, keys held by several distinct rows, and units with several active leases.
 
     Identical repeated rows count once.  Each table is read and deduplicated
-    once; its rows are expanded to one small row per checked value, counted per
-    value (partially before the shuffle) and matched with the parents' keys.
+    once; its rows are expanded to one small row per checked value and one per
+    relationship that may refer to them.  A single aggregation counts the
+    values and tells which are known, so parents' keys need no join.
     """
-    counts = reduce(DataFrame.unionByName, [_checked_values(name, getattr(tables, field).distinct())
+    values = reduce(DataFrame.unionByName, [_checked_values(name, getattr(tables, field).distinct())
                                             for name, field in _FRAMES.items()])
-    counts = counts.groupBy("check_name", "relationship", "key_value").agg(F.count("*").alias("n"))
-    rows = counts.join(_parent_keys(tables), ["relationship", "key_value"], "left")
-    orphan = F.col("check_name") == "orphan"
-    return (rows.filter((orphan & F.col("known").isNull()) | (~orphan & (F.col("n") > 1)))
-            .select("check_name", "relationship", "key_value", "n"))
+    counts = values.groupBy("check", "key_value").agg(F.count_if(~F.col("known")).alias("n"), F.bool_or("known").alias("known"))
+    names = F.array(*[F.struct(F.lit(check).alias("check_name"), F.lit(relationship).alias("relationship")) for check, relationship in CHECKS])
+    orphan = F.col("check").isin([i for i, (check, _) in enumerate(CHECKS) if check == "orphan"])
+    return (counts.filter(F.when(orphan, ~F.col("known")).otherwise(F.col("n") > 1))
+            .select(names[F.col("check")].alias("names"), "key_value", "n").select("names.*", "key_value", "n"))
 
 
 def _checked_values(name: str, rows: DataFrame) -> DataFrame:
-    """One row per value of ``rows`` that takes part in a check."""
-    def value(check: str, relationship: str, column: str, condition: Column) -> Column:
-        return F.when(condition, F.struct(F.lit(check).alias("check_name"), F.lit(relationship).alias("relationship"),
-                                          F.col(column).cast("long").alias("key_value")))
+    """One row per value of ``rows`` that takes part in a check, and per key that a relationship may refer to (``known``)."""
+    def value(check: str, relationship: str, column: str, condition: Column, known: bool = False) -> Column:
+        return F.when(condition, F.struct(F.lit(CHECKS.index((check, relationship))).alias("check"),
+                                          F.col(column).cast("long").alias("key_value"), F.lit(known).alias("known")))
 
     checks = [value("repeated_key", name, rows.columns[0], F.lit(True))]
-    checks += [value("orphan", f"{child}.{column}", column, F.col(column).isNotNull())
-               for child, column, _, _ in RELATIONSHIPS if child == name]
+    for child, column, parent, key in RELATIONSHIPS:
+        if child == name:
+            checks.append(value("orphan", f"{child}.{column}", column, F.col(column).isNotNull()))
+        if parent == name:
+            checks.append(value("orphan", f"{child}.{column}", key, F.col(key).isNotNull(), known=True))
     if name == "tenants":
         checks.append(value("multi_active_lease", "tenants.unit_id", "unit_id", F.col("status") == K.LEASE_ACTIVE))
     return rows.select(F.explode(F.array(*checks)).alias("c")).filter(F.col("c").isNotNull()).select("c.*")
-
-
-def _parent_keys(tables: Tables) -> DataFrame:
-    """The keys that each relationship may refer to."""
-    parts = []
-    for parent, key in sorted({(parent, key) for _, _, parent, key in RELATIONSHIPS}):
-        referring = F.array(*[F.lit(f"{child}.{column}") for child, column, p, _ in RELATIONSHIPS if p == parent])
-        parts.append(getattr(tables, _FRAMES[parent]).select(F.col(key).cast("long").alias("key_value")).distinct()
-                     .select(F.explode(referring).alias("relationship"), "key_value", F.lit(True).alias("known")))
-    return reduce(DataFrame.unionByName, parts)

@@ -58,3 +58,8 @@ def test_charges_and_postings_are_sorted_once(spark, small):
     """A join would hold both sides sorted, and their rows once more for the running sums."""
     plan = plan_of(charge_balances(load_tables(spark, small), "2025-07"), "simple")
     assert "Join" not in plan and plan.count(" Sort [") == 1
+
+
+def test_key_checks_count_small_rows_without_a_join(spark, small):
+    plan = plan_of(jobs.quality_keys(spark, small), "simple")
+    assert "Join" not in plan and "keys=[check#" in plan
