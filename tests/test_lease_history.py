@@ -1,14 +1,15 @@
 """As-of features: one pass against single runs, later arrivals, and the forecasts built on them."""
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators.as_of import totals_as_of
 from rentscope.plans.forecast import missed_rent_forecast, rent_outlook
-from rentscope.plans.lease_history import lease_feature_history
+from rentscope.plans.lease_history import charge_balances, lease_feature_history
 from rentscope.sources.tables import load_tables
 
 from helpers import tables
@@ -31,6 +32,18 @@ def rows(df):
     return sorted(map(tuple, df.collect()))
 
 
+def test_balances_of_repeated_charges_and_postings_of_any_date(spark):
+    charge = {"tenant_id": 7, "unit_id": 1, "property_id": 3, "period_month": "2025-01", "amount_due": 10.0}
+    arrived = lambda n, payment, amount, *day: {"posting_id": n, "payment_id": payment, "amount": amount,
+                                                "ingest_time": datetime(*day, tzinfo=timezone.utc)}
+    postings = [arrived(1, 1, 2.0, 2024, 11, 5), arrived(2, 1, 3.0, 2025, 1, 9), arrived(3, 1, 5.0, 2025, 3, 1), arrived(3, 1, 5.0, 2025, 3, 1),
+                arrived(4, 1, -1.0, 2025, 5, 2), arrived(5, 9, 4.0, 2025, 1, 9)]
+    t = tables(spark, rent_roll=[{**charge, "payment_id": 1}] * 3 + [{**charge, "payment_id": 2}], postings=postings)
+    found = charge_balances(t, "2025-02").select("at", "left", "change", "opened")
+    assert rows(found) == [(date(2025, 2, 1), Decimal(5), Decimal(5), 1), (date(2025, 2, 1), Decimal(10), Decimal(10), 1),
+                           (date(2025, 4, 1), Decimal(0), Decimal(-5), -1), (date(2025, 6, 1), Decimal(1), Decimal(1), 1)]
+
+
 def test_one_month_alone_gives_the_same_rows(spark, small):
     t = load_tables(spark, small)
     every = lease_feature_history(t)
