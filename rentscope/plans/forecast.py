@@ -38,9 +38,9 @@ def missed_rent_forecast(spark: SparkSession, tables: Tables, out_dir: str, mont
     ``out_dir``, as learning reads them many times.
     """
     balances = charge_balances(tables, month).filter(F.col("at") <= month_start(F.lit(month)))
-    lease_states(tables, balances).write.mode("overwrite").parquet(f"{out_dir}/learned")
-    lease_states(tables, balances, next_month=True).filter(F.col("month") == month_start(F.lit(month))).write.mode("overwrite").parquet(f"{out_dir}/current")
-    learned, current = spark.read.parquet(f"{out_dir}/learned"), spark.read.parquet(f"{out_dir}/current")
+    lease_states(tables, balances, coming=month).write.mode("overwrite").parquet(f"{out_dir}/states")
+    states, start = spark.read.parquet(f"{out_dir}/states"), month_start(F.lit(month))
+    learned, current = states.filter(F.col("month") < start), states.filter(F.col("month") == start)
     n, missed = learned.agg(F.count("*"), F.sum("missed")).first()
     overall = ((missed or 0) + 0.5) / (n + 1)
     odds = learned.groupBy("property_id").agg(_log_odds(

@@ -11,6 +11,16 @@ from rentscope.operators.as_of import totals_as_of
 from rentscope.sources.tables import Tables
 
 
+# Charges and postings are dealt over so many tasks that each holds about this many, however large the tables are.
+ROWS_PER_TASK = 500_000
+FEWEST_TASKS = 8
+
+
+def _tasks(tables: Tables) -> int:
+    """How many tasks share the charges and postings; stored tables are counted from their files' footers."""
+    return max(FEWEST_TASKS, sum(rows.count() for rows in (tables.rent_roll, tables.postings) if rows is not None) // ROWS_PER_TASK)
+
+
 def next_month_start(day: Column) -> Column:
     """The first month start after a date; what happens on a month's first day is known from the next month on."""
     return F.add_months(F.trunc(day, "month"), 1)
@@ -29,11 +39,13 @@ def charge_balances(tables: Tables, before_month: str) -> DataFrame:
     Charges and postings are put together and sorted once per charge, so that a task holds them only once; copies of a
     charge fall together there.
     """
+    tasks = _tasks(tables)
     first = F.add_months(month_start("period_month"), 1)
     charges = tables.rent_roll.filter(F.col("period_month") < before_month).select("payment_id", first.alias("counted"), F.struct(
-        "tenant_id", "property_id", first.alias("first"), _exact("amount_due").alias("due")).alias("charge"))
-    posted = (tables.distinct_postings()
-              .groupBy("payment_id", next_month_start(utc_date("ingest_time")).alias("counted"))
+        "tenant_id", "property_id", first.alias("first"), _exact("amount_due").alias("due")).alias("charge")).repartition(tasks, "payment_id")
+    posted = (tables.distinct_postings(tasks)
+              .select("payment_id", next_month_start(utc_date("ingest_time")).alias("counted"), "amount")
+              .repartition(tasks, "payment_id").groupBy("payment_id", "counted")
               .agg(F.sum(_exact("amount")).alias("amount")))
     in_order = Window.partitionBy("payment_id").orderBy("counted")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -61,28 +73,35 @@ def _ticket_changes(tables: Tables) -> DataFrame:
     return tables.maintenance.select("unit_id", F.inline(closed))
 
 
-def lease_states(tables: Tables, balances: DataFrame, next_month: bool = False) -> DataFrame:
+def lease_states(tables: Tables, balances: DataFrame, coming: str | None = None) -> DataFrame:
     """Per lease and billed month, what was known when the month began and whether its charges were then missed.
 
-    With ``next_month``, each row states what was known a month later instead, and is dated so.  A month's charges are
-    missed if they are not fully paid when the next one begins.  Only what had happened and arrived by a date counts.
+    With ``coming``, leases billed in the month before it also get a row for that month, whose ``missed`` is null.  A month's
+    charges are missed if they are not fully paid when the next one begins.  Only what had happened and arrived by a date counts.
     """
+    tasks = _tasks(tables)
     own = F.col("at") == F.col("first")
-    months = balances.groupBy("tenant_id", "at").agg(
+    months = balances.repartition(tasks, "tenant_id").groupBy("tenant_id", "at").agg(
         F.count_if(own).alias("prior_charges"), F.sum("opened").alias("prior_open"), F.sum("change").alias("prior_owed"),
         F.sum(F.when(own, F.col("left"))).alias("left"), F.max(F.when(own, F.col("property_id"))).alias("property_id"))
     # What changed at the start of a later month was not known at the start of this one.
-    known = Window.partitionBy("tenant_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0 if next_month else -1)
+    known = Window.partitionBy("tenant_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     totals = ["prior_charges", "prior_open", "prior_owed"]
-    rows = months.select("tenant_id", (F.col("at") if next_month else F.add_months("at", -1)).alias("month"), "left", "property_id",
-                         *[F.coalesce(F.sum(c).over(known), F.lit(0)).alias(c) for c in totals])
+    before = F.struct(*[F.coalesce(F.sum(c).over(known), F.lit(0)).alias(c) for c in totals])
+    rows = months.withColumn("before", before).filter(F.col("left").isNotNull())
+    state = lambda month, left, total: F.struct(month.alias("month"), left.alias("left"), *[total(c).alias(c) for c in totals])
+    states = F.array(state(F.add_months("at", -1), F.col("left"), lambda c: F.col("before")[c]))
+    if coming is not None:
+        next_state = state(F.col("at"), F.lit(None), lambda c: F.col("before")[c] + F.coalesce(F.col(c), F.lit(0)))
+        states = F.when(F.col("at") == month_start(F.lit(coming)), F.concat(states, F.array(next_state))).otherwise(states)
+    rows = rows.select("tenant_id", "property_id", F.inline(states))
     leases = tables.tenants.select("tenant_id", "unit_id", "lease_end")
-    rows = totals_as_of(rows.filter(F.col("left").isNotNull()).join(leases, "tenant_id"), _ticket_changes(tables),
+    rows = totals_as_of(rows.join(leases, "tenant_id").repartition(tasks, "unit_id"), _ticket_changes(tables).repartition(tasks, "unit_id"),
                         "unit_id", "month", ["open_tickets"])
     return rows.select(
         "tenant_id", "property_id", "month", days_between("lease_end", "month").alias("days_to_expiry"), F.col("prior_charges").cast("long"),
         F.col("prior_open").cast("long"), rnd("prior_owed", 2).alias("prior_owed"), F.col("open_tickets").cast("long"),
-        flag(F.round("left", 2) > 0).alias("missed"))
+        F.when(F.col("left").isNotNull(), flag(F.round("left", 2) > 0)).alias("missed"))
 
 
 def lease_feature_history(tables: Tables, first_month: str = K.DEFAULT_FIRST_MONTH,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rentscope.operators.as_of import totals_as_of
 from rentscope.plans.forecast import missed_rent_forecast, rent_outlook
-from rentscope.plans.lease_history import charge_balances, lease_feature_history
+from rentscope.plans import lease_history
+from rentscope.plans.lease_history import charge_balances, lease_feature_history, lease_states
 from rentscope.sources.tables import load_tables
 
 from helpers import tables
@@ -44,6 +45,25 @@ def test_balances_of_repeated_charges_and_postings_of_any_date(spark):
                            (date(2025, 4, 1), Decimal(0), Decimal(-5), -1), (date(2025, 6, 1), Decimal(1), Decimal(1), 1)]
 
 
+def test_more_charges_get_more_tasks_not_larger_ones(spark, small, monkeypatch):
+    t = load_tables(spark, small)
+    monkeypatch.setattr(lease_history, "ROWS_PER_TASK", 200)
+    balances = charge_balances(t, "2025-07")
+    for found in (balances, lease_states(t, balances)):
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) > 2000 and max(sizes) < 600
+
+
+def test_states_of_a_coming_month_are_those_known_when_it_begins(spark, small):
+    t = load_tables(spark, small)
+    with_next = lease_states(t, charge_balances(t, "2024-06").filter("at <= '2024-06-01'"), coming="2024-06")
+    coming = with_next.filter("month = '2024-06-01'").drop("property_id", "missed", "month")
+    billed = lease_feature_history(t, "2024-05", "2024-05").select("tenant_id")
+    known = lease_feature_history(t, "2024-06", "2024-06").join(billed, "tenant_id").drop("period_month", "missed")
+    both = coming.join(known.select("tenant_id"), "tenant_id").select(*known.columns)
+    assert coming.count() == billed.count() and both.count() > 20 and rows(both) == rows(known)
+
+
 def test_one_month_alone_gives_the_same_rows(spark, small):
     t = load_tables(spark, small)
     every = lease_feature_history(t)
