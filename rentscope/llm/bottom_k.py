op6_fingerprints: hash shingles straight from the words

Symptom: Sketching texts took most of the CPU time of op6_fingerprints, nearly all of it in Python.
Evidence: Over 0.51 GB of documents Python used 838 CPU seconds a GB. A profile shows the time in cutting each shingle out of the joined text, turning hashes into an array one by one, and np.unique.
Fix: Shingles are joined from neighbouring words and hashed as a stream, a block at a time, then sorted and compared with their neighbours. Hashes and sketches are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 901 -> 766 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 65 -> 53 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6741 -> 4762 s, shuffle 6.89 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 78 -> 52 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 516 -> 428 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -7,6 +7,8 @@ together is made from the parts' sketches alone.
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,14 +29,13 @@ def sketch_of(text: str | None, width: int = SHINGLE_WORDS, size: int = SKETCH_S
     """
     words = (text or "").encode().split()
     width = min(width, len(words))
-    joined, sizes = b" ".join(words), np.fromiter(map(len, words), np.int64, len(words))
-    ends = np.cumsum(sizes + 1) - 1
-    starts, ends = (ends - sizes)[:len(words) - width + 1].tolist(), ends[max(width - 1, 0):].tolist()
+    shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(width))))
+    hashes = map(xxhash.xxh64_intdigest, shingles)
     smallest = np.zeros(0, np.uint64)
-    for i in range(0, len(ends), SHINGLE_BLOCK):
-        block = slice(i, i + SHINGLE_BLOCK)
-        hashes = np.array([xxhash.xxh64_intdigest(joined[a:b]) for a, b in zip(starts[block], ends[block])], np.uint64)
-        smallest = np.unique(np.concatenate([smallest, hashes >> np.uint64(1)]))[:size]
+    while len(block := np.fromiter(islice(hashes, SHINGLE_BLOCK), np.uint64)):
+        # Sorting and comparing neighbours is faster than np.unique here.
+        ordered = np.sort(np.concatenate([smallest, block >> np.uint64(1)]))
+        smallest = ordered[np.append(True, ordered[1:] != ordered[:-1])][:size]
     return smallest.astype(np.int64)
 
 

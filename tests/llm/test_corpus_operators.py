@@ -281,3 +281,17 @@ def test_many_neighbours_are_found(spark):
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
     found = neighbours.search_graphs(neighbours.build_graphs(table, 150), table.filter("vec_id < 3"), 150)
     assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == {0: 150, 1: 150, 2: 150}
+
+
+def test_sketches_hold_the_smallest_shingle_hashes(monkeypatch):
+    def plain(text, width, size):
+        words = (text or "").encode().split()
+        width = min(width, len(words))
+        shingles = {b" ".join(words[i:i + width]) for i in range(len(words) - width + 1)} if words else set()
+        return sorted({xxhash.xxh64_intdigest(s) >> 1 for s in shingles})[:size]
+
+    texts = [None, "", " \t\n", "one", "two  words", "a b\x0bc\x0cd\u00a0e f", "again " * 50, " ".join(f"é{i % 90}" for i in range(400))]
+    for block in (7, bottom_k.SHINGLE_BLOCK):
+        monkeypatch.setattr(bottom_k, "SHINGLE_BLOCK", block)
+        for width, size in ((1, 5), (5, 20), (5, 256)):
+            assert [bottom_k.sketch_of(t, width, size).tolist() for t in texts] == [plain(t, width, size) for t in texts]
