op6_fingerprints: merge two sketches once per comparison

Symptom: Comparing sketches took much of the JVM time of op6_fingerprints.
Evidence: The generated code merged and sorted the same two sketches three times per comparison, as Spark does not share work inside a condition. The JVM used 238 CPU seconds a GB over 0.51 GB of documents, and 6 in garbage collection.
Fix: The likeness is stated without a condition, so the merged sketch is made once and shared. Empty and null sketches give the same values as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 901 -> 766 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 65 -> 53 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6741 -> 4762 s, shuffle 6.89 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 78 -> 52 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 516 -> 428 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -69,7 +69,9 @@ def resemblance(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
     """Estimated share of the texts' shingles that both have; 1 for two texts without any."""
     both = merged(a, b, size)
     common = F.size(F.array_intersect(F.array_intersect(both, a), b))
-    return F.when(F.size(both) == 0, F.lit(1.0)).otherwise(common / F.size(both))
+    # No condition around these: Spark then merges the sketches once for all their uses.
+    empty = (F.size(both) == 0).cast("int")
+    return (common + empty) / (F.size(both) + empty)
 
 
 def containment(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:

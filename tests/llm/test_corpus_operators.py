@@ -295,3 +295,11 @@ def test_sketches_hold_the_smallest_shingle_hashes(monkeypatch):
         monkeypatch.setattr(bottom_k, "SHINGLE_BLOCK", block)
         for width, size in ((1, 5), (5, 20), (5, 256)):
             assert [bottom_k.sketch_of(t, width, size).tolist() for t in texts] == [plain(t, width, size) for t in texts]
+
+
+def test_resemblance_merges_sketches_once(spark, capsys):
+    rows = [([], []), ([1, 2], []), ([1, 2, 3], [2, 3, 4]), ([5], [5]), (None, [1]), (None, None)]
+    likeness = spark.createDataFrame(rows, "a array<long>, b array<long>").select(bottom_k.resemblance(F.col("a"), F.col("b"), 3))
+    assert [r[0] for r in likeness.collect()] == [1, 0, 2 / 3, 1, None, None]
+    likeness.explain("codegen")
+    assert capsys.readouterr().out.count("Arrays.parallelSort") == 1
