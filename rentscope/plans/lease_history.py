@@ -37,14 +37,18 @@ def charge_balances(tables: Tables, before_month: str) -> DataFrame:
     arrived.  ``change`` and ``opened`` are how the balance, if above 0, and the number of open charges changed.
 
     Charges and postings are put together and sorted once per charge, so that a task holds them only once; copies of a
-    charge fall together there.
+    charge fall together there.  They are shuffled with months in place of times and with amounts as stored, since
+    exact ones take more room.
     """
     tasks = _tasks(tables)
-    first = F.add_months(month_start("period_month"), 1)
-    charges = tables.rent_roll.filter(F.col("period_month") < before_month).select("payment_id", first.alias("counted"), F.struct(
-        "tenant_id", "property_id", first.alias("first"), _exact("amount_due").alias("due")).alias("charge")).repartition(tasks, "payment_id")
-    posted = (tables.distinct_postings(tasks)
-              .select("payment_id", next_month_start(utc_date("ingest_time")).alias("counted"), "amount")
+    charges = (tables.rent_roll.filter(F.col("period_month") < before_month)
+               .select("payment_id", "tenant_id", "property_id", F.add_months(month_start("period_month"), 1).alias("counted"), "amount_due")
+               .repartition(tasks, "payment_id")
+               .select("payment_id", "counted", F.struct("tenant_id", "property_id", F.col("counted").alias("first"),
+                                                         _exact("amount_due").alias("due")).alias("charge")))
+    arrived = None if tables.postings is None else tables.postings.select(
+        "posting_id", "payment_id", next_month_start(utc_date("ingest_time")).alias("counted"), "amount")
+    posted = (tables.with_frames(postings=arrived).distinct_postings(tasks).select("payment_id", "counted", "amount")
               .repartition(tasks, "payment_id").groupBy("payment_id", "counted")
               .agg(F.sum(_exact("amount")).alias("amount")))
     in_order = Window.partitionBy("payment_id").orderBy("counted")

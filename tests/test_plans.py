@@ -3,6 +3,7 @@
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 
@@ -60,6 +61,15 @@ def test_charges_and_postings_are_sorted_once(spark, small):
     assert "Join" not in plan and plan.count(" Sort [") == 1
 
 
+def test_charges_and_postings_are_shuffled_as_small_rows(spark, small):
+    """Exact amounts, times and rows packed in a struct would take more room."""
+    plan = plan_of(charge_balances(load_tables(spark, small), "2025-07"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert {tuple(re.sub(r"#\d+L?", "", columns).split(", ")) for columns in shuffled} == {
+        ("payment_id", "tenant_id", "property_id", "counted", "amount_due"),
+        ("posting_id", "payment_id", "counted", "amount"), ("payment_id", "counted", "amount")}
+
+
 def test_key_checks_count_small_rows_without_a_join(spark, small):
     plan = plan_of(jobs.quality_keys(spark, small), "simple")
     assert "Join" not in plan and "keys=[check#" in plan
