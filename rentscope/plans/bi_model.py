bi_model_build: count the model's rows while writing them

Symptom: bi_model_build read 8.4 million rows for an input of 2.7 million.
Evidence: All published CSV files were parsed again only to count their rows and references to unknown members, with six more shuffles in the plans.
Fix: Rows and references are counted as they are written. The keys are still read once beforehand, since an unused key must be found before the first table is written.
Effect: at 1 GB of input CPU 637 -> 662 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 0.66 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 549 -> 549 MB; at 6 GB of input CPU 2130 -> 1583 s, shuffle 10.79 -> 10.79 GB, spill 0.00 -> 0.00 GB, read 19.49 -> 3.97 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 520 -> 572 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 0.64 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 549 -> 549 MB.

@@ -5,11 +5,11 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, Tables, put_in_place
+from rentscope.sources.tables import CSV_OPTIONS, Tables, put_in_place
 
 # Published table: the base table, its own key if it is a dimension, and its references to dimensions.
 MODEL = {
@@ -36,25 +36,21 @@ def publish_bi_model(spark: SparkSession, tables: Tables, out_dir: str) -> DataF
     the unknown member, and the references that point to one.
     """
     unknown, run = unknown_keys(tables), uuid.uuid4().hex
-    schemas, summary = {}, []
+    counts = {}
     for name, (field, key, references) in MODEL.items():
         rows = tables.charges() if field == "rent_roll" else getattr(tables, field).distinct()
-        schema = rows.schema
-        linked = _linked(rows, references, tables, unknown)
+        dangling = [F.count_if(F.col(c) == unknown[c]) for c in references]
+        # Counted while they are written.  Nothing after this shuffles or sorts the rows, which could count some twice.
+        counts[name] = Observation()
+        linked = _linked(rows, references, tables, unknown).observe(
+            counts[name], F.count("*").alias("published_rows"), sum(dangling, F.lit(0).cast("long")).alias("unknown_references"))
         if key:
-            linked = linked.unionByName(_unknown_member(spark, schema, [key, *references], unknown))
+            linked = linked.unionByName(_unknown_member(spark, rows.schema, [key, *references], unknown))
         linked.write.options(**CSV_OPTIONS).csv(f"{out_dir}/_staged/{run}/{name}")
-        schemas[name] = schema
-    for name, (_, key, references) in MODEL.items():
+    for name in MODEL:
         put_in_place(spark, f"{out_dir}/_staged/{run}/{name}", f"{out_dir}/{name}", f"{out_dir}/_replaced/{run}/{name}")
-        written = spark.read.schema(schemas[name]).options(**CSV_READ_OPTIONS).csv(f"{out_dir}/{name}")
-        if key:
-            written = written.filter(~F.col(key).eqNullSafe(F.lit(unknown[key])))
-        dangling = [F.count_if(F.col(c) == unknown[c]) for c in references]
-        summary.append(written.agg(F.count("*").alias("published_rows"),
-                                   sum(dangling, F.lit(0).cast("long")).alias("unknown_references"))
-                       .select(F.lit(name).alias("table_name"), "published_rows", "unknown_references"))
-    return reduce(DataFrame.unionByName, summary)
+    summary = [(name, counted.get["published_rows"], counted.get["unknown_references"]) for name, counted in counts.items()]
+    return spark.createDataFrame(summary, "table_name string, published_rows long, unknown_references long")
 
 
 def unknown_keys(tables: Tables) -> dict[str, int]:

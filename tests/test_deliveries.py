@@ -64,6 +64,17 @@ def test_unknown_member_takes_no_used_key(spark):
     assert counts["dim_property"] == (1, 0) and counts["dim_unit"] == (3, 2) and counts["fact_charge"] == (0, 0)
 
 
+def test_model_is_counted_without_reading_it_again(spark):
+    """Made-up rows: a charge loaded twice, text with a line break, and references that are null or name nothing."""
+    charge = {"payment_id": 1, "tenant_id": 5, "unit_id": 1, "property_id": 1}
+    t = tables(spark, properties=[{"property_id": 1, "name": "Elm\nPark"}] * 2, units=[{"unit_id": 1, "property_id": 1}, {}],
+               tenants=[{"tenant_id": 5, "unit_id": 1}, {"tenant_id": 6}], rent_roll=[charge, charge, {"payment_id": 2, "tenant_id": 9, "unit_id": 1}])
+    found = bi_model.publish_bi_model(spark, t, tempfile.mkdtemp(prefix="run-"))
+    assert sorted(rows(found)) == [("dim_lease", 2, 1), ("dim_property", 1, 0), ("dim_unit", 2, 1), ("fact_charge", 2, 2),
+                           ("fact_occupancy", 0, 0), ("fact_ticket", 0, 0)]
+    assert found.inputFiles() == []
+
+
 def test_benchmark_ignores_the_units_own_rent(spark):
     """Made-up units: changing one rent moves only the others' benchmarks."""
     unit = lambda i, rent, kind="Studio", prop=1: {"unit_id": i, "property_id": prop, "unit_type": kind, "market_rent": rent}
